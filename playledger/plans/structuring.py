@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.operators import quality, ranking
-from playledger.operators.cleanse import canonical_columns
+from playledger.operators.cleanse import CANONICAL_NAMES, canonical_columns
 from playledger.operators.conform import enforce_schema
 from playledger.schemas import STRUCTURED_STAGE_WITH_FILE
 from playledger.sources import reports, tables
@@ -66,6 +66,7 @@ class StructuringResult:
     stage: DataFrame  # structured stage rows
     corrupt_lines: DataFrame  # file_name, line_no, line
     summary: DataFrame  # FILE_NAME, RAW_DATA, INVALID_RAW_DATA, USEFUL_RAW_DATA, FINAL_RAW_DATA
+    numbered_rows: DataFrame  # distinct useful raw rows with their ID_STRUCTURING
 
 
 def classify_lines(report_files: DataFrame, report_lines: DataFrame) -> DataFrame:
@@ -120,11 +121,21 @@ def structure_reports(report_files: DataFrame, report_lines: DataFrame) -> Struc
         "__copies",
         "corrupt_record",
         ranking.POSITION,
+        *[F.col(c).alias(f"__raw_{c}") for c in reports.RAW_COLUMNS if c not in CANONICAL_NAMES],
         *canonical_columns(),
         *quality.structuring_category_columns(F.col("is_legacy")),
     )
     useful = canonical.where(F.col("__class") == F.lit(USEFUL))
-    stage = enforce_schema(ranking.ids_from_positions(useful, "FILE_NAME", "ID_STRUCTURING"), STRUCTURED_STAGE_WITH_FILE)
+    numbered = ranking.ids_from_positions(useful, "FILE_NAME", "ID_STRUCTURING")
+    stage = enforce_schema(numbered, STRUCTURED_STAGE_WITH_FILE)
+    numbered_rows = numbered.select(
+        F.col("FILE_NAME").alias("file_name"),
+        *[
+            (F.col(f"__raw_{c}") if c not in CANONICAL_NAMES else F.col(CANONICAL_NAMES[c])).alias(c)
+            for c in reports.RAW_COLUMNS
+        ],
+        "ID_STRUCTURING",
+    )
     corrupt = positioned.where(F.col("__class") == F.lit(CORRUPT)).select(
         "file_name", F.col("__line").alias("line_no"), F.col("corrupt_record").alias("line")
     )
@@ -138,7 +149,7 @@ def structure_reports(report_files: DataFrame, report_lines: DataFrame) -> Struc
         F.count_if(is_useful).alias("USEFUL_RAW_DATA"),
         F.count_if(clean).alias("FINAL_RAW_DATA"),
     )
-    return StructuringResult(stage=stage, corrupt_lines=corrupt, summary=summary)
+    return StructuringResult(stage=stage, corrupt_lines=corrupt, summary=summary, numbered_rows=numbered_rows)
 
 
 def write_structuring(result: StructuringResult, output_dir: str) -> dict[str, str]:

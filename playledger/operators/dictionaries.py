@@ -190,6 +190,8 @@ def resolve_fallback(labels: DataFrame, entries: DataFrame, table_name: str) ->
     exact_hits = labels.join(
         exact, (F.col("__dsp") == F.col("__d_dsp")) & (F.col("__label") == F.col("__d_value"))
     ).select("__dsp", "__label", F.col("__d_key").alias("__key"), F.lit("exact").alias("__mode"))
+    # A value held twice keeps one row per label: the lowest key.
+    exact_hits = top_per_group(exact_hits, ["__dsp", "__label"], [F.col("__key").asc()])
     families = (
         active_entries(entries, table_name)
         .where(F.col("family_value").isNotNull())

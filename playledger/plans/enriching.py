@@ -68,6 +68,25 @@ def enrich_report(
     routes to scan and whether a fallback dictionary branch is needed.  By
     default they are read from ``structured``.
     """
+    keyed = attach_keys(structured, versions, entries, dates, run_timestamp, attempt, routing, bindings, pairs)
+    return enforce_schema(quality.resolve_rejects(quality.classify_enriching(keyed)), VALIDATED_FACT)
+
+
+def attach_keys(
+    structured: DataFrame,
+    versions: DataFrame,
+    entries: DataFrame,
+    dates: DataFrame,
+    run_timestamp: dt.datetime | None = None,
+    attempt: int = 0,
+    routing: Mapping[tuple[str, str], str] = STORE_ID_ROUTING,
+    bindings: Sequence[dictionaries.DictionaryBinding] = dictionaries.REPORT_BINDINGS,
+    pairs: set[tuple[str | None, str | None]] | None = None,
+) -> DataFrame:
+    """Structured rows with product, fact key, date and dictionary keys, date parts and audit time.
+
+    Runs the date and dictionary guards first; rejects are not yet classified.
+    """
     pairs = store_pairs(structured) if pairs is None else pairs
     stores = sorted({dsp for _, dsp in pairs if dsp is not None})
     spark = structured.sparkSession
@@ -86,9 +105,7 @@ def enrich_report(
         rows = dictionaries.map_dictionary(rows, entries, binding, stores=stores)
     rows = cleanse.date_parts(rows)
     inserted = F.lit(run_timestamp).cast("timestamp") if run_timestamp else F.current_timestamp()
-    rows = rows.withColumn("INSERT_TIMESTAMP", inserted)
-    rows = quality.resolve_rejects(quality.classify_enriching(rows))
-    return enforce_schema(rows, VALIDATED_FACT)
+    return rows.withColumn("INSERT_TIMESTAMP", inserted)
 
 
 def lookup_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:

@@ -167,10 +167,27 @@ def _join_back(df: DataFrame, dsp: Column, label: str, resolved: DataFrame, key:
     return joined.withColumn(key, F.col("__key")).drop("__row_dsp", "__row_label", "__dsp", "__label", "__key")
 
 
-def map_exact(df: DataFrame, entries: DataFrame, binding: DictionaryBinding, dsp: Column | None = None) -> DataFrame:
-    """Add ``binding.key``: the key of the entry whose value equals the label, or null."""
+def lowest_key_per_value(dictionary: DataFrame) -> DataFrame:
+    """One entry per (store, normalised value): the lowest key.  For jobs that resolve repeats."""
+    return top_per_group(dictionary, ["__d_dsp", "__d_value"], [F.col("__d_key").asc()])
+
+
+def map_exact(
+    df: DataFrame,
+    entries: DataFrame,
+    binding: DictionaryBinding,
+    dsp: Column | None = None,
+    resolve_repeats: bool = False,
+) -> DataFrame:
+    """Add ``binding.key``: the key of the entry whose value equals the label, or null.
+
+    With ``resolve_repeats`` a value held twice maps to its lowest key instead
+    of multiplying rows; without it the caller must have run the duplicate guard.
+    """
     dsp = F.col("FKID_DSP") if dsp is None else dsp
     dictionary = _dictionary(entries, binding.table_name)
+    if resolve_repeats:
+        dictionary = lowest_key_per_value(dictionary)
     joined = df.join(
         dictionary, (dsp == F.col("__d_dsp")) & (normalise(F.col(binding.label)) == F.col("__d_value")), "left"
     )
@@ -221,6 +238,7 @@ def map_dictionary(
     binding: DictionaryBinding,
     dsp: Column | None = None,
     stores: Iterable[str] | None = None,
+    resolve_repeats: bool = False,
 ) -> DataFrame:
     """Apply one binding; stores listed in ``fallback_stores`` use the fallback rule.
 
@@ -232,10 +250,15 @@ def map_dictionary(
     needs_fallback = bool(binding.fallback_stores) and (
         stores is None or bool(set(stores) & set(binding.fallback_stores))
     )
+    def apply(frame: DataFrame, store: Column) -> DataFrame:
+        if binding.mode == EXACT:
+            return map_exact(frame, entries, binding, store, resolve_repeats)
+        return modes[binding.mode](frame, entries, binding, store)
+
     if not needs_fallback:
-        return modes[binding.mode](df, entries, binding, dsp)
+        return apply(df, dsp)
     uses_fallback = dsp.isin(*binding.fallback_stores)
-    main = modes[binding.mode](df, entries, binding, F.when(~uses_fallback, dsp))
+    main = apply(df, F.when(~uses_fallback, dsp))
     fallback_key = f"__fallback_{binding.key}"
     fallback = DictionaryBinding(binding.table_name, binding.label, fallback_key, FALLBACK)
     both = map_fallback(main, entries, fallback, F.when(uses_fallback, dsp))

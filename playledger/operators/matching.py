@@ -203,10 +203,12 @@ def link_tracks(
     links: Sequence[tuple[str, DataFrame, Sequence[tuple[str, str]]]],
     track_column: str = "ID_TRACK",
     algorithm_column: str = ALGORITHM,
+    link_track_column: str = "ID_TRACK",
 ) -> DataFrame:
     """Track id from the first link table that yields a non-null track for the probe.
 
-    ``links`` is a list of (name, link table, [(probe column, link column)...]).
+    ``links`` is a list of (name, link table, [(probe column, link column)...]);
+    each link table carries its track in ``link_track_column``.
     Each link table holds at most one row per key, so the left joins never
     multiply probes.
     """
@@ -214,7 +216,7 @@ def link_tracks(
     tracks = []
     for i, (name, table, keys) in enumerate(links):
         renamed = table.select(*[F.col(lk).alias(f"__l{i}_{j}") for j, (_, lk) in enumerate(keys)],
-                               F.col(track_column).alias(f"__t{i}"))
+                               F.col(link_track_column).alias(f"__t{i}"))
         condition = None
         for j, (pk, _) in enumerate(keys):
             equal = F.col(pk) == F.col(f"__l{i}_{j}")

@@ -88,3 +88,17 @@ def best_row_per_key(catalogue: DataFrame, key: str = "store_id_apple") -> DataF
         F.col("id_track").alias("ID_TRACK"),
         F.col("ref_type").alias("REF_TYPE"),
     )
+
+
+def collapse_and_number(df: DataFrame, group: str, order: Sequence[str], id_column: str) -> DataFrame:
+    """Collapse exact repeats and number the distinct rows 1..N per ``group`` in one range shuffle.
+
+    ``order`` must list every other column so that the order is total.  The
+    duplicate collapse reuses the range partitioning (its clustering is
+    satisfied), so repeats never cost a second exchange.
+    """
+    keys = [group, *order]
+    ascending = _ascending(keys)
+    collapsed = df.repartitionByRange(*ascending).groupBy(*keys).agg(F.count(F.lit(1)).alias("__copies"))
+    positioned = add_positions(collapsed.sortWithinPartitions(*ascending)).checkpoint(eager=True)
+    return ids_from_positions(positioned, group, id_column).drop("__copies")

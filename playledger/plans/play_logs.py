@@ -28,6 +28,7 @@ from playledger.functions.checks import category_columns, null_check, positive_c
 from playledger.functions.identifiers import client_pseudonym, grid_track_id, normalise_isrc, normalise_upc
 from playledger.operators import catalogue, cleanse, dictionaries, matching, quality, ranking
 from playledger.operators.conform import enforce_schema
+from playledger.sources.tables import spread
 from playledger.schemas import (
     GENERIC_FACT,
     GENERIC_FACT_MANDATORY,
@@ -113,7 +114,7 @@ PLAY_FACT_EXTRA = ("MATCHING_ALGORITHM", "BLV_ERROR_CATEGORY", "BLV_MESSAGES", "
 
 def structure_play_logs(plays: DataFrame) -> DataFrame:
     """Play logs to the store-neutral stage with per-report ids and structuring reject flags."""
-    renamed = plays.select(
+    renamed = spread(plays).select(
         *[F.col(raw).alias(name) for raw, name in STAGE_NAMES.items()],
         *[F.col(raw).alias(name) for raw, name in LINK_NAMES.items()],
         F.concat_ws("/", F.col("dsp_code"), F.col("report_id").cast("string")).alias("__report"),

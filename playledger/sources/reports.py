@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playledger.schemas import ddl
+from playledger.sources.tables import spread
 
 FIELD_SEPARATOR = "\t"
 DATE_FORMAT = "yyyy-MM-dd"
@@ -153,7 +154,8 @@ def tag_report_lines(report_files: DataFrame, report_lines: DataFrame) -> DataFr
         "distributor_code",
         (F.col("report_date") < F.lit(CURRENT_LAYOUT_SINCE)).alias("is_legacy"),
     )
-    return report_lines.select("file_name", "line_no", "line").join(files, "file_name").withColumn(
+    lines = spread(report_lines.select("file_name", "line_no", "line"))
+    return lines.join(files, "file_name").withColumn(
         "is_data_line", (F.col("line_no") != F.lit(1)) & (F.col("line") != F.lit(""))
     )
 
@@ -165,20 +167,41 @@ def parse_tagged_lines(tagged: DataFrame) -> DataFrame:
     membership fields and leave ``audio_format`` null.  A corrupt line has every
     parsed column null and its text in ``corrupt_record``.
     """
-    parts = F.split(F.col("line"), FIELD_SEPARATOR, -1)
-    current, current_bad = _layout_columns(F.col("__parts"), CURRENT_LAYOUT)
-    legacy, legacy_bad = _layout_columns(F.col("__parts"), LEGACY_LAYOUT)
     carried = [c for c in tagged.columns if c not in ("line",)]
-    with_parts = tagged.select(*carried, "line", parts.alias("__parts"))
-    flagged = with_parts.select(
+    # Each (position, type) of either layout is parsed once, in its own projection.
+    slots = sorted({(p, f.type) for layout in (CURRENT_LAYOUT, LEGACY_LAYOUT) for p, f in enumerate(layout.fields)})
+    positions = sorted({p for p, _ in slots})
+    split = tagged.select(*carried, "line", F.split(F.col("line"), FIELD_SEPARATOR, -1).alias("__parts"))
+    texts = split.select(
         *carried,
         "line",
-        "__parts",
-        F.when(F.col("is_legacy"), legacy_bad).otherwise(current_bad).alias("__corrupt"),
+        F.size("__parts").alias("__fields"),
+        *[F.nullif(F.get(F.col("__parts"), p), F.lit("")).alias(f"__t{p}") for p in positions],
     )
+    typed = texts.select(
+        "*", *[_typed(F.col(f"__t{p}"), t)[0].alias(f"__v{p}_{t}") for p, t in slots if t != "string"]
+    )
+
+    def slot(position: int, type_name: str) -> Column:
+        return F.col(f"__t{position}") if type_name == "string" else F.col(f"__v{position}_{type_name}")
+
+    def bad(layout: ReportLayout) -> Column:
+        flags = [F.col("__fields") != F.lit(len(layout.fields))]
+        for position, field in enumerate(layout.fields):
+            if field.type != "string":
+                flags.append(F.col(f"__t{position}").isNotNull() & slot(position, field.type).isNull())
+        return reduce(lambda a, b: a | b, flags)
+
+    def value(layout: ReportLayout, name: str) -> Column:
+        for position, field in enumerate(layout.fields):
+            if LEGACY_TO_CURRENT.get(field.name, field.name) == name:
+                return slot(position, field.type)
+        return F.lit(None)
+
+    flagged = typed.select("*", F.when(F.col("is_legacy"), bad(LEGACY_LAYOUT)).otherwise(bad(CURRENT_LAYOUT)).alias("__corrupt"))
     parsed = []
     for name in RAW_COLUMNS:
-        layout_value = F.when(F.col("is_legacy"), legacy.get(name, F.lit(None))).otherwise(current[name])
+        layout_value = F.when(F.col("is_legacy"), value(LEGACY_LAYOUT, name)).otherwise(value(CURRENT_LAYOUT, name))
         parsed.append(F.when(~F.col("__corrupt"), layout_value).cast(CURRENT_LAYOUT.schema[name].dataType).alias(name))
     return flagged.select(
         *carried,

@@ -38,3 +38,16 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One input table as a DataFrame."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a coarsely split input over the cluster before CPU-heavy per-row work.
+
+    Large inputs already arrive in many splits and pass through unchanged; an
+    input read as fewer splits than the cluster's parallelism (a single row
+    group, say) is small by construction, so the extra exchange is cheap.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)

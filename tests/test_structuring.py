@@ -66,8 +66,9 @@ def test_no_file_is_gathered_in_one_partition(spark, small_dir):
     lines = spark.read.parquet(f"{small_dir}/report_lines.parquet")
     plan = structuring.collapse_and_position(structuring.classify_lines(files, lines))
     text = plan._jdf.queryExecution().executedPlan().toString()
-    assert "rangepartitioning" in text and "SinglePartition" not in text
-    assert text.count("Exchange") == 2  # the range shuffle and the small file-list broadcast
+    assert "SinglePartition" not in text
+    # One range shuffle of line rows; a coarse input may first be spread round-robin.
+    assert text.count("rangepartitioning") == 1 and "hashpartitioning" not in text
 
 
 def test_corruption_does_not_depend_on_selected_columns(spark, small_dir):

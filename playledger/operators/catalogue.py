@@ -255,9 +255,12 @@ def links_from_video_grid(videos: DataFrame) -> DataFrame:
 def overlapping_versions(versions: DataFrame, key: str = "store_id_apple") -> DataFrame:
     """Pairs of live track versions of one store id whose inclusive validity intervals share a day.
 
-    A self equi-join on the store id with an interval-overlap condition; the
-    catalogue keeps a handful of versions per store id, so candidate pairs per
-    key stay few.
+    An interval join bucketed by year: each version is listed under every
+    year it covers (open ends are cut at the latest start in the catalogue),
+    and meets the versions of its store id that start in one of those years
+    and within its interval.  Candidates are thus the versions alive when
+    another one starts, not every pair of a store id, and each overlapping
+    pair is found once, from its earlier-starting side.
     """
     rows = versions.where(
         is_live()
@@ -265,27 +268,47 @@ def overlapping_versions(versions: DataFrame, key: str = "store_id_apple") -> Da
         & F.col(key).isNotNull()
         & F.col("start_date_validity").isNotNull()
         & F.col("end_date_validity").isNotNull()
-    ).select(key, "pkid_dp_product", "start_date_validity", "end_date_validity")
-    a = rows.select(
+    ).select(
         F.col(key).alias("__key"),
-        F.col("pkid_dp_product").alias("PKID_A"),
-        F.col("start_date_validity").alias("__start_a"),
-        F.col("end_date_validity").alias("__end_a"),
+        F.col("pkid_dp_product").alias("__pkid"),
+        F.col("start_date_validity").alias("__start"),
+        F.col("end_date_validity").alias("__end"),
     )
-    b = rows.select(
-        F.col(key).alias("__key_b"),
-        F.col("pkid_dp_product").alias("PKID_B"),
-        F.col("start_date_validity").alias("__start_b"),
-        F.col("end_date_validity").alias("__end_b"),
+    latest_start = rows.agg(F.max("__start")).first()[0]
+    if latest_start is None:
+        latest_start = F.lit(None).cast("date")
+    covered_until = F.least(F.col("__end"), F.lit(latest_start))
+    years = F.when(
+        covered_until >= F.col("__start"), F.sequence(F.year("__start"), F.year(covered_until))
+    ).otherwise(F.array().cast("array<int>"))
+    covering = rows.select(
+        F.col("__key").alias("__key_a"),
+        F.col("__pkid").alias("__pkid_a"),
+        F.col("__start").alias("__start_a"),
+        F.col("__end").alias("__end_a"),
+        F.explode(years).alias("__year"),
     )
-    pairs = a.join(
-        b,
-        (F.col("__key") == F.col("__key_b"))
-        & (F.col("PKID_A") < F.col("PKID_B"))
-        & (F.col("__start_a") <= F.col("__end_b"))
-        & (F.col("__start_b") <= F.col("__end_a")),
+    starting = rows.select(
+        F.col("__key").alias("__key_b"),
+        F.col("__pkid").alias("__pkid_b"),
+        F.col("__start").alias("__start_b"),
+        F.col("__end").alias("__end_b"),
+        F.year("__start").alias("__year_b"),
     )
-    overlap = F.datediff(F.least("__end_a", "__end_b"), F.greatest("__start_a", "__start_b")) + F.lit(1)
+    earlier = (F.col("__start_a") < F.col("__start_b")) | (
+        (F.col("__start_a") == F.col("__start_b")) & (F.col("__pkid_a") < F.col("__pkid_b"))
+    )
+    pairs = covering.join(
+        starting,
+        (F.col("__key_a") == F.col("__key_b"))
+        & (F.col("__year") == F.col("__year_b"))
+        & F.col("__start_b").between(F.col("__start_a"), F.col("__end_a"))
+        & earlier,
+    )
+    overlap = F.datediff(F.least("__end_a", "__end_b"), F.col("__start_b")) + F.lit(1)
     return pairs.select(
-        F.col("__key").alias(key.upper()), "PKID_A", "PKID_B", overlap.cast("int").alias("OVERLAP_DAYS")
+        F.col("__key_a").alias(key.upper()),
+        F.least("__pkid_a", "__pkid_b").alias("PKID_A"),
+        F.greatest("__pkid_a", "__pkid_b").alias("PKID_B"),
+        overlap.cast("int").alias("OVERLAP_DAYS"),
     )

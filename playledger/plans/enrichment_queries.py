@@ -304,8 +304,9 @@ SELECT {FACT_COLUMNS_WITHOUT_KEY} FROM enriched
 """
 
 DATE_DIMENSION_LOOKUP_SQL = f"""
-WITH {ENRICHED_CTE}
-SELECT FILE_NAME, ID_STRUCTURING, STREAM_DATE_DSP, FKID_STREAM_DATE FROM enriched
+WITH {STRUCTURED_CTE}
+SELECT s.FILE_NAME, s.ID_STRUCTURING, s.STREAM_DATE_DSP, d.pkid_date AS FKID_STREAM_DATE
+FROM structured s LEFT JOIN date_dimension d ON d.date = s.STREAM_DATE_DSP
 """
 
 DICTIONARY_EXACT_SQL = f"""

@@ -93,3 +93,13 @@ def test_accepted_plus_rejected_equals_structured(spark, small_dir):
 
     assert sum(counts.values()) == structuring.structure_tables(spark, small_dir).stage.count()
     assert fact.where(F.col("BLV_ERROR").isNull()).count() == 0
+
+
+def test_enrichment_stops_on_a_repeated_dictionary_value(spark):
+    import os
+
+    from playledger.operators.dictionaries import DuplicateDictionaryEntryError
+
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    with pytest.raises(DuplicateDictionaryEntryError):
+        eq.enriched_rows(spark, odd)

@@ -1,6 +1,6 @@
 """Catalogue queries: prepared catalogues, link tables and catalogue quality checks.
 
-Each query takes a session and a tables folder.  The reference SQL beside each
+Each query takes a session and a tables folder.  The independent SQL beside each
 (DuckDB, over views named after the tables) states the same rule directly.
 """
 
@@ -66,7 +66,7 @@ def links_from_video_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalogue.links_from_video_grid(tables.read_table(spark, tables_dir, "cms_videos"))
 
 
-# Reference SQL (DuckDB).
+# Independent SQL (DuckDB).
 
 CATALOGUE_FOR_STORE_SQL = """
 SELECT pkid_dp_product AS PKID_DP_PRODUCT, store_id_apple AS ALIAS_STORE_ID, id_track AS ID_TRACK,

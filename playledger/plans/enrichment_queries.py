@@ -208,7 +208,7 @@ def audit_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audited.select(*KEYS, "INSERT_TIMESTAMP", "UPDATE_TIMESTAMP", "IS_DELETED")
 
 
-# Reference SQL (DuckDB).  The xxHash fact key has no DuckDB equivalent, so the
+# Independent SQL (DuckDB).  The xxHash fact key has no DuckDB equivalent, so the
 # enriched CTE carries every other column; pytest pins the key separately.
 
 _DICT_JOIN = """LEFT JOIN dict {alias} ON {alias}.table_name = '{table}' AND {alias}.dsp_code = s.FKID_DSP

@@ -88,7 +88,7 @@ def date_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleanse.date_parts(dates, "STREAM_DATE").select("STREAM_DATE", "STREAM_YEAR", "STREAM_MONTH", "STREAM_DAY")
 
 
-# Reference SQL (DuckDB).  DuckDB has no Murmur3, so the pseudonym is pinned in pytest.
+# Independent SQL (DuckDB).  DuckDB has no Murmur3, so the pseudonym is pinned in pytest.
 
 _CODES = """SELECT DISTINCT v FROM (SELECT {column} AS v FROM product_versions UNION ALL
                                      SELECT {column} FROM play_logs) WHERE v IS NOT NULL"""

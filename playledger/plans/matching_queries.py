@@ -216,7 +216,7 @@ def video_track_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matching.match(linked.select(*columns), reference, rule, columns)
 
 
-# Reference SQL (DuckDB).
+# Independent SQL (DuckDB).
 
 
 def _best_match_sql(probes: str, keys: list[str], candidates: str, order: str, outputs: str) -> str:

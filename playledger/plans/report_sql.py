@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the structuring queries; tests compare each query with it.
+"""Independent SQL (DuckDB) for the structuring queries; tests compare each query with it.
 
 Each statement runs over views named after the input tables and states the
 rule of one query directly, without the Spark-specific plan tricks.

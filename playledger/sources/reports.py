@@ -244,7 +244,7 @@ def corrupt_lines(report_files: DataFrame, report_lines: DataFrame) -> DataFrame
     )
 
 
-# Reference SQL (DuckDB) for the parsed report lines; tests compare the scan with it.
+# Independent SQL (DuckDB) for the parsed report lines; tests compare the scan with it.
 REPORT_SCAN_SQL = """
 WITH files AS (
     SELECT file_name, report_date < DATE '2023-04-24' AS is_legacy FROM report_files

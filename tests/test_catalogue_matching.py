@@ -1,4 +1,4 @@
-"""Catalogue preparation and matchers compared with their reference SQL."""
+"""Catalogue preparation and matchers compared with their independent SQL."""
 
 from __future__ import annotations
 

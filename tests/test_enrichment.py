@@ -1,4 +1,4 @@
-"""Enrichment queries compared with their reference SQL, plus pinned hash keys and invariants."""
+"""Enrichment queries compared with their independent SQL, plus pinned hash keys and invariants."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Identifier queries and the named-table catalog compared with reference SQL; hashes pinned."""
+"""Identifier queries and the named-table catalog compared with independent SQL; hashes pinned."""
 
 from __future__ import annotations
 

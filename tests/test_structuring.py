@@ -1,4 +1,4 @@
-"""Structuring queries compared with their reference SQL, plus the id invariants."""
+"""Structuring queries compared with their independent SQL, plus the id invariants."""
 
 from __future__ import annotations
 

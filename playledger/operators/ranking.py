@@ -4,7 +4,7 @@ Dense ids without a single partition
 ------------------------------------
 A window ``row_number()`` over a whole file would gather the file in one task.
 Instead rows are range-partitioned on (group, order...) and sorted within each
-range, then materialised once with a reliable checkpoint together with their
+range, then materialised once (Parquet in the shared checkpoint folder) with their
 position (``monotonically_increasing_id`` carries the partition index in its
 upper bits).  A small table of (group, partition) counts gives every range its
 offset, and the id is position plus offset.  That table has at most
@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playledger.session import materialise
+
 POSITION = "__pos"
 PARTITION_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -64,7 +66,7 @@ def number_rows(df: DataFrame, group: str, order: Sequence[str], id_column: str)
 
     The order must be total within a group for the ids to be reproducible.
     """
-    positioned = add_positions(sort_into_ranges(df, [group, *order])).checkpoint(eager=True)
+    positioned = materialise(add_positions(sort_into_ranges(df, [group, *order])), "positions")
     return ids_from_positions(positioned, group, id_column)
 
 
@@ -100,5 +102,5 @@ def collapse_and_number(df: DataFrame, group: str, order: Sequence[str], id_colu
     keys = [group, *order]
     ascending = _ascending(keys)
     collapsed = df.repartitionByRange(*ascending).groupBy(*keys).agg(F.count(F.lit(1)).alias("__copies"))
-    positioned = add_positions(collapsed.sortWithinPartitions(*ascending)).checkpoint(eager=True)
+    positioned = materialise(add_positions(collapsed.sortWithinPartitions(*ascending)), "positions")
     return ids_from_positions(positioned, group, id_column).drop("__copies")

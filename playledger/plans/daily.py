@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from playledger.operators.ranking import top_per_group
 from playledger.plans import enriching, structuring
 from playledger.schemas import dictionary_fields, VALIDATED_FACT
+from playledger.session import materialise
 from playledger.sources import stages, tables
 
 KEYS = ("FILE_NAME", "ID_STRUCTURING")
@@ -114,7 +115,7 @@ def retry_rejects(
         raise ValueError("retries start at attempt 1")
     stage = stages.read_stage(spark, folders.stage)
     selected = retry_selection(stage, stages.read_validated(spark, folders.validated), attempt)
-    selected = selected.checkpoint(eager=True)
+    selected = materialise(selected, "retry_selection")
     fact = enriching.enrich_report(
         selected, versions, entries, dates, run_timestamp, attempt=attempt, pairs=pairs
     )

@@ -13,7 +13,7 @@ Plan shape (one read of the raw lines, one shuffle of line-sized rows):
    duplicate collapse needs, so dedup, sort and numbering share the exchange.
    A hot store id is split across ranges by the later order keys;
 3. collapse repeats inside each range (counting copies), sort, record positions
-   and materialise once with a reliable checkpoint;
+   and materialise once as Parquet in the shared checkpoint folder;
 4. from that checkpoint: dense ids (see ``operators.ranking``), the stage rows,
    the quarantined corrupt lines and the per-file ingestion counts.  None of
    these reads the raw lines again.
@@ -33,6 +33,7 @@ from playledger.operators import quality, ranking
 from playledger.operators.cleanse import CANONICAL_NAMES, canonical_columns
 from playledger.operators.conform import enforce_schema
 from playledger.schemas import STRUCTURED_STAGE_WITH_FILE
+from playledger.session import materialise
 from playledger.sources import reports, tables
 
 #: Numbering order within a file: store id, age band, gender, store offer, plays,
@@ -112,7 +113,7 @@ def _file_attributes(report_files: DataFrame) -> DataFrame:
 
 def structure_reports(report_files: DataFrame, report_lines: DataFrame) -> StructuringResult:
     """Run structuring over every listed file; positions are checkpointed once (needs a checkpoint dir)."""
-    positioned = collapse_and_position(classify_lines(report_files, report_lines)).checkpoint(eager=True)
+    positioned = materialise(collapse_and_position(classify_lines(report_files, report_lines)), "positions")
     files = _file_attributes(report_files)
     canonical = positioned.join(files, "file_name").select(
         F.col("file_name").alias("FILE_NAME"),

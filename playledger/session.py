@@ -4,9 +4,9 @@ Jobs never create their own session: the caller owns it.  ``local_session``
 is a convenience for tests and single-machine runs.
 
 Intermediate results that must be materialised (dense row ids, retry
-attempts) are cut with reliable ``checkpoint()`` into the folder named by
-``spark.checkpoint.dir``; outputs that a job writes for its own later reads go
-to a fresh sub-folder of the same shared location.
+selections) are written once as Parquet into a fresh sub-folder of the folder
+named by ``spark.checkpoint.dir``, which every executor can read; outputs that
+a query writes for its own later reads go to the same shared location.
 """
 
 from __future__ import annotations
@@ -73,3 +73,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint location for one run's outputs."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/playledger-{uuid.uuid4().hex}/{name}"
+
+
+def materialise(df, name: str):
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    Cuts the lineage like ``checkpoint()`` but stores compressed columns, so
+    later reads prune to the columns they need.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

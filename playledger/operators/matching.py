@@ -24,7 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.catalogue import STORE_ID_ROUTING, route_of, routed_catalogue
+from playledger.operators import skew
 from playledger.operators.ranking import top_per_group
+from playledger.session import materialise
 
 DATE_MATCHING = "DATE_MATCHING"
 PRODUCT = "FKID_DP_PRODUCT"
@@ -157,6 +159,11 @@ TRACK_BY_GRID = MatchRule("track_id", ("ID_TRACK",), ("ID_TRACK",), "TRACK")
 ALBUM_BY_GRID = MatchRule("album_id", ("ID_ALBUM",), ("ID_ALBUM",), "ALBUM")
 
 
+def probe_key(*columns: Column) -> Column:
+    """One join key for several probe parts; nulls inside it compare equal, so it is null-safe."""
+    return F.struct(*columns)
+
+
 def attach_products(
     rows: DataFrame,
     versions: DataFrame,
@@ -164,38 +171,43 @@ def attach_products(
     store_id_column: str = "TRACK_STORE_ID_DSP",
     date_column: str = "STREAM_DATE_DSP",
     extras: Mapping[str, str] | None = None,
+    salt_columns: Sequence[str] | None = None,
+    rows_per_task: int = skew.ROWS_PER_TASK,
 ) -> DataFrame:
     """Add ``FKID_DP_PRODUCT`` (and extras) to every row, matching each distinct probe once.
 
     The store-id column is routed by the row's distributor and store; rows of
-    unrouted files, or with a null id or date, get a null product.  The match
-    table holds hits only, and the join back is a left equi-join on
-    (route, store id, date); adaptive execution splits a skewed key or
-    broadcasts the match table when its measured size is small.
+    unrouted files, or with a null id or date, get a null product.  Probes are
+    counted in the same aggregation that makes them distinct and materialised
+    once; the match table holds hits only.  The join back on (route, store id,
+    date) salts the keys that hold more rows than one task should take.
     """
     extras = {} if extras is None else extras
     route = route_of(F.col("FKID_DISTRIBUTOR"), F.col("FKID_DSP"), routing)
     keyed = rows.withColumn("__route", route)
-    probes = keyed.where(
-        F.col("__route").isNotNull() & F.col(store_id_column).isNotNull() & F.col(date_column).isNotNull()
-    ).select(
-        F.col("__route").alias("ROUTE"),
-        F.col(store_id_column).alias("TRACK_STORE_ID"),
-        F.col(date_column).alias(DATE_MATCHING),
+    probe_parts = [F.col("__route").alias("ROUTE"), F.col(store_id_column).alias("TRACK_STORE_ID"),
+                   F.col(date_column).alias(DATE_MATCHING)]
+    probes = materialise(
+        keyed.where(
+            F.col("__route").isNotNull() & F.col(store_id_column).isNotNull() & F.col(date_column).isNotNull()
+        )
+        .groupBy(*probe_parts)
+        .agg(F.count(F.lit(1)).alias("__rows")),
+        "product_probes",
     )
+    key = probe_key(F.col("ROUTE"), F.col("TRACK_STORE_ID"), F.col(DATE_MATCHING)).alias("__key")
+    salts = skew.hot_key_salts(probes.select(key, "__rows"), "__key", "__rows", rows_per_task)
     rule = MatchRule(
         "track_store_id", ("ROUTE", "TRACK_STORE_ID"), ("ROUTE", "ALIAS_STORE_ID"), "TRACK", ("ID_TRACK",), extras=extras
     )
-    matched = match(probes, routed_catalogue(versions, routing), rule, ["ROUTE", "TRACK_STORE_ID", DATE_MATCHING])
-    hits = matched.where(F.col(PRODUCT).isNotNull())
-    joined = keyed.join(
-        hits,
-        (F.col("__route") == F.col("ROUTE"))
-        & (F.col(store_id_column) == F.col("TRACK_STORE_ID"))
-        & (F.col(date_column) == F.col(DATE_MATCHING)),
-        "left",
+    matched = match(probes.drop("__rows"), routed_catalogue(versions, routing), rule,
+                    ["ROUTE", "TRACK_STORE_ID", DATE_MATCHING])
+    hits = matched.where(F.col(PRODUCT).isNotNull()).select(key, PRODUCT, *extras.values())
+    row_key = probe_key(*probe_parts).alias("__key")
+    joined = skew.salted_left_join(
+        keyed.withColumn("__key", row_key), hits, "__key", salts, salt_columns or rows.columns
     )
-    return joined.drop("__route", "ROUTE", "TRACK_STORE_ID", DATE_MATCHING)
+    return joined.drop("__route", "__key")
 
 
 def link_tracks(

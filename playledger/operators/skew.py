@@ -1,0 +1,92 @@
+"""Joins that stay balanced when a few keys hold a large share of the rows.
+
+A report can put a third of its rows on one store id and date, and a play log
+a tenth of its plays on one ISRC.  Joining such rows back to a table with one
+row per key sends every row of the hot key to one task.  Here the rows per key
+are known from the probe aggregation, so hot keys are split explicitly:
+
+* a key holding more rows than one task should take gets ``ceil(rows / rows
+  per task)`` salts (capped);
+* each of its rows picks a salt from a hash of the row, and its single table
+  row is replicated once per salt;
+* everything else keeps salt 0, so cold keys join exactly as before.
+
+The hot-key list is capped at ``MAX_HOT_KEYS`` rows, so broadcasting it is
+bounded.  The join stays one shuffle, with no second pass over the rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+ROWS_PER_TASK = 2_000_000
+MAX_HOT_KEYS = 10_000
+MAX_SALTS = 4_096
+
+
+def hot_key_salts(
+    counts: DataFrame,
+    key: str,
+    rows_column: str,
+    rows_per_task: int = ROWS_PER_TASK,
+    max_keys: int = MAX_HOT_KEYS,
+) -> DataFrame:
+    """``(key, __salts)`` for the keys holding more rows than one task should take.
+
+    ``counts`` holds one row per key with its row count; the result has at
+    most ``max_keys`` rows (the heaviest keys) and is built on the driver from
+    that bounded list.
+    """
+    salts = F.least(F.ceil(F.col(rows_column) / F.lit(rows_per_task)), F.lit(MAX_SALTS)).cast("int")
+    heaviest = (
+        counts.where(F.col(rows_column) > F.lit(rows_per_task))
+        .orderBy(F.col(rows_column).desc())
+        .limit(max_keys)
+        .select(key, salts.alias("__salts"))
+    )
+    rows = heaviest.collect()
+    return counts.sparkSession.createDataFrame(rows, heaviest.schema)
+
+
+def salted_left_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    salts: DataFrame,
+    salt_columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """``rows`` left-joined to ``table`` (one row per ``key``) with hot keys spread over their salts.
+
+    ``salt_columns`` identify a row, so its salt is the same on every
+    recomputation; by default all columns of ``rows`` are hashed.
+    """
+    if not salts.take(1):
+        return rows.join(table, key, "left")
+    hot = F.broadcast(salts)
+    identity = [F.col(c) for c in (salt_columns or rows.columns)]
+    salted_rows = (
+        rows.join(hot, key, "left")
+        .withColumn(
+            "__salt",
+            F.when(F.col("__salts").isNull(), F.lit(0)).otherwise(
+                F.pmod(F.xxhash64(*identity), F.col("__salts")).cast("int")
+            ),
+        )
+        .drop("__salts")
+    )
+    salted_table = (
+        table.join(hot, key, "left")
+        .withColumn(
+            "__salt",
+            F.explode(
+                F.when(F.col("__salts").isNull(), F.array(F.lit(0))).otherwise(
+                    F.sequence(F.lit(0), F.col("__salts") - F.lit(1))
+                )
+            ),
+        )
+        .drop("__salts")
+    )
+    return salted_rows.join(salted_table, [key, "__salt"], "left").drop("__salt")

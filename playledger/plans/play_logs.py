@@ -26,8 +26,9 @@ from pyspark.sql.types import StructField, StructType
 
 from playledger.functions.checks import category_columns, null_check, positive_check
 from playledger.functions.identifiers import client_pseudonym, grid_track_id, normalise_isrc, normalise_upc
-from playledger.operators import catalogue, cleanse, dictionaries, matching, quality, ranking
+from playledger.operators import catalogue, cleanse, dictionaries, matching, quality, ranking, skew
 from playledger.operators.conform import enforce_schema
+from playledger.session import materialise
 from playledger.sources.tables import spread
 from playledger.schemas import (
     GENERIC_FACT,
@@ -168,6 +169,7 @@ def attach_play_products(
     versions: DataFrame,
     video_links: Sequence[tuple[str, DataFrame, Sequence[tuple[str, str]]]],
     routing: Mapping[tuple[str, str], str] = catalogue.STORE_ID_ROUTING,
+    rows_per_task: int = skew.ROWS_PER_TASK,
 ) -> DataFrame:
     """Add product key, track duration and the winning matcher to every play (distinct probes only)."""
     keyed = stage.withColumns(
@@ -183,26 +185,27 @@ def attach_play_products(
             "DATE_MATCHING": F.col("STREAM_DATE_DSP"),
         }
     )
-    probes = keyed.select(*PROBE_COLUMNS).distinct()
-    linked = matching.link_tracks(probes, video_links, track_column="LINK_TRACK", algorithm_column="__link")
+    # Distinct probes with their play counts, materialised once: they feed the matchers and the hot-key salts.
+    probes = materialise(keyed.groupBy(*PROBE_COLUMNS).agg(F.count(F.lit(1)).alias("__rows")), "play_probes")
+    key = matching.probe_key(*[F.col(c) for c in PROBE_COLUMNS]).alias("__key")
+    salts = skew.hot_key_salts(probes.select(key, "__rows"), "__key", "__rows", rows_per_task)
+    linked = matching.link_tracks(
+        probes.drop("__rows"), video_links, track_column="LINK_TRACK", algorithm_column="__link"
+    )
     matched = matching.cascade(
         linked.drop("__link"),
         play_product_steps(versions, routing),
         [*PROBE_COLUMNS, "LINK_TRACK"],
         extras={"DURATION": "__duration"},
     )
-    # The match table shares lineage with the plays, so its columns are renamed before joining back.
     hits = matched.where(F.col(matching.PRODUCT).isNotNull()).select(
-        *[F.col(c).alias(f"__hit_{c}") for c in PROBE_COLUMNS],
+        key,
         F.col(matching.PRODUCT).alias("FKID_DP_PRODUCT"),
         F.col("__duration").cast("decimal(22,8)").alias("TRACK_DURATION"),
         F.col(matching.ALGORITHM).alias("MATCHING_ALGORITHM"),
     )
-    condition = None
-    for column in PROBE_COLUMNS:
-        equal = F.col(column).eqNullSafe(F.col(f"__hit_{column}"))
-        condition = equal if condition is None else condition & equal
-    joined = keyed.join(hits, condition, "left")
+    # The struct key compares nulls inside it as equal, so absent probe parts still join back.
+    joined = skew.salted_left_join(keyed.withColumn("__key", key), hits, "__key", salts, stage.columns)
     return joined.select(*stage.columns, "FKID_DP_PRODUCT", "TRACK_DURATION", "MATCHING_ALGORITHM")
 
 

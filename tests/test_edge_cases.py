@@ -263,3 +263,23 @@ def test_undefined_and_not_available_keys(spark):
     assert added["FKID_CLIENT_DEVICE"] is None and added["FKID_CLIENT_OS"] == -3 and added["FKID_CURRENCY"] == "-3"
     with pytest.raises(TypeError):
         cleanse.fill_undefined(spark.createDataFrame([(1.5,)], "FKID_X double"), ["FKID_X"])
+
+
+def test_salted_join_back_equals_the_plain_join(spark):
+    from playledger.operators import skew
+
+    # Made-up rows: key "hot" holds most rows, "cold" a few, and one row has no key at all.
+    rows = spark.createDataFrame(
+        [("hot", i) for i in range(40)] + [("cold", 100), ("cold", 101), (None, 102)], "k string, id int"
+    ).withColumn("__key", F.struct("k"))
+    table = spark.createDataFrame([("hot", "H"), ("cold", "C")], "k string, v string").select(
+        F.struct("k").alias("__key"), "v"
+    )
+    counts = rows.groupBy("__key").agg(F.count(F.lit(1)).alias("__rows"))
+    salts = skew.hot_key_salts(counts, "__key", "__rows", rows_per_task=10)
+    assert [r["__salts"] for r in salts.collect()] == [4]
+    salted = skew.salted_left_join(rows, table, "__key", salts, ["k", "id"])
+    plain = rows.join(table, "__key", "left")
+    def as_set(df):
+        return sorted((r.id, r.v) for r in df.collect())
+    assert as_set(salted) == as_set(plain) and len(as_set(salted)) == 43

@@ -96,14 +96,18 @@ def cascade(
     extras: Mapping[str, str] | None = None,
     product_column: str = PRODUCT,
     algorithm_column: str | None = ALGORITHM,
+    probes_are_distinct: bool = False,
 ) -> DataFrame:
     """First-hit-wins matching of distinct probes over prioritised rules.
 
     Returns one row per distinct probe with the winner's product, its extras
     (even when null) and the winning rule's name; all null without a hit.
+    ``probes_are_distinct`` skips the de-duplication of probes that already are.
     """
     extras = dict(steps[0][0].extras if extras is None else extras)
-    distinct_probes = probes.select(*probe_columns).distinct()
+    distinct_probes = probes.select(*probe_columns)
+    if not probes_are_distinct:
+        distinct_probes = distinct_probes.distinct()
     union = distinct_probes.select(
         *probe_columns,
         F.lit(len(steps)).alias("__priority"),
@@ -143,9 +147,13 @@ def match(
     rule: MatchRule,
     probe_columns: Sequence[str],
     date_column: str = DATE_MATCHING,
+    probes_are_distinct: bool = False,
 ) -> DataFrame:
     """One matcher on distinct probes: the best candidate per probe, or nulls."""
-    return cascade(probes, [(rule, reference)], probe_columns, date_column, algorithm_column=None)
+    return cascade(
+        probes, [(rule, reference)], probe_columns, date_column, algorithm_column=None,
+        probes_are_distinct=probes_are_distinct,
+    )
 
 
 # Rules of the report and play-log matchers.
@@ -201,7 +209,7 @@ def attach_products(
         "track_store_id", ("ROUTE", "TRACK_STORE_ID"), ("ROUTE", "ALIAS_STORE_ID"), "TRACK", ("ID_TRACK",), extras=extras
     )
     matched = match(probes.drop("__rows"), routed_catalogue(versions, routing), rule,
-                    ["ROUTE", "TRACK_STORE_ID", DATE_MATCHING])
+                    ["ROUTE", "TRACK_STORE_ID", DATE_MATCHING], probes_are_distinct=True)
     hits = matched.where(F.col(PRODUCT).isNotNull()).select(key, PRODUCT, *extras.values())
     row_key = probe_key(*probe_parts).alias("__key")
     joined = skew.salted_left_join(

@@ -197,6 +197,7 @@ def attach_play_products(
         play_product_steps(versions, routing),
         [*PROBE_COLUMNS, "LINK_TRACK"],
         extras={"DURATION": "__duration"},
+        probes_are_distinct=True,
     )
     hits = matched.where(F.col(matching.PRODUCT).isNotNull()).select(
         key,

@@ -17,10 +17,10 @@ Three modes:
 * ``fallback``  exact first; labels without an exact hit then use the
                 contains rule on the distinct non-empty family values.
 
-Substring resolution uses equi-joins only: each distinct label is joined to the
-value lengths its store's dictionary uses, exploded into its substrings of
-those lengths, and joined to the values.  Work is linear in label length and
-needs neither a nested-loop join nor a driver-side action.
+Substring resolution uses equi-joins only: each distinct label takes the value
+lengths its store's dictionary uses (read once from the fixed-size dictionary),
+is exploded into its substrings of those lengths, and is joined to the values.
+Work is linear in label length and needs no nested-loop join.
 
 Before mapping, a job checks every dictionary it uses for values held twice
 (``duplicate_keys``), because such entries would multiply fact rows.
@@ -126,13 +126,25 @@ def _dictionary(entries: DataFrame, table_name: str, value_column: str = "value"
     )
 
 
+def _value_lengths(dictionary: DataFrame) -> Column:
+    """Per row's store, the array of value lengths its dictionary uses (one small read of a fixed table)."""
+    by_store: dict[str, list[int]] = {}
+    for row in dictionary.select("__d_dsp", F.length("__d_value").alias("__len")).distinct().collect():
+        by_store.setdefault(row["__d_dsp"], []).append(row["__len"])
+    lengths = F.array().cast("array<int>")
+    for store, values in sorted(by_store.items(), key=lambda item: str(item[0])):
+        lengths = F.when(F.col("__dsp") == F.lit(store), F.array(*[F.lit(v) for v in sorted(values)])).otherwise(
+            lengths
+        )
+    return lengths
+
+
 def _resolve_contained(labels: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Best containing entry per distinct (store, label): longest value, then lowest key.
 
     ``labels`` has ``__dsp`` and ``__label`` (already normalised, non-null).
     """
-    lengths = dictionary.select("__d_dsp", F.length("__d_value").alias("__len")).distinct()
-    per_length = labels.join(lengths, F.col("__dsp") == F.col("__d_dsp")).drop("__d_dsp")
+    per_length = labels.withColumn("__len", F.explode(_value_lengths(dictionary)))
     label_length = F.length("__label")
     starts = (
         F.when(F.col("__len") == 0, F.array(F.lit(1)))

@@ -11,6 +11,7 @@ a query writes for its own later reads go to the same shared location.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -63,6 +64,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir() or configured
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared folder to name; a fresh local one serves it.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="playledger-checkpoints-"))
+        return spark.sparkContext.getCheckpointDir()
     raise RuntimeError(
         "spark.checkpoint.dir is not set: jobs materialise row ids and retry "
         "attempts there, so it must name a folder shared by all executors"

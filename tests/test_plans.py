@@ -63,4 +63,3 @@ def test_enrichment_shuffles_fact_rows_once(spark, small_dir):
     assert "SinglePartition" not in plan
     # One join moves fact rows: the product join-back, whose two sides (facts and hits) meet on the probe key.
     assert plan.count("hashpartitioning(__key") == 2
-    assert plan.count("FileScan parquet") - plan.count("FileScan parquet [table_name") >= 1

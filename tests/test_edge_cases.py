@@ -283,3 +283,28 @@ def test_salted_join_back_equals_the_plain_join(spark):
     def as_set(df):
         return sorted((r.id, r.v) for r in df.collect())
     assert as_set(salted) == as_set(plain) and len(as_set(salted)) == 43
+
+
+def test_dataset_diff_counts_multiplicity(spark):
+    from playledger.operators import reconcile
+
+    # Made-up rows: "a" twice on the left and once on the right; "b" equal; "c" only on the right.
+    left = spark.createDataFrame([("a", [1]), ("a", [1]), ("b", None)], "k string, v array<int>")
+    right = spark.createDataFrame([("a", [1]), ("b", None), ("c", [2])], "k string, v array<int>")
+    got = sorted((r.SIDE, r.k, r.COUNT) for r in reconcile.dataset_diff(left, right).collect())
+    assert got == [("left_only", "a", 1), ("right_only", "c", 1)]
+    assert reconcile.dataset_diff(left, left).count() == 0
+
+
+def test_partition_diff_ignores_run_time_columns(spark):
+    from playledger.operators import reconcile
+    from playledger.schemas import VALIDATED_FACT
+
+    # Made-up fact rows that differ only in their insert time, plus one rejected row only on the left.
+    schema = "FILE_NAME string, ID_STRUCTURING long, QUANTITY int, BLV_ERROR boolean, INSERT_TIMESTAMP timestamp"
+    left = spark.createDataFrame(
+        [("f", 1, 5, False, dt.datetime(2024, 1, 1)), ("f", 2, 0, True, dt.datetime(2024, 1, 1))], schema
+    )
+    right = spark.createDataFrame([("f", 1, 5, False, dt.datetime(2024, 2, 2))], schema)
+    got = {r.BLV_ERROR: (r.LEFT_ONLY, r.RIGHT_ONLY, r.EQUAL) for r in reconcile.partition_diff(left, right, VALIDATED_FACT).collect()}
+    assert got == {False: (0, 0, True), True: (1, 0, False)}

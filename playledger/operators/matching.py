@@ -188,7 +188,8 @@ def attach_products(
     unrouted files, or with a null id or date, get a null product.  Probes are
     counted in the same aggregation that makes them distinct and materialised
     once; the match table holds hits only.  The join back on (route, store id,
-    date) salts the keys that hold more rows than one task should take.
+    date) broadcasts the hits when the probe count allows; otherwise it
+    shuffles and salts the keys that hold more rows than one task should take.
     """
     extras = {} if extras is None else extras
     route = route_of(F.col("FKID_DISTRIBUTOR"), F.col("FKID_DSP"), routing)
@@ -204,7 +205,6 @@ def attach_products(
         "product_probes",
     )
     key = probe_key(F.col("ROUTE"), F.col("TRACK_STORE_ID"), F.col(DATE_MATCHING)).alias("__key")
-    salts = skew.hot_key_salts(probes.select(key, "__rows"), "__key", "__rows", rows_per_task)
     rule = MatchRule(
         "track_store_id", ("ROUTE", "TRACK_STORE_ID"), ("ROUTE", "ALIAS_STORE_ID"), "TRACK", ("ID_TRACK",), extras=extras
     )
@@ -212,8 +212,15 @@ def attach_products(
                     ["ROUTE", "TRACK_STORE_ID", DATE_MATCHING], probes_are_distinct=True)
     hits = matched.where(F.col(PRODUCT).isNotNull()).select(key, PRODUCT, *extras.values())
     row_key = probe_key(*probe_parts).alias("__key")
-    joined = skew.salted_left_join(
-        keyed.withColumn("__key", row_key), hits, "__key", salts, salt_columns or rows.columns
+    # The hits are no more than the probes, whose count is read from the materialised files.
+    joined = skew.left_join_lookup(
+        keyed.withColumn("__key", row_key),
+        hits,
+        "__key",
+        probes.count(),
+        probes.select(key, "__rows"),
+        salt_columns=salt_columns or rows.columns,
+        rows_per_task=rows_per_task,
     )
     return joined.drop("__route", "__key")
 

@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 ROWS_PER_TASK = 2_000_000
 MAX_HOT_KEYS = 10_000
 MAX_SALTS = 4_096
+#: A materialised lookup with at most this many rows is broadcast (a few dozen megabytes for narrow rows).
+BROADCAST_ROWS = 500_000
 
 
 def hot_key_salts(
@@ -90,3 +92,27 @@ def salted_left_join(
         .drop("__salts")
     )
     return salted_rows.join(salted_table, [key, "__salt"], "left").drop("__salt")
+
+
+def left_join_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    table_rows: int,
+    counts: DataFrame | None = None,
+    rows_column: str = "__rows",
+    salt_columns: Sequence[str] | None = None,
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """``rows`` left-joined to a lookup with one row per ``key`` and a known row-count bound.
+
+    Up to ``BROADCAST_ROWS`` the lookup is broadcast, so the rows are never
+    shuffled; beyond it the join shuffles both sides and salts the hot keys
+    found in ``counts`` (one row per key with its row count).
+    """
+    if table_rows <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), key, "left")
+    salts = hot_key_salts(counts, key, rows_column, rows_per_task) if counts is not None else None
+    if salts is None:
+        return rows.join(table, key, "left")
+    return salted_left_join(rows, table, key, salts, salt_columns)

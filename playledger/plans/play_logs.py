@@ -188,7 +188,6 @@ def attach_play_products(
     # Distinct probes with their play counts, materialised once: they feed the matchers and the hot-key salts.
     probes = materialise(keyed.groupBy(*PROBE_COLUMNS).agg(F.count(F.lit(1)).alias("__rows")), "play_probes")
     key = matching.probe_key(*[F.col(c) for c in PROBE_COLUMNS]).alias("__key")
-    salts = skew.hot_key_salts(probes.select(key, "__rows"), "__key", "__rows", rows_per_task)
     linked = matching.link_tracks(
         probes.drop("__rows"), video_links, track_column="LINK_TRACK", algorithm_column="__link"
     )
@@ -206,7 +205,15 @@ def attach_play_products(
         F.col(matching.ALGORITHM).alias("MATCHING_ALGORITHM"),
     )
     # The struct key compares nulls inside it as equal, so absent probe parts still join back.
-    joined = skew.salted_left_join(keyed.withColumn("__key", key), hits, "__key", salts, stage.columns)
+    joined = skew.left_join_lookup(
+        keyed.withColumn("__key", key),
+        hits,
+        "__key",
+        probes.count(),
+        probes.select(key, "__rows"),
+        salt_columns=stage.columns,
+        rows_per_task=rows_per_task,
+    )
     return joined.select(*stage.columns, "FKID_DP_PRODUCT", "TRACK_DURATION", "MATCHING_ALGORITHM")
 
 

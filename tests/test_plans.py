@@ -45,7 +45,11 @@ def test_no_python_or_cartesian_nodes(spark, small_dir, query):
     assert not [node for node in FORBIDDEN if node in plan]
 
 
-def test_enrichment_shuffles_fact_rows_once(spark, small_dir):
+def test_enrichment_shuffles_fact_rows_once(spark, small_dir, monkeypatch):
+    from playledger.operators import skew
+
+    # Force the large-input path: the match table is too big to broadcast.
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
     files = spark.read.parquet(f"{small_dir}/report_files.parquet")
     lines = spark.read.parquet(f"{small_dir}/report_lines.parquet")
     output = scratch_path(spark, "plan-check")
@@ -63,3 +67,20 @@ def test_enrichment_shuffles_fact_rows_once(spark, small_dir):
     assert "SinglePartition" not in plan
     # One join moves fact rows: the product join-back, whose two sides (facts and hits) meet on the probe key.
     assert plan.count("hashpartitioning(__key") == 2
+
+
+def test_small_match_tables_are_broadcast(spark, small_dir):
+    files = spark.read.parquet(f"{small_dir}/report_files.parquet")
+    lines = spark.read.parquet(f"{small_dir}/report_lines.parquet")
+    output = scratch_path(spark, "plan-check")
+    structuring.write_structuring(structuring.structure_reports(files, lines), output)
+    stage = stages.read_stage(spark, f"{output}/structured")
+    lookups = enriching.lookup_tables(spark, small_dir)
+    fact = enriching.enrich_report(stage, lookups["versions"], lookups["entries"], lookups["dates"],
+                                   pairs=enriching.file_store_pairs(files))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = fact._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "hashpartitioning(__key" not in plan

@@ -66,10 +66,12 @@ def run_daily_reports(
     folders = RunFolders(output_dir)
     files = tables.read_table(spark, tables_dir, "report_files")
     lines = tables.read_table(spark, tables_dir, "report_lines")
+    lookups = enriching.lookup_tables(spark, tables_dir)
+    # Fail before writing anything when a used dictionary repeats a value or the calendar repeats a day.
+    enriching.check_lookups(lookups["entries"], lookups["dates"], enriching.file_store_pairs(files))
     run_timestamp = run_timestamp or enriching.default_run_timestamp(files)
     structuring.write_structuring(structuring.structure_reports(files, lines), folders.root)
     stage = stages.read_stage(spark, folders.stage, attempt=0)
-    lookups = enriching.lookup_tables(spark, tables_dir)
     fact = enriching.enrich_report(
         stage,
         lookups["versions"],

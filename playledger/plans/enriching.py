@@ -9,9 +9,11 @@ Guards run before any row is mapped: the date dimension must not repeat a
 date and no used dictionary may hold a value twice for a mapped store.
 
 Plan shape: product matching works on distinct (route, store id, date) probes
-and joins back once on those keys (the only exchange of fact rows); the date
-dimension and dictionaries are small fixed tables that the planner broadcasts
-by their measured size.
+and joins back once on those keys.  A match table under a checked row bound is
+broadcast, so fact rows are not shuffled at all; a larger one is joined with
+hot keys salted, the only exchange of fact rows.  The date dimension and
+dictionaries are small fixed tables that the planner broadcasts by their
+measured size.
 """
 
 from __future__ import annotations
@@ -44,6 +46,19 @@ def default_run_timestamp(report_files: DataFrame) -> dt.datetime | None:
     return report_files.agg(F.max("received_at")).first()[0]
 
 
+def check_lookups(
+    entries: DataFrame,
+    dates: DataFrame,
+    pairs: set[tuple[str | None, str | None]],
+    bindings: Sequence[dictionaries.DictionaryBinding] = dictionaries.REPORT_BINDINGS,
+) -> None:
+    """Stop when a dictionary used for these stores repeats a value, or the calendar repeats a day."""
+    stores = sorted({dsp for _, dsp in pairs if dsp is not None})
+    store_codes = entries.sparkSession.createDataFrame([(s,) for s in stores], "dsp_code string")
+    dictionaries.assert_unique_dictionaries(entries, [b.table_name for b in bindings], store_codes)
+    dictionaries.assert_unique_dates(dates)
+
+
 def store_pairs(structured: DataFrame) -> set[tuple[str | None, str | None]]:
     """The (distributor, store) pairs present; few by nature, so collected to plan for them."""
     pairs = structured.select("FKID_DISTRIBUTOR", "FKID_DSP").distinct().collect()
@@ -89,10 +104,7 @@ def attach_keys(
     """
     pairs = store_pairs(structured) if pairs is None else pairs
     stores = sorted({dsp for _, dsp in pairs if dsp is not None})
-    spark = structured.sparkSession
-    store_codes = spark.createDataFrame([(s,) for s in stores], "dsp_code string")
-    dictionaries.assert_unique_dictionaries(entries, [b.table_name for b in bindings], store_codes)
-    dictionaries.assert_unique_dates(dates)
+    check_lookups(entries, dates, pairs, bindings)
     used_routes = {pair: column for pair, column in routing.items() if pair in pairs}
     rows = structured.drop("RETRY_NUMBER").withColumn("RETRY_NUMBER", F.lit(attempt).cast("bigint"))
     if used_routes:

@@ -103,3 +103,16 @@ def test_enrichment_stops_on_a_repeated_dictionary_value(spark):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     with pytest.raises(DuplicateDictionaryEntryError):
         eq.enriched_rows(spark, odd)
+
+
+def test_daily_run_writes_nothing_when_a_dictionary_repeats_a_value(spark):
+    import os
+
+    from playledger.operators.dictionaries import DuplicateDictionaryEntryError
+    from playledger.session import scratch_path
+
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    output = scratch_path(spark, "daily")
+    with pytest.raises(DuplicateDictionaryEntryError):
+        eq.run_daily_reports(spark, odd, output)
+    assert not os.path.exists(output.replace("file:", ""))

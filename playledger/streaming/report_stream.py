@@ -38,8 +38,12 @@ def _batch_writer(report_lines: DataFrame, output_dir: str):
     def write_batch(files: DataFrame, batch_id: int) -> None:
         # Oldest arrivals first; files without an arrival time last.
         ordered = files.orderBy(F.col("received_at").asc_nulls_last())
-        listed = ordered.select("file_name")
-        lines = report_lines.join(listed, "file_name", "left_semi")
+        # A micro-batch lists a bounded number of files (see max_files_per_trigger), so their names become a
+        # filter the Parquet scan pushes down: row groups of other files are skipped, not joined away.
+        names = sorted({row.file_name for row in ordered.select("file_name").collect()})
+        if not names:
+            return
+        lines = report_lines.where(F.col("file_name").isin(names))
         result = structuring.structure_reports(ordered, lines)
         folder = f"batch={batch_id}"
         result.stage.write.mode("overwrite").parquet(f"{output_dir}/structured/{folder}")

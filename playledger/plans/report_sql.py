@@ -204,7 +204,7 @@ SELECT file_name, line_no, report_date, apple_identifier, storefront_name,
 FROM scan
 """
 
-REPORT_SCAN_SQL_ONLY = f"""
+PARSED_LINES_SQL = f"""
 WITH {_SCAN}
 SELECT * EXCLUDE (is_legacy) FROM scan
 """

@@ -10,7 +10,7 @@ from playledger.plans import report_queries, report_sql, structuring
 from playledger.sources import reports
 
 CASES = [
-    ("report_scan", report_queries.report_scan, report_sql.REPORT_SCAN_SQL_ONLY),
+    ("report_scan", report_queries.report_scan, report_sql.PARSED_LINES_SQL),
     ("report_scan_legacy", report_queries.report_scan_legacy, report_sql.REPORT_SCAN_LEGACY_SQL),
     ("union_by_name", report_queries.union_by_name, report_sql.UNION_BY_NAME_SQL),
     ("drop_corrupt", report_queries.drop_corrupt, report_sql.DROP_CORRUPT_SQL),

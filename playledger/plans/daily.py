@@ -67,8 +67,9 @@ def run_daily_reports(
     files = tables.read_table(spark, tables_dir, "report_files")
     lines = tables.read_table(spark, tables_dir, "report_lines")
     lookups = enriching.lookup_tables(spark, tables_dir)
+    pairs = enriching.file_store_pairs(files)
     # Fail before writing anything when a used dictionary repeats a value or the calendar repeats a day.
-    enriching.check_lookups(lookups["entries"], lookups["dates"], enriching.file_store_pairs(files))
+    enriching.check_lookups(lookups["entries"], lookups["dates"], pairs)
     run_timestamp = run_timestamp or enriching.default_run_timestamp(files)
     structuring.write_structuring(structuring.structure_reports(files, lines), folders.root)
     stage = stages.read_stage(spark, folders.stage, attempt=0)
@@ -79,7 +80,8 @@ def run_daily_reports(
         lookups["dates"],
         run_timestamp,
         attempt=0,
-        pairs=enriching.file_store_pairs(files),
+        pairs=pairs,
+        lookups_checked=True,
     )
     stages.write_validated(fact, folders.validated, attempt=0)
     return stages.read_validated(spark, folders.validated)

@@ -75,15 +75,19 @@ def enrich_report(
     routing: Mapping[tuple[str, str], str] = STORE_ID_ROUTING,
     bindings: Sequence[dictionaries.DictionaryBinding] = dictionaries.REPORT_BINDINGS,
     pairs: set[tuple[str | None, str | None]] | None = None,
+    lookups_checked: bool = False,
 ) -> DataFrame:
     """Validated fact rows for structured rows, as attempt ``attempt``.
 
     ``pairs`` are the (distributor, store) pairs of the input, e.g. from the
     report file list; they select the dictionaries to check, the catalogue
     routes to scan and whether a fallback dictionary branch is needed.  By
-    default they are read from ``structured``.
+    default they are read from ``structured``.  ``lookups_checked`` skips the
+    guards when the caller already ran ``check_lookups`` for these pairs.
     """
-    keyed = attach_keys(structured, versions, entries, dates, run_timestamp, attempt, routing, bindings, pairs)
+    keyed = attach_keys(
+        structured, versions, entries, dates, run_timestamp, attempt, routing, bindings, pairs, lookups_checked
+    )
     return enforce_schema(quality.resolve_rejects(quality.classify_enriching(keyed)), VALIDATED_FACT)
 
 
@@ -97,14 +101,17 @@ def attach_keys(
     routing: Mapping[tuple[str, str], str] = STORE_ID_ROUTING,
     bindings: Sequence[dictionaries.DictionaryBinding] = dictionaries.REPORT_BINDINGS,
     pairs: set[tuple[str | None, str | None]] | None = None,
+    lookups_checked: bool = False,
 ) -> DataFrame:
     """Structured rows with product, fact key, date and dictionary keys, date parts and audit time.
 
-    Runs the date and dictionary guards first; rejects are not yet classified.
+    Runs the date and dictionary guards first (unless already run); rejects are
+    not yet classified.
     """
     pairs = store_pairs(structured) if pairs is None else pairs
     stores = sorted({dsp for _, dsp in pairs if dsp is not None})
-    check_lookups(entries, dates, pairs, bindings)
+    if not lookups_checked:
+        check_lookups(entries, dates, pairs, bindings)
     used_routes = {pair: column for pair, column in routing.items() if pair in pairs}
     rows = structured.drop("RETRY_NUMBER").withColumn("RETRY_NUMBER", F.lit(attempt).cast("bigint"))
     if used_routes:

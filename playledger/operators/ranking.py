@@ -8,7 +8,8 @@ range, then materialised once (Parquet in the shared checkpoint folder) with the
 position (``monotonically_increasing_id`` carries the partition index in its
 upper bits).  A small table of (group, partition) counts gives every range its
 offset, and the id is position plus offset.  That table has at most
-``groups + partitions`` rows, so broadcasting it is bounded.  Because ids only
+``groups + partitions`` rows; it is materialised and counted, and broadcast
+only within the row bound of ``skew.BROADCAST_ROWS``.  Because ids only
 depend on the total order, they are the same under any partitioning.
 """
 
@@ -19,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playledger.operators.skew import BROADCAST_ROWS
 from playledger.session import materialise
 
 POSITION = "__pos"
@@ -52,10 +54,14 @@ def ids_from_positions(positioned: DataFrame, group: str, id_column: str) -> Dat
         "__part",
         (F.coalesce(F.sum("__rows").over(earlier), F.lit(0)) - F.col("__first") + F.lit(1)).alias("__base"),
     )
-    # At most groups + partitions rows: a proven bound, so the broadcast is safe.
+    # At most groups + partitions rows, and it grows with the number of groups: count it, then broadcast it
+    # only within the row bound, else join by shuffle.
+    offsets = materialise(offsets, "row_offsets")
+    if offsets.count() <= BROADCAST_ROWS:
+        offsets = F.broadcast(offsets)
     return (
         positioned.withColumn("__part", part)
-        .join(F.broadcast(offsets), [group, "__part"])
+        .join(offsets, [group, "__part"])
         .withColumn(id_column, F.col(POSITION) + F.col("__base"))
         .drop("__part", "__base", POSITION)
     )

@@ -78,3 +78,13 @@ def test_corruption_does_not_depend_on_selected_columns(spark, small_dir):
     narrow = scan.where(F.col("corrupt_record").isNotNull()).select("line_no").count()
     wide = sum(1 for row in scan.collect() if row.corrupt_record is not None)
     assert narrow == wide > 0
+
+
+def test_ids_when_offsets_are_joined_by_shuffle(spark, small_dir, monkeypatch):
+    from playledger.operators import ranking
+
+    # Beyond the broadcast bound the offsets table is joined by shuffle; the ids must not change.
+    broadcast = sorted(spark_rows(structuring.structure_tables(spark, small_dir).stage), key=repr)
+    monkeypatch.setattr(ranking, "BROADCAST_ROWS", 0)
+    shuffled = sorted(spark_rows(structuring.structure_tables(spark, small_dir).stage), key=repr)
+    assert broadcast == shuffled

@@ -43,10 +43,15 @@ def unmapped_check(label_column: str, key_column: str) -> Column:
 
 
 def gather(checks: Sequence[Column]) -> Column:
-    """The non-null messages of ``checks`` in order; an empty array when there are none."""
+    """The non-null messages of ``checks`` in order; an empty array when there are none.
+
+    Built as a concatenation of one-element or empty arrays, which stays in
+    generated code (a lambda-based ``filter`` would be interpreted per row).
+    """
+    empty = F.array().cast("array<string>")
     if not checks:
-        return F.array().cast("array<string>")
-    return F.filter(F.array(*checks), lambda message: message.isNotNull())
+        return empty
+    return F.concat(*[F.when(check.isNotNull(), F.array(check)).otherwise(empty) for check in checks])
 
 
 def category_columns(category: str, checks: Sequence[Column]) -> list[Column]:

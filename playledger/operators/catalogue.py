@@ -89,9 +89,12 @@ def routed_catalogue(versions: DataFrame, routing: Mapping[tuple[str, str], str]
     each live row is exploded into its non-null routed ids.
     """
     routes = sorted(set(routing.values()))
-    routed_ids = F.filter(
-        F.array(*[F.struct(F.lit(r).alias("route"), F.col(r).alias("id")) for r in routes]),
-        lambda item: item["id"].isNotNull(),
+    none = F.array().cast("array<struct<route:string,id:string>>")
+    routed_ids = F.concat(
+        *[
+            F.when(F.col(r).isNotNull(), F.array(F.struct(F.lit(r).alias("route"), F.col(r).alias("id")))).otherwise(none)
+            for r in routes
+        ]
     )
     return (
         versions.where(is_live())

@@ -155,18 +155,15 @@ def unmapped_label_counts(fact: DataFrame) -> DataFrame:
     One pass: each row is exploded into its unmapped (field, label) pairs,
     then counted with map-side partial aggregation.
     """
-    pairs = F.filter(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(x).alias("field"),
-                    F.col(f"{x}_DSP").cast("string").alias("label"),
-                    F.col(f"FKID_{x}").isNull().alias("missing"),
-                )
-                for x in dictionary_fields(VALIDATED_FACT)
-            ]
-        ),
-        lambda item: item["missing"],
+    none = F.array().cast("array<struct<field:string,label:string>>")
+    pairs = F.concat(
+        *[
+            F.when(
+                F.col(f"FKID_{x}").isNull(),
+                F.array(F.struct(F.lit(x).alias("field"), F.col(f"{x}_DSP").cast("string").alias("label"))),
+            ).otherwise(none)
+            for x in dictionary_fields(VALIDATED_FACT)
+        ]
     )
     exploded = fact.select("FKID_DSP", "QUANTITY", F.explode(pairs).alias("__pair"))
     return exploded.groupBy(

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from playledger.operators import skew
 from playledger.operators.ranking import top_per_group
-from playledger.session import materialise
+from playledger.session import materialise_counted
 
 ACTIVE = "set"
 EXACT, CONTAINS, FALLBACK = "exact", "contains", "fallback"
@@ -177,8 +177,8 @@ def _join_back(df: DataFrame, dsp: Column, label: str, resolved: DataFrame, key:
     The resolved labels are materialised once; their row count (read from the
     files) decides between a broadcast and a shuffle join.
     """
-    resolved = materialise(resolved, "resolved_labels")
-    if resolved.count() <= skew.BROADCAST_ROWS:
+    resolved, rows = materialise_counted(resolved, "resolved_labels")
+    if rows <= skew.BROADCAST_ROWS:
         resolved = F.broadcast(resolved)
     keyed = df.withColumns({"__row_dsp": dsp, "__row_label": normalise(F.col(label))})
     joined = keyed.join(

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from playledger.operators.catalogue import STORE_ID_ROUTING, route_of, routed_catalogue
 from playledger.operators import skew
 from playledger.operators.ranking import top_per_group
-from playledger.session import materialise
+from playledger.session import materialise_counted
 
 DATE_MATCHING = "DATE_MATCHING"
 PRODUCT = "FKID_DP_PRODUCT"
@@ -196,7 +196,7 @@ def attach_products(
     keyed = rows.withColumn("__route", route)
     probe_parts = [F.col("__route").alias("ROUTE"), F.col(store_id_column).alias("TRACK_STORE_ID"),
                    F.col(date_column).alias(DATE_MATCHING)]
-    probes = materialise(
+    probes, probe_count = materialise_counted(
         keyed.where(
             F.col("__route").isNotNull() & F.col(store_id_column).isNotNull() & F.col(date_column).isNotNull()
         )
@@ -212,12 +212,12 @@ def attach_products(
                     ["ROUTE", "TRACK_STORE_ID", DATE_MATCHING], probes_are_distinct=True)
     hits = matched.where(F.col(PRODUCT).isNotNull()).select(key, PRODUCT, *extras.values())
     row_key = probe_key(*probe_parts).alias("__key")
-    # The hits are no more than the probes, whose count is read from the materialised files.
+    # The hits are no more than the probes, counted while they were written.
     joined = skew.left_join_lookup(
         keyed.withColumn("__key", row_key),
         hits,
         "__key",
-        probes.count(),
+        probe_count,
         probes.select(key, "__rows"),
         salt_columns=salt_columns or rows.columns,
         rows_per_task=rows_per_task,

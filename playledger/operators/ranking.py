@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.operators.skew import BROADCAST_ROWS
-from playledger.session import materialise
+from playledger.session import materialise, materialise_counted
 
 POSITION = "__pos"
 PARTITION_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
@@ -56,8 +56,8 @@ def ids_from_positions(positioned: DataFrame, group: str, id_column: str) -> Dat
     )
     # At most groups + partitions rows, and it grows with the number of groups: count it, then broadcast it
     # only within the row bound, else join by shuffle.
-    offsets = materialise(offsets, "row_offsets")
-    if offsets.count() <= BROADCAST_ROWS:
+    offsets, rows = materialise_counted(offsets, "row_offsets")
+    if rows <= BROADCAST_ROWS:
         offsets = F.broadcast(offsets)
     return (
         positioned.withColumn("__part", part)

@@ -67,10 +67,10 @@ def run_daily_reports(
     files = tables.read_table(spark, tables_dir, "report_files")
     lines = tables.read_table(spark, tables_dir, "report_lines")
     lookups = enriching.lookup_tables(spark, tables_dir)
-    pairs = enriching.file_store_pairs(files)
+    pairs, newest_arrival = enriching.file_overview(files)
     # Fail before writing anything when a used dictionary repeats a value or the calendar repeats a day.
     enriching.check_lookups(lookups["entries"], lookups["dates"], pairs)
-    run_timestamp = run_timestamp or enriching.default_run_timestamp(files)
+    run_timestamp = run_timestamp or newest_arrival
     structuring.write_structuring(structuring.structure_reports(files, lines), folders.root)
     stage = stages.read_stage(spark, folders.stage, attempt=0)
     fact = enriching.enrich_report(

@@ -52,11 +52,45 @@ def check_lookups(
     pairs: set[tuple[str | None, str | None]],
     bindings: Sequence[dictionaries.DictionaryBinding] = dictionaries.REPORT_BINDINGS,
 ) -> None:
-    """Stop when a dictionary used for these stores repeats a value, or the calendar repeats a day."""
+    """Stop when a dictionary used for these stores repeats a value, or the calendar repeats a day.
+
+    Both checks are aggregations over fixed-size tables and run as one job.
+    """
     stores = sorted({dsp for _, dsp in pairs if dsp is not None})
     store_codes = entries.sparkSession.createDataFrame([(s,) for s in stores], "dsp_code string")
-    dictionaries.assert_unique_dictionaries(entries, [b.table_name for b in bindings], store_codes)
-    dictionaries.assert_unique_dates(dates)
+    repeated_values = dictionaries.duplicate_keys(entries, [b.table_name for b in bindings], store_codes).select(
+        F.lit("dictionary").alias("kind"),
+        F.col("TABLE_NAME").alias("table"),
+        F.col("DSP_CODE").alias("store"),
+        F.col("VALUE").alias("value"),
+        F.col("ENTRIES").alias("entries"),
+    )
+    repeated_days = (
+        dates.groupBy("date")
+        .agg(F.count(F.lit(1)).alias("entries"))
+        .where(F.col("entries") > 1)
+        .select(
+            F.lit("date").alias("kind"),
+            F.lit(None).cast("string").alias("table"),
+            F.lit(None).cast("string").alias("store"),
+            F.col("date").cast("string").alias("value"),
+            "entries",
+        )
+    )
+    found = repeated_values.unionByName(repeated_days).limit(40).collect()
+    values = [(r.table, r.store, r.value, r.entries) for r in found if r.kind == "dictionary"]
+    if values:
+        raise dictionaries.DuplicateDictionaryEntryError(values[:20])
+    days = [r.value for r in found if r.kind == "date"]
+    if days:
+        raise ValueError(f"date dimension repeats dates: {days[:5]}")
+
+
+def file_overview(report_files: DataFrame) -> tuple[set[tuple[str | None, str | None]], dt.datetime | None]:
+    """The (distributor, store) pairs of the listed files and their newest arrival time, in one pass."""
+    rows = report_files.groupBy("distributor_code", "dsp_code").agg(F.max("received_at").alias("newest")).collect()
+    newest = max((r.newest for r in rows if r.newest is not None), default=None)
+    return {(r.distributor_code, r.dsp_code) for r in rows}, newest
 
 
 def store_pairs(structured: DataFrame) -> set[tuple[str | None, str | None]]:

@@ -33,29 +33,29 @@ def _stage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _keyed(spark: SparkSession, tables_dir: str, run_timestamp: dt.datetime | None = None) -> DataFrame:
-    files = _files(spark, tables_dir)
+    pairs, newest_arrival = enriching.file_overview(_files(spark, tables_dir))
     lookups = enriching.lookup_tables(spark, tables_dir)
     return enriching.attach_keys(
         _stage(spark, tables_dir),
         lookups["versions"],
         lookups["entries"],
         lookups["dates"],
-        run_timestamp or enriching.default_run_timestamp(files),
-        pairs=enriching.file_store_pairs(files),
+        run_timestamp or newest_arrival,
+        pairs=pairs,
     )
 
 
 def enriched_rows(spark: SparkSession, tables_dir: str, run_timestamp: dt.datetime | None = None) -> DataFrame:
     """Attempt 0 of the validated fact, computed without storing it."""
-    files = _files(spark, tables_dir)
+    pairs, newest_arrival = enriching.file_overview(_files(spark, tables_dir))
     lookups = enriching.lookup_tables(spark, tables_dir)
     return enriching.enrich_report(
         _stage(spark, tables_dir),
         lookups["versions"],
         lookups["entries"],
         lookups["dates"],
-        run_timestamp or enriching.default_run_timestamp(files),
-        pairs=enriching.file_store_pairs(files),
+        run_timestamp or newest_arrival,
+        pairs=pairs,
     )
 
 

@@ -28,7 +28,7 @@ from playledger.functions.checks import category_columns, null_check, positive_c
 from playledger.functions.identifiers import client_pseudonym, grid_track_id, normalise_isrc, normalise_upc
 from playledger.operators import catalogue, cleanse, dictionaries, matching, quality, ranking, skew
 from playledger.operators.conform import enforce_schema
-from playledger.session import materialise
+from playledger.session import materialise_counted
 from playledger.sources.tables import spread
 from playledger.schemas import (
     GENERIC_FACT,
@@ -186,7 +186,9 @@ def attach_play_products(
         }
     )
     # Distinct probes with their play counts, materialised once: they feed the matchers and the hot-key salts.
-    probes = materialise(keyed.groupBy(*PROBE_COLUMNS).agg(F.count(F.lit(1)).alias("__rows")), "play_probes")
+    probes, probe_count = materialise_counted(
+        keyed.groupBy(*PROBE_COLUMNS).agg(F.count(F.lit(1)).alias("__rows")), "play_probes"
+    )
     key = matching.probe_key(*[F.col(c) for c in PROBE_COLUMNS]).alias("__key")
     linked = matching.link_tracks(
         probes.drop("__rows"), video_links, track_column="LINK_TRACK", algorithm_column="__link"
@@ -209,7 +211,7 @@ def attach_play_products(
         keyed.withColumn("__key", key),
         hits,
         "__key",
-        probes.count(),
+        probe_count,
         probes.select(key, "__rows"),
         salt_columns=stage.columns,
         rows_per_task=rows_per_task,

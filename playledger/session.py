@@ -14,7 +14,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
+from pyspark.sql import functions as F
 
 #: Settings every job relies on: ANSI semantics, a UTC session clock and
 #: adaptive execution with skew-join splitting and partition coalescing.
@@ -90,3 +91,11 @@ def materialise(df, name: str):
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def materialise_counted(df, name: str):
+    """Like ``materialise``, also returning the number of rows written, counted during the same write."""
+    observation = Observation(f"materialise_{name}_{uuid.uuid4().hex}")
+    path = scratch_path(df.sparkSession, name)
+    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return df.sparkSession.read.parquet(path), observation.get["rows"]

@@ -300,3 +300,46 @@ SELECT file_name, line_no,
        is_legacy
 FROM judged
 """
+
+
+#: Delivered report file names: ``streams_<yyyymmdd>_<report id>_v<iteration>.csv``.
+FILE_NAME_PATTERN = r"^streams_([0-9]{8})_(.+)_v([0-9]+)\.csv$"
+
+
+def read_delivered_lines(spark, folder: str, pattern: str = "streams_*.csv") -> DataFrame:
+    """Report files delivered as text in a folder, as (file_name, line_no, line, received_at) rows.
+
+    Each file is read whole (one task per file) so its lines keep their
+    numbers; a file's lines are then spread by the parse's own shuffle.
+    A trailing line break does not create an extra line.
+    """
+    files = (
+        spark.read.option("pathGlobFilter", pattern)
+        .text(folder, wholetext=True)
+        .select(
+            F.col("_metadata.file_name").alias("file_name"),
+            F.col("_metadata.file_modification_time").alias("received_at"),
+            F.regexp_replace("value", "\r?\n\\z", "").alias("value"),
+        )
+    )
+    return files.select(
+        "file_name", "received_at", F.posexplode(F.split("value", "\r?\n", -1)).alias("__pos", "line")
+    ).select("file_name", (F.col("__pos") + F.lit(1)).cast("bigint").alias("line_no"), "line", "received_at")
+
+
+def files_from_names(lines: DataFrame, dsp_code: str, distributor_code: str | None) -> DataFrame:
+    """The file list of delivered lines, with report date, id and iteration read from each file name.
+
+    The name carries the numeric report id; where the delivering store sends
+    another form (such as ``R-2``) its own file list remains the source of truth.
+    """
+    named = lines.groupBy("file_name").agg(F.max("received_at").alias("received_at"))
+    return named.select(
+        "file_name",
+        F.regexp_extract("file_name", FILE_NAME_PATTERN, 2).alias("report_id"),
+        F.regexp_extract("file_name", FILE_NAME_PATTERN, 3).try_cast("int").alias("report_iteration"),
+        F.lit(dsp_code).alias("dsp_code"),
+        F.lit(distributor_code).cast("string").alias("distributor_code"),
+        F.try_to_date(F.regexp_extract("file_name", FILE_NAME_PATTERN, 1), "yyyyMMdd").alias("report_date"),
+        "received_at",
+    )

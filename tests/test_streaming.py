@@ -24,3 +24,25 @@ def test_restarted_stream_repeats_no_file(spark, small_dir):
         query.awaitTermination()
     stage = report_stream.read_streamed_stage(spark, output)
     assert stage.count() == stage.select("FILE_NAME", "ID_STRUCTURING").distinct().count() > 0
+
+
+def test_delivered_files_read_like_the_lines_table(spark, small_dir, tmp_path):
+    from playledger.plans import structuring
+    from playledger.sources import reports
+
+    files = spark.read.parquet(f"{small_dir}/report_files.parquet").where("dsp_code = 'apple-music-demo'")
+    lines = spark.read.parquet(f"{small_dir}/report_lines.parquet").join(files.select("file_name"), "file_name")
+    # Write the table's lines back out as delivered text files, one per report.
+    for name in [r.file_name for r in files.select("file_name").collect()]:
+        rows = lines.where(lines.file_name == name).orderBy("line_no").collect()
+        (tmp_path / name).write_text("\n".join(r.line for r in rows) + "\n", encoding="utf-8")
+    delivered = reports.read_delivered_lines(spark, str(tmp_path))
+    listed = reports.files_from_names(delivered, "apple-music-demo", "label-main")
+    got = {r.file_name: r for r in listed.collect()}
+    for row in files.collect():
+        assert got[row.file_name].report_date == row.report_date
+        if row.report_id.isdigit():
+            assert got[row.file_name].report_id == row.report_id
+    from_text = structuring.structure_reports(listed, delivered.drop("received_at")).stage
+    from_table = structuring.structure_reports(listed, lines).stage
+    assert sorted(spark_rows(from_text), key=repr) == sorted(spark_rows(from_table), key=repr)

@@ -129,17 +129,6 @@ def _typed(text: Column, type_name: str) -> tuple[Column, Column]:
     return value, text.isNotNull() & value.isNull()
 
 
-def _layout_columns(parts: Column, layout: ReportLayout) -> tuple[dict[str, Column], Column]:
-    values: dict[str, Column] = {}
-    bad_fields = [F.size(parts) != F.lit(len(layout.fields))]
-    for position, field in enumerate(layout.fields):
-        text = F.nullif(F.get(parts, position), F.lit(""))
-        value, is_bad = _typed(text, field.type)
-        values[LEGACY_TO_CURRENT.get(field.name, field.name)] = value
-        bad_fields.append(is_bad)
-    return values, reduce(lambda a, b: a | b, bad_fields)
-
-
 def tag_report_lines(report_files: DataFrame, report_lines: DataFrame) -> DataFrame:
     """Attach each line to its listed file and mark header and blank lines.
 
@@ -313,17 +302,19 @@ def read_delivered_lines(spark, folder: str, pattern: str = "streams_*.csv") ->
     numbers; a file's lines are then spread by the parse's own shuffle.
     A trailing line break does not create an extra line.
     """
-    files = (
-        spark.read.option("pathGlobFilter", pattern)
-        .text(folder, wholetext=True)
-        .select(
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_modification_time").alias("received_at"),
-            F.regexp_replace("value", "\r?\n\\z", "").alias("value"),
-        )
+    texts = spark.read.option("pathGlobFilter", pattern).text(folder, wholetext=True).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        "value",
     )
-    return files.select(
-        "file_name", "received_at", F.posexplode(F.split("value", "\r?\n", -1)).alias("__pos", "line")
+    return lines_of_delivered_texts(texts)
+
+
+def lines_of_delivered_texts(texts: DataFrame) -> DataFrame:
+    """Whole delivered files (file_name, received_at, value) split into numbered lines."""
+    body = F.regexp_replace("value", "\r?\n\\z", "")
+    return texts.select(
+        "file_name", "received_at", F.posexplode(F.split(body, "\r?\n", -1)).alias("__pos", "line")
     ).select("file_name", (F.col("__pos") + F.lit(1)).cast("bigint").alias("line_no"), "line", "received_at")
 
 

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playledger.plans import structuring
 from playledger.schemas import STRUCTURED_STAGE_WITH_FILE, ddl
 from playledger.session import scratch_path
-from playledger.sources import tables
+from playledger.sources import reports, tables
 
 
 #: The file list as delivered: one row per report file.
@@ -91,3 +91,47 @@ def report_file_stream(spark: SparkSession, tables_dir: str, output_dir: str | N
     query = start_report_stream(spark, tables_dir, lines, output_dir, files_pattern="report_files.parquet")
     query.awaitTermination()
     return read_streamed_stage(spark, output_dir)
+
+
+def _delivered_batch_writer(output_dir: str, dsp_code: str, distributor_code: str | None):
+    def write_batch(texts: DataFrame, batch_id: int) -> None:
+        lines = reports.lines_of_delivered_texts(texts)
+        files = reports.files_from_names(lines, dsp_code, distributor_code)
+        result = structuring.structure_reports(files, lines.drop("received_at"))
+        folder = f"batch={batch_id}"
+        result.stage.write.mode("overwrite").parquet(f"{output_dir}/structured/{folder}")
+        result.corrupt_lines.write.mode("overwrite").parquet(f"{output_dir}/corrupt_lines/{folder}")
+        result.summary.write.mode("overwrite").json(f"{output_dir}/ingestion_summary/{folder}")
+
+    return write_batch
+
+
+def start_delivered_file_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    output_dir: str,
+    dsp_code: str,
+    distributor_code: str | None,
+    pattern: str = "streams_*.csv",
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Structure delivered report text files as they land in a folder.
+
+    A file is landed whole (written elsewhere, then moved in), so each new
+    file is complete when the stream sees it; its lines are read with it.
+    Progress and per-batch output behave as in ``start_report_stream``.
+    """
+    reader = spark.readStream.option("pathGlobFilter", pattern)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    texts = reader.text(landing_dir, wholetext=True).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        "value",
+    )
+    writer = texts.writeStream.foreachBatch(_delivered_batch_writer(output_dir, dsp_code, distributor_code)).option(
+        "checkpointLocation", f"{output_dir}/_progress"
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()

@@ -46,3 +46,26 @@ def test_delivered_files_read_like_the_lines_table(spark, small_dir, tmp_path):
     from_text = structuring.structure_reports(listed, delivered.drop("received_at")).stage
     from_table = structuring.structure_reports(listed, lines).stage
     assert sorted(spark_rows(from_text), key=repr) == sorted(spark_rows(from_table), key=repr)
+
+
+def test_landed_text_files_stream_like_a_batch(spark, small_dir, tmp_path):
+    from playledger.plans import structuring
+    from playledger.session import scratch_path
+    from playledger.sources import reports
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    files = spark.read.parquet(f"{small_dir}/report_files.parquet").where("dsp_code = 'apple-music-demo'")
+    lines = spark.read.parquet(f"{small_dir}/report_lines.parquet").join(files.select("file_name"), "file_name")
+    for name in [r.file_name for r in files.select("file_name").collect()]:
+        rows = lines.where(lines.file_name == name).orderBy("line_no").collect()
+        (landing / name).write_text("\n".join(r.line for r in rows) + "\n", encoding="utf-8")
+    output = scratch_path(spark, "landed")
+    for _ in range(2):  # a restart over the same landing folder repeats nothing
+        query = report_stream.start_delivered_file_stream(spark, str(landing), output, "apple-music-demo", "label-main")
+        query.awaitTermination()
+    streamed = spark_rows(report_stream.read_streamed_stage(spark, output))
+    delivered = reports.read_delivered_lines(spark, str(landing))
+    listed = reports.files_from_names(delivered, "apple-music-demo", "label-main")
+    batch = spark_rows(structuring.structure_reports(listed, delivered.drop("received_at")).stage)
+    assert sorted(streamed, key=repr) == sorted(batch, key=repr) and streamed

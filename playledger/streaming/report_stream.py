@@ -11,6 +11,10 @@ rows, corrupt lines and summary into a folder named by the batch id with
 overwrite semantics, so a batch replayed after a failure replaces its own
 output instead of appending a second copy: a restarted stream neither loses
 nor repeats a file.
+
+``start_delivered_file_stream`` does the same over a landing folder of
+delivered text files: each new file is read whole with its lines, and its file
+list entry is derived from its name.
 """
 
 from __future__ import annotations

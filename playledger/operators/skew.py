@@ -116,3 +116,13 @@ def left_join_lookup(
     if salts is None:
         return rows.join(table, key, "left")
     return salted_left_join(rows, table, key, salts, salt_columns)
+
+
+def broadcast_if_small(table: DataFrame, rows: int | None = None) -> DataFrame:
+    """Mark ``table`` for broadcast when its row count (counted here unless given) is within the bound.
+
+    Beyond the bound the join is left to the planner, whose adaptive skew
+    handling splits a hot key's partition on the large side.
+    """
+    rows = table.count() if rows is None else rows
+    return F.broadcast(table) if rows <= BROADCAST_ROWS else table

@@ -14,7 +14,7 @@ Plan shape (one read of the raw lines, one shuffle of line-sized rows):
    A hot store id is split across ranges by the later order keys;
 3. collapse repeats inside each range (counting copies), sort, record positions
    and materialise once as Parquet in the shared checkpoint folder;
-4. from that checkpoint: dense ids (see ``operators.ranking``), the stage rows,
+4. from that materialisation: dense ids (see ``operators.ranking``), the stage rows,
    the quarantined corrupt lines and the per-file ingestion counts.  None of
    these reads the raw lines again.
 
@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.operators import quality, ranking
+from playledger.operators.skew import broadcast_if_small
 from playledger.operators.cleanse import CANONICAL_NAMES, canonical_columns
 from playledger.operators.conform import enforce_schema
 from playledger.schemas import STRUCTURED_STAGE_WITH_FILE
@@ -112,9 +113,9 @@ def _file_attributes(report_files: DataFrame) -> DataFrame:
 
 
 def structure_reports(report_files: DataFrame, report_lines: DataFrame) -> StructuringResult:
-    """Run structuring over every listed file; positions are checkpointed once (needs a checkpoint dir)."""
+    """Run structuring over every listed file; positions are materialised once under ``spark.checkpoint.dir``."""
     positioned = materialise(collapse_and_position(classify_lines(report_files, report_lines)), "positions")
-    files = _file_attributes(report_files)
+    files = broadcast_if_small(_file_attributes(report_files))
     canonical = positioned.join(files, "file_name").select(
         F.col("file_name").alias("FILE_NAME"),
         "__class",

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playledger.operators.skew import broadcast_if_small
 from playledger.schemas import ddl
 from playledger.sources.tables import spread
 
@@ -133,8 +134,9 @@ def tag_report_lines(report_files: DataFrame, report_lines: DataFrame) -> DataFr
     """Attach each line to its listed file and mark header and blank lines.
 
     Lines of files missing from ``report_files`` are dropped.  The file list is
-    small next to the lines; the planner broadcasts it when its measured size
-    allows and falls back to a shuffle join otherwise.
+    counted and broadcast within the row bound, so lines never move for this
+    join; a longer list is joined by shuffle, where adaptive execution splits
+    the partition of a file that holds a large share of the lines.
     """
     files = report_files.select(
         "file_name",
@@ -144,7 +146,7 @@ def tag_report_lines(report_files: DataFrame, report_lines: DataFrame) -> DataFr
         (F.col("report_date") < F.lit(CURRENT_LAYOUT_SINCE)).alias("is_legacy"),
     )
     lines = spread(report_lines.select("file_name", "line_no", "line"))
-    return lines.join(files, "file_name").withColumn(
+    return lines.join(broadcast_if_small(files), "file_name").withColumn(
         "is_data_line", (F.col("line_no") != F.lit(1)) & (F.col("line") != F.lit(""))
     )
 

@@ -71,9 +71,9 @@ class StructuringResult:
     numbered_rows: DataFrame  # distinct useful raw rows with their ID_STRUCTURING
 
 
-def classify_lines(report_files: DataFrame, report_lines: DataFrame) -> DataFrame:
+def classify_lines(report_files: DataFrame, report_lines: DataFrame, file_count: int | None = None) -> DataFrame:
     """Every line of every listed file, parsed and given a line class."""
-    parsed = reports.parse_tagged_lines(reports.tag_report_lines(report_files, report_lines))
+    parsed = reports.parse_tagged_lines(reports.tag_report_lines(report_files, report_lines, file_count))
     line_class = (
         F.when(~F.col("is_data_line"), F.lit(NOT_DATA))
         .when(F.col("corrupt_record").isNotNull(), F.lit(CORRUPT))
@@ -114,8 +114,11 @@ def _file_attributes(report_files: DataFrame) -> DataFrame:
 
 def structure_reports(report_files: DataFrame, report_lines: DataFrame) -> StructuringResult:
     """Run structuring over every listed file; positions are materialised once under ``spark.checkpoint.dir``."""
-    positioned = materialise(collapse_and_position(classify_lines(report_files, report_lines)), "positions")
-    files = broadcast_if_small(_file_attributes(report_files))
+    file_count = report_files.count()
+    positioned = materialise(
+        collapse_and_position(classify_lines(report_files, report_lines, file_count)), "positions"
+    )
+    files = broadcast_if_small(_file_attributes(report_files), file_count)
     canonical = positioned.join(files, "file_name").select(
         F.col("file_name").alias("FILE_NAME"),
         "__class",

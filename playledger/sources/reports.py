@@ -130,7 +130,7 @@ def _typed(text: Column, type_name: str) -> tuple[Column, Column]:
     return value, text.isNotNull() & value.isNull()
 
 
-def tag_report_lines(report_files: DataFrame, report_lines: DataFrame) -> DataFrame:
+def tag_report_lines(report_files: DataFrame, report_lines: DataFrame, file_count: int | None = None) -> DataFrame:
     """Attach each line to its listed file and mark header and blank lines.
 
     Lines of files missing from ``report_files`` are dropped.  The file list is
@@ -146,7 +146,7 @@ def tag_report_lines(report_files: DataFrame, report_lines: DataFrame) -> DataFr
         (F.col("report_date") < F.lit(CURRENT_LAYOUT_SINCE)).alias("is_legacy"),
     )
     lines = spread(report_lines.select("file_name", "line_no", "line"))
-    return lines.join(broadcast_if_small(files), "file_name").withColumn(
+    return lines.join(broadcast_if_small(files, file_count), "file_name").withColumn(
         "is_data_line", (F.col("line_no") != F.lit(1)) & (F.col("line") != F.lit(""))
     )
 

@@ -42,8 +42,15 @@ def add_positions(sorted_ranges: DataFrame) -> DataFrame:
     return sorted_ranges.withColumn(POSITION, F.monotonically_increasing_id())
 
 
-def ids_from_positions(positioned: DataFrame, group: str, id_column: str) -> DataFrame:
-    """Dense 1..N ids per ``group`` from materialised, range-sorted positions."""
+def ids_from_positions(
+    positioned: DataFrame, group: str, id_column: str, groups_bound: int | None = None
+) -> DataFrame:
+    """Dense 1..N ids per ``group`` from materialised, range-sorted positions.
+
+    ``groups_bound`` (at least the number of groups) proves the offsets table
+    small without a job: it has at most groups + range partitions rows, and the
+    range shuffle has at most ``spark.sql.shuffle.partitions`` partitions.
+    """
     part = F.shiftright(F.col(POSITION), PARTITION_BITS)
     ranges = positioned.groupBy(group, part.alias("__part")).agg(
         F.min(POSITION).alias("__first"), F.count(F.lit(1)).alias("__rows")
@@ -54,11 +61,15 @@ def ids_from_positions(positioned: DataFrame, group: str, id_column: str) -> Dat
         "__part",
         (F.coalesce(F.sum("__rows").over(earlier), F.lit(0)) - F.col("__first") + F.lit(1)).alias("__base"),
     )
-    # At most groups + partitions rows, and it grows with the number of groups: count it, then broadcast it
-    # only within the row bound, else join by shuffle.
-    offsets, rows = materialise_counted(offsets, "row_offsets")
-    if rows <= BROADCAST_ROWS:
+    # At most groups + partitions rows, and it grows with the number of groups: broadcast it only within the
+    # row bound (proven from the bounds when given, else counted), else join by shuffle.
+    partitions = int(positioned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if groups_bound is not None and groups_bound + partitions <= BROADCAST_ROWS:
         offsets = F.broadcast(offsets)
+    else:
+        offsets, rows = materialise_counted(offsets, "row_offsets")
+        if rows <= BROADCAST_ROWS:
+            offsets = F.broadcast(offsets)
     return (
         positioned.withColumn("__part", part)
         .join(offsets, [group, "__part"])

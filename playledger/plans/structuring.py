@@ -131,7 +131,7 @@ def structure_reports(report_files: DataFrame, report_lines: DataFrame) -> Struc
         *quality.structuring_category_columns(F.col("is_legacy")),
     )
     useful = canonical.where(F.col("__class") == F.lit(USEFUL))
-    numbered = ranking.ids_from_positions(useful, "FILE_NAME", "ID_STRUCTURING")
+    numbered = ranking.ids_from_positions(useful, "FILE_NAME", "ID_STRUCTURING", groups_bound=file_count)
     stage = enforce_schema(numbered, STRUCTURED_STAGE_WITH_FILE)
     numbered_rows = numbered.select(
         F.col("FILE_NAME").alias("file_name"),

@@ -82,6 +82,7 @@ def normalise(label: Column) -> Column:
 
 
 def active_entries(entries: DataFrame, table_name: str) -> DataFrame:
+    """Entries of one dictionary table with status ``set``."""
     return entries.where((F.col("table_name") == F.lit(table_name)) & (F.col("audit_status") == F.lit(ACTIVE)))
 
 

@@ -65,6 +65,7 @@ def missing_raw_data_checks(is_legacy: Column) -> list[Column]:
 
 
 def ingestion_checks(columns: Sequence[str] = INGESTION_FIELDS) -> list[Column]:
+    """One null check per column whose absence is an ingestion error."""
     return [null_check(c) for c in columns]
 
 
@@ -92,6 +93,7 @@ def enriching_category_columns(
     mandatory: Sequence[str] = VALIDATED_FACT_MANDATORY,
     product_column: str | None = "FKID_DP_PRODUCT",
 ) -> list[Column]:
+    """Flag and message columns of the missing-product, missing-dictionary and undefined categories."""
     product_checks = [null_check(product_column)] if product_column in schema.fieldNames() else []
     return [
         *category_columns(MISSING_REFERENTIAL, product_checks),

@@ -25,22 +25,27 @@ def catalogue_for_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalogue_by_isrc_upc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One live track version per (ISRC, UPC, validity), for matching plays by their code pair."""
     return catalogue.catalogue_by_isrc_upc(_versions(spark, tables_dir))
 
 
 def catalogue_by_upc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One live album version per (UPC, validity), for matching plays by product code."""
     return catalogue.catalogue_by_upc(_versions(spark, tables_dir))
 
 
 def catalogue_by_isrc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One live album version per (ISRC, validity), the ISRC returned in the ``UPC`` column."""
     return catalogue.catalogue_by_isrc(_versions(spark, tables_dir))
 
 
 def catalogue_by_track_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One version per (track id, validity), deleted ones included, for track ids read from GRids."""
     return catalogue.catalogue_by_track_id(_versions(spark, tables_dir))
 
 
 def catalogue_by_album_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One version per (album id, validity), deleted ones included, album rows preferred."""
     return catalogue.catalogue_by_album_id(_versions(spark, tables_dir))
 
 
@@ -55,14 +60,17 @@ def overlapping_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def links_from_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unambiguous links from delivered video and asset ids to track ids."""
     return catalogue.links_from_deliveries(tables.read_table(spark, tables_dir, "video_deliveries"))
 
 
 def links_from_asset_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unambiguous (asset id, account) to track links read from the asset registry's GRids."""
     return catalogue.links_from_asset_grid(tables.read_table(spark, tables_dir, "cms_assets"))
 
 
 def links_from_video_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unambiguous video id to track links read from the video registry's GRids."""
     return catalogue.links_from_video_grid(tables.read_table(spark, tables_dir, "cms_videos"))
 
 

@@ -97,6 +97,7 @@ def match_album_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 #: Cascade of play-level matchers for the main label's Spotify plays, in priority order.
 def spotify_cascade_steps(versions: DataFrame) -> list[tuple[matching.MatchRule, DataFrame]]:
+    """Store id, (ISRC, UPC), ISRC, then GRid track id, each with its prepared catalogue."""
     return [
         (matching.TRACK_BY_STORE_ID, catalogue.catalogue_for_store(versions, "label-main", "spotify")),
         (matching.TRACK_BY_ISRC_UPC, catalogue.catalogue_by_isrc_upc(versions)),
@@ -183,6 +184,7 @@ def match_video_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def video_link_steps(spark: SparkSession, tables_dir: str) -> list:
+    """Asset deliveries, video deliveries, asset registry GRids, then video registry GRids, in priority order."""
     deliveries = _asset_links(spark, tables_dir)
     return [
         ("asset_delivery", deliveries.where(F.col("TYPE") == F.lit("asset")), [("ASSET_ID", "ID_YOUTUBE")]),

@@ -78,6 +78,7 @@ def write_snapshot(matches: DataFrame, path: str, format: str = "parquet") -> No
 
 
 def read_snapshot(spark: SparkSession, path: str, schema=None, format: str = "parquet") -> DataFrame:
+    """The stored match snapshot, read with its schema when given."""
     reader = spark.read.format(format)
     if schema is not None:
         reader = reader.schema(schema)

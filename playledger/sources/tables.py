@@ -32,6 +32,7 @@ LOOKUP_TABLES = (
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Where a named table lives in a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

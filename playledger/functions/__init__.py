@@ -1,0 +1 @@
+"""Column expressions: identifier normalisers and keys, and reject checks."""

@@ -1,0 +1 @@
+"""DataFrame steps: cleansing, numbering, catalogue, matching, dictionaries, validation, skew, reconciliation."""

@@ -1,0 +1 @@
+"""Structuring of report files as they are listed or land."""

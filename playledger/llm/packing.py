@@ -27,7 +27,7 @@ class WordIds(dict):
         self.ids, self.ends = array("I"), array("q", [0])
 
     def __missing__(self, word: str) -> int:
-        self.ids.extend([token.id for token in self.tokenize(word if word.isascii() else word.translate(self.spelled))])
+        self.ids.extend([token.id for token in self.tokenize(word if word.isascii() and word.isprintable() else word.translate(self.spelled))])
         self.ends.append(len(self.ids))
         self[word] = place = len(self.ends) - 2
         return place
@@ -46,7 +46,7 @@ class CachedTokenizer:
 
         self.tokenizer, self.most_words = Tokenizer.from_file(path), most_words
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.spelled = {c: as_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(128, 256)}
+        self.spelled = {c: as_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(256)}
         self.words = WordIds(self.tokenizer.model.tokenize, self.spelled)
 
     def encode(self, text: str) -> np.ndarray:

@@ -120,5 +120,5 @@ def recode(column: Column, mapping: Mapping[str, str]) -> Column:
 
 def recode_country(column: Column, mapping: Mapping[str, str] = OBSOLETE_COUNTRIES) -> Column:
     """Current country code; null, empty or whitespace-only values become ``ZZ``."""
-    blank = column.isNull() | column.rlike(r"^\s*\z")
+    blank = column.isNull() | column.rlike(r"(?U)^\s*\z")
     return F.when(blank, F.lit(UNKNOWN_COUNTRY)).otherwise(recode(column, mapping))

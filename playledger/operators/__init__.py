@@ -1 +1 @@
-"""DataFrame steps: cleansing, numbering, catalogue, matching, dictionaries, validation, skew, reconciliation."""
+"""DataFrame steps: cleansing, numbering, catalogue, matching, dictionaries, validation, reconciliation."""

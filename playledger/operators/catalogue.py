@@ -270,7 +270,7 @@ def overlapping_versions(versions: DataFrame, key: str = "store_id_apple") -> Da
         & (F.col("ref_type") == F.lit(TRACK))
         & F.col(key).isNotNull()
         & F.col("start_date_validity").isNotNull()
-        & F.col("end_date_validity").isNotNull()
+        & (F.col("start_date_validity") <= F.col("end_date_validity"))
     ).select(
         F.col(key).alias("__key"),
         F.col("pkid_dp_product").alias("__pkid"),

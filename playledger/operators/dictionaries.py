@@ -34,9 +34,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.operators import skew
 from playledger.operators.ranking import top_per_group
-from playledger.session import materialise_counted
+from playledger.session import materialise
 
 ACTIVE = "set"
 EXACT, CONTAINS, FALLBACK = "exact", "contains", "fallback"
@@ -173,14 +172,11 @@ def _distinct_labels(df: DataFrame, dsp: Column, label: str) -> DataFrame:
 
 
 def _join_back(df: DataFrame, dsp: Column, label: str, resolved: DataFrame, key: str) -> DataFrame:
-    """Join resolved distinct labels back to every row; broadcast when the resolved set is small.
+    """Join resolved distinct labels back to every row.
 
-    The resolved labels are materialised once; their row count (read from the
-    files) decides between a broadcast and a shuffle join.
+    The resolved labels are materialised once, so Spark plans the join by their measured size.
     """
-    resolved, rows = materialise_counted(resolved, "resolved_labels")
-    if rows <= skew.BROADCAST_ROWS:
-        resolved = F.broadcast(resolved)
+    resolved = materialise(resolved, "resolved_labels")
     keyed = df.withColumns({"__row_dsp": dsp, "__row_label": normalise(F.col(label))})
     joined = keyed.join(
         resolved,

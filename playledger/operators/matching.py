@@ -24,14 +24,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.catalogue import STORE_ID_ROUTING, route_of, routed_catalogue
-from playledger.operators import skew
 from playledger.operators.ranking import top_per_group
-from playledger.session import materialise_counted
+from playledger.session import materialise
 
 DATE_MATCHING = "DATE_MATCHING"
 PRODUCT = "FKID_DP_PRODUCT"
 ALGORITHM = "MATCHING_ALGORITHM"
-_RANK_SLOTS = 3
+#: Parts that rows without a probe key are dealt to, so that no single task gets all of them.
+KEYLESS_PARTS = 4096
 
 
 @dataclass(frozen=True)
@@ -48,6 +48,11 @@ class MatchRule:
     extras: Mapping[str, str] = field(default_factory=lambda: {"DURATION": "TRACK_DURATION"})
 
 
+def rank_slots(rule: MatchRule) -> int:
+    """Ranking columns of a rule: its own and the product key that breaks their ties."""
+    return len(rule.rank) + 1
+
+
 def candidates(
     probes: DataFrame,
     reference: DataFrame,
@@ -56,18 +61,20 @@ def candidates(
     date_column: str = DATE_MATCHING,
     priority: int = 0,
     extras: Mapping[str, str] | None = None,
+    slots: int | None = None,
 ) -> DataFrame:
-    """Every (probe, reference row) pair that satisfies the rule, with ranking columns."""
+    """Every (probe, reference row) pair that satisfies the rule, with ``slots`` ranking columns (as many as it needs)."""
+    slots = rank_slots(rule) if slots is None else slots
     extras = rule.extras if extras is None else extras
     ref = reference
     if rule.ref_type is not None:
         ref = ref.where(F.col("REF_TYPE") == F.lit(rule.ref_type))
-    ranks = [*rule.rank, rule.product][:_RANK_SLOTS]
+    ranks = [*rule.rank, rule.product]
     ref = ref.select(
         *[F.col(k).alias(f"__rk{i}") for i, k in enumerate(rule.reference_keys)],
         *([F.col("START_DATE_VALIDITY").alias("__start"), F.col("END_DATE_VALIDITY").alias("__end")] if rule.dated else []),
         *[F.col(r).cast("bigint").alias(f"__rank{i}") for i, r in enumerate(ranks)],
-        *[F.lit(None).cast("bigint").alias(f"__rank{i}") for i in range(len(ranks), _RANK_SLOTS)],
+        *[F.lit(None).cast("bigint").alias(f"__rank{i}") for i in range(len(ranks), slots)],
         F.col(rule.product).alias("__product"),
         *[(F.col(src) if src in reference.columns else F.lit(None)).alias(f"__x_{out}") for src, out in extras.items()],
     )
@@ -82,7 +89,7 @@ def candidates(
         *probe_columns,
         F.lit(priority).alias("__priority"),
         F.lit(rule.name).alias("__name"),
-        *[f"__rank{i}" for i in range(_RANK_SLOTS)],
+        *[f"__rank{i}" for i in range(slots)],
         "__product",
         *[f"__x_{out}" for out in extras.values()],
     )
@@ -105,6 +112,7 @@ def cascade(
     ``probes_are_distinct`` skips the de-duplication of probes that already are.
     """
     extras = dict(steps[0][0].extras if extras is None else extras)
+    slots = max(rank_slots(rule) for rule, _ in steps)
     distinct_probes = probes.select(*probe_columns)
     if not probes_are_distinct:
         distinct_probes = distinct_probes.distinct()
@@ -112,16 +120,16 @@ def cascade(
         *probe_columns,
         F.lit(len(steps)).alias("__priority"),
         F.lit(None).cast("string").alias("__name"),
-        *[F.lit(None).cast("bigint").alias(f"__rank{i}") for i in range(_RANK_SLOTS)],
+        *[F.lit(None).cast("bigint").alias(f"__rank{i}") for i in range(slots)],
         F.lit(None).cast("bigint").alias("__product"),
         *[F.lit(None).alias(f"__x_{out}") for out in extras.values()],
     )
     typed_extras: dict[str, object] = {}
     for priority, (rule, reference) in enumerate(steps):
-        found = candidates(distinct_probes, reference, rule, probe_columns, date_column, priority, extras)
+        found = candidates(distinct_probes, reference, rule, probe_columns, date_column, priority, extras, slots)
         typed_extras.update({out: found.schema[f"__x_{out}"].dataType for out in extras.values()})
         union = _union(union, found)
-    order = [F.col("__priority").asc()] + [F.col(f"__rank{i}").desc_nulls_last() for i in range(_RANK_SLOTS)]
+    order = [F.col("__priority").asc()] + [F.col(f"__rank{i}").desc_nulls_last() for i in range(slots)]
     best = top_per_group(union, probe_columns, order)
     outputs = [
         *probe_columns,
@@ -179,50 +187,33 @@ def attach_products(
     store_id_column: str = "TRACK_STORE_ID_DSP",
     date_column: str = "STREAM_DATE_DSP",
     extras: Mapping[str, str] | None = None,
-    salt_columns: Sequence[str] | None = None,
-    rows_per_task: int = skew.ROWS_PER_TASK,
 ) -> DataFrame:
     """Add ``FKID_DP_PRODUCT`` (and extras) to every row, matching each distinct probe once.
 
     The store-id column is routed by the row's distributor and store; rows of
-    unrouted files, or with a null id or date, get a null product.  Probes are
-    counted in the same aggregation that makes them distinct and materialised
-    once; the match table holds hits only.  The join back on (route, store id,
-    date) broadcasts the hits when the probe count allows; otherwise it
-    shuffles and salts the keys that hold more rows than one task should take.
+    unrouted files, or with a null id or date, get a null product.  Distinct
+    probes are materialised once, and so are their hits, so that Spark plans
+    the join back by their measured size: small hits are sent to the rows, and
+    otherwise adaptive execution splits the partitions of hot keys.  Rows
+    without a probe are dealt evenly, since they never match.
     """
     extras = {} if extras is None else extras
     route = route_of(F.col("FKID_DISTRIBUTOR"), F.col("FKID_DSP"), routing)
     keyed = rows.withColumn("__route", route)
     probe_parts = [F.col("__route").alias("ROUTE"), F.col(store_id_column).alias("TRACK_STORE_ID"),
                    F.col(date_column).alias(DATE_MATCHING)]
-    probes, probe_count = materialise_counted(
-        keyed.where(
-            F.col("__route").isNotNull() & F.col(store_id_column).isNotNull() & F.col(date_column).isNotNull()
-        )
-        .groupBy(*probe_parts)
-        .agg(F.count(F.lit(1)).alias("__rows")),
-        "product_probes",
-    )
+    complete = F.col("__route").isNotNull() & F.col(store_id_column).isNotNull() & F.col(date_column).isNotNull()
+    probes = materialise(keyed.where(complete).select(*probe_parts).distinct(), "product_probes")
     key = probe_key(F.col("ROUTE"), F.col("TRACK_STORE_ID"), F.col(DATE_MATCHING)).alias("__key")
     rule = MatchRule(
         "track_store_id", ("ROUTE", "TRACK_STORE_ID"), ("ROUTE", "ALIAS_STORE_ID"), "TRACK", ("ID_TRACK",), extras=extras
     )
-    matched = match(probes.drop("__rows"), routed_catalogue(versions, routing), rule,
+    matched = match(probes, routed_catalogue(versions, routing), rule,
                     ["ROUTE", "TRACK_STORE_ID", DATE_MATCHING], probes_are_distinct=True)
-    hits = matched.where(F.col(PRODUCT).isNotNull()).select(key, PRODUCT, *extras.values())
-    row_key = probe_key(*probe_parts).alias("__key")
-    # The hits are no more than the probes, counted while they were written.
-    joined = skew.left_join_lookup(
-        keyed.withColumn("__key", row_key),
-        hits,
-        "__key",
-        probe_count,
-        probes.select(key, "__rows"),
-        salt_columns=salt_columns or rows.columns,
-        rows_per_task=rows_per_task,
-    )
-    return joined.drop("__route", "__key")
+    hits = matched.where(F.col(PRODUCT).isNotNull()).select(key, F.lit(0).alias("__part"), PRODUCT, *extras.values())
+    part = F.when(complete, 0).otherwise(F.pmod(F.xxhash64(*rows.columns), F.lit(KEYLESS_PARTS)).cast("int"))
+    keyed = keyed.withColumns({"__key": F.when(complete, probe_key(*probe_parts)), "__part": part})
+    return keyed.join(materialise(hits, "product_hits"), ["__key", "__part"], "left").drop("__route", "__key", "__part")
 
 
 def link_tracks(

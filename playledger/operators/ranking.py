@@ -8,9 +8,8 @@ range, then materialised once (Parquet in the shared checkpoint folder) with the
 position (``monotonically_increasing_id`` carries the partition index in its
 upper bits).  A small table of (group, partition) counts gives every range its
 offset, and the id is position plus offset.  That table has at most
-``groups + partitions`` rows; it is materialised and counted, and broadcast
-only within the row bound of ``skew.BROADCAST_ROWS``.  Because ids only
-depend on the total order, they are the same under any partitioning.
+``groups + partitions`` rows and is stored, so Spark sends it to the rows only
+if it is measured to be small.  Because ids only depend on the total order, they are the same under any partitioning.
 """
 
 from __future__ import annotations
@@ -20,8 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playledger.operators.skew import BROADCAST_ROWS
-from playledger.session import materialise, materialise_counted
+from playledger.session import materialise
 
 POSITION = "__pos"
 PARTITION_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
@@ -42,15 +40,8 @@ def add_positions(sorted_ranges: DataFrame) -> DataFrame:
     return sorted_ranges.withColumn(POSITION, F.monotonically_increasing_id())
 
 
-def ids_from_positions(
-    positioned: DataFrame, group: str, id_column: str, groups_bound: int | None = None
-) -> DataFrame:
-    """Dense 1..N ids per ``group`` from materialised, range-sorted positions.
-
-    ``groups_bound`` (at least the number of groups) proves the offsets table
-    small without a job: it has at most groups + range partitions rows, and the
-    range shuffle has at most ``spark.sql.shuffle.partitions`` partitions.
-    """
+def ids_from_positions(positioned: DataFrame, group: str, id_column: str) -> DataFrame:
+    """Dense 1..N ids per ``group`` from materialised, range-sorted positions."""
     part = F.shiftright(F.col(POSITION), PARTITION_BITS)
     ranges = positioned.groupBy(group, part.alias("__part")).agg(
         F.min(POSITION).alias("__first"), F.count(F.lit(1)).alias("__rows")
@@ -61,15 +52,8 @@ def ids_from_positions(
         "__part",
         (F.coalesce(F.sum("__rows").over(earlier), F.lit(0)) - F.col("__first") + F.lit(1)).alias("__base"),
     )
-    # At most groups + partitions rows, and it grows with the number of groups: broadcast it only within the
-    # row bound (proven from the bounds when given, else counted), else join by shuffle.
-    partitions = int(positioned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if groups_bound is not None and groups_bound + partitions <= BROADCAST_ROWS:
-        offsets = F.broadcast(offsets)
-    else:
-        offsets, rows = materialise_counted(offsets, "row_offsets")
-        if rows <= BROADCAST_ROWS:
-            offsets = F.broadcast(offsets)
+    # At most groups + partitions rows; stored, so that Spark plans the join by its measured size.
+    offsets = materialise(offsets, "row_offsets")
     return (
         positioned.withColumn("__part", part)
         .join(offsets, [group, "__part"])

@@ -9,9 +9,8 @@ Guards run before any row is mapped: the date dimension must not repeat a
 date and no used dictionary may hold a value twice for a mapped store.
 
 Plan shape: product matching works on distinct (route, store id, date) probes
-and joins back once on those keys.  A match table under a checked row bound is
-broadcast, so fact rows are not shuffled at all; a larger one is joined with
-hot keys salted, the only exchange of fact rows.  The date dimension and
+and joins back once on those keys, the only exchange of fact rows; a match table
+that is measured to be small needs none.  The date dimension and
 dictionaries are small fixed tables that the planner broadcasts by their
 measured size.
 """

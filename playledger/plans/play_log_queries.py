@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.plans import enriching, matching_queries, play_logs
+from playledger.schemas import GENERIC_STAGE
 from playledger.sources import tables
 
 
 def structure_play_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Play logs structured into the store-neutral stage with ids and structuring reject flags."""
+    return play_stage(spark, tables_dir).select(*GENERIC_STAGE.fieldNames())
+
+
+def play_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stage as enrichment takes it, with the identifiers that link videos to tracks."""
     return play_logs.structure_play_logs(tables.read_table(spark, tables_dir, "play_logs"))
 
 
@@ -26,7 +32,7 @@ def enrich_play_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     run resolves a value held twice to its lowest key rather than stopping.
     """
     lookups = enriching.lookup_tables(spark, tables_dir)
-    stage = structure_play_logs(spark, tables_dir)
+    stage = play_stage(spark, tables_dir)
     return play_logs.enrich_play_logs(
         stage,
         lookups["versions"],

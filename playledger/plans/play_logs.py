@@ -26,9 +26,9 @@ from pyspark.sql.types import StructField, StructType
 
 from playledger.functions.checks import category_columns, null_check, positive_check
 from playledger.functions.identifiers import client_pseudonym, grid_track_id, normalise_isrc, normalise_upc
-from playledger.operators import catalogue, cleanse, dictionaries, matching, quality, ranking, skew
+from playledger.operators import catalogue, cleanse, dictionaries, matching, quality, ranking
 from playledger.operators.conform import enforce_schema
-from playledger.session import materialise_counted
+from playledger.session import materialise
 from playledger.sources.tables import spread
 from playledger.schemas import (
     GENERIC_FACT,
@@ -36,6 +36,7 @@ from playledger.schemas import (
     GENERIC_STAGE,
     INGESTION_ERROR_RUNTIME,
     MISSING_RAW_DATA,
+    UNDEFINED_KEY,
 )
 
 #: Play-log columns and the store-neutral names they take, in stage order.
@@ -164,12 +165,21 @@ def play_product_steps(
 PROBE_COLUMNS = ["ROUTE", "TRACK_STORE_ID", "ISRC", "UPC", "GRID_TRACK", "ASSET_ID", "VIDEO_ID", "CMS_NAME", "DATE_MATCHING"]
 
 
+def link_probes(
+    probes: DataFrame, video_links: Sequence[tuple[str, DataFrame, Sequence[tuple[str, str]]]]
+) -> DataFrame:
+    """Add ``LINK_TRACK``, the track linked to a probe's asset or video; only probes that have one are joined."""
+    has_link_id = F.col("ASSET_ID").isNotNull() | F.col("VIDEO_ID").isNotNull()
+    linked = matching.link_tracks(probes.where(has_link_id), video_links, track_column="LINK_TRACK", algorithm_column="__link")
+    others = probes.where(~has_link_id).withColumn("LINK_TRACK", F.lit(None).cast(linked.schema["LINK_TRACK"].dataType))
+    return linked.drop("__link").unionByName(others)
+
+
 def attach_play_products(
     stage: DataFrame,
     versions: DataFrame,
     video_links: Sequence[tuple[str, DataFrame, Sequence[tuple[str, str]]]],
     routing: Mapping[tuple[str, str], str] = catalogue.STORE_ID_ROUTING,
-    rows_per_task: int = skew.ROWS_PER_TASK,
 ) -> DataFrame:
     """Add product key, track duration and the winning matcher to every play (distinct probes only)."""
     keyed = stage.withColumns(
@@ -185,16 +195,10 @@ def attach_play_products(
             "DATE_MATCHING": F.col("STREAM_DATE_DSP"),
         }
     )
-    # Distinct probes with their play counts, materialised once: they feed the matchers and the hot-key salts.
-    probes, probe_count = materialise_counted(
-        keyed.groupBy(*PROBE_COLUMNS).agg(F.count(F.lit(1)).alias("__rows")), "play_probes"
-    )
+    probes = materialise(keyed.select(*PROBE_COLUMNS).distinct(), "play_probes")
     key = matching.probe_key(*[F.col(c) for c in PROBE_COLUMNS]).alias("__key")
-    linked = matching.link_tracks(
-        probes.drop("__rows"), video_links, track_column="LINK_TRACK", algorithm_column="__link"
-    )
     matched = matching.cascade(
-        linked.drop("__link"),
+        link_probes(probes, video_links),
         play_product_steps(versions, routing),
         [*PROBE_COLUMNS, "LINK_TRACK"],
         extras={"DURATION": "__duration"},
@@ -207,15 +211,7 @@ def attach_play_products(
         F.col(matching.ALGORITHM).alias("MATCHING_ALGORITHM"),
     )
     # The struct key compares nulls inside it as equal, so absent probe parts still join back.
-    joined = skew.left_join_lookup(
-        keyed.withColumn("__key", key),
-        hits,
-        "__key",
-        probe_count,
-        probes.select(key, "__rows"),
-        salt_columns=stage.columns,
-        rows_per_task=rows_per_task,
-    )
+    joined = keyed.withColumn("__key", key).join(materialise(hits, "play_hits"), "__key", "left")
     return joined.select(*stage.columns, "FKID_DP_PRODUCT", "TRACK_DURATION", "MATCHING_ALGORITHM")
 
 
@@ -260,6 +256,10 @@ def enrich_play_logs(
     ).drop("__action_date")
     for binding in PLAY_BINDINGS:
         rows = dictionaries.map_dictionary(rows, entries, binding, stores=stores, resolve_repeats=resolve_repeats)
+        # A label that the store didn't send is undefined; only one that the dictionary lacks is an error.
+        absent = F.col(binding.label).isNull() | (F.trim(F.col(binding.label)) == "")
+        undefined = F.when(absent, F.lit(UNDEFINED_KEY)).cast(rows.schema[binding.key].dataType)
+        rows = rows.withColumn(binding.key, F.coalesce(F.col(binding.key), undefined))
     rows = rows.withColumn("FKID_CURRENCY", F.col("FKID_CURRENCY").cast("string"))
     rows = cleanse.fill_not_available(cleanse.audit_columns(cleanse.date_parts(rows), run_timestamp))
     rows = quality.classify_enriching(rows, GENERIC_FACT, GENERIC_FACT_MANDATORY)

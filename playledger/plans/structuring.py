@@ -30,7 +30,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.operators import quality, ranking
-from playledger.operators.skew import broadcast_if_small
 from playledger.operators.cleanse import CANONICAL_NAMES, canonical_columns
 from playledger.operators.conform import enforce_schema
 from playledger.schemas import STRUCTURED_STAGE_WITH_FILE
@@ -71,9 +70,9 @@ class StructuringResult:
     numbered_rows: DataFrame  # distinct useful raw rows with their ID_STRUCTURING
 
 
-def classify_lines(report_files: DataFrame, report_lines: DataFrame, file_count: int | None = None) -> DataFrame:
+def classify_lines(report_files: DataFrame, report_lines: DataFrame) -> DataFrame:
     """Every line of every listed file, parsed and given a line class."""
-    parsed = reports.parse_tagged_lines(reports.tag_report_lines(report_files, report_lines, file_count))
+    parsed = reports.parse_tagged_lines(reports.tag_report_lines(report_files, report_lines))
     line_class = (
         F.when(~F.col("is_data_line"), F.lit(NOT_DATA))
         .when(F.col("corrupt_record").isNotNull(), F.lit(CORRUPT))
@@ -114,11 +113,10 @@ def _file_attributes(report_files: DataFrame) -> DataFrame:
 
 def structure_reports(report_files: DataFrame, report_lines: DataFrame) -> StructuringResult:
     """Run structuring over every listed file; positions are materialised once under ``spark.checkpoint.dir``."""
-    file_count = report_files.count()
     positioned = materialise(
-        collapse_and_position(classify_lines(report_files, report_lines, file_count)), "positions"
+        collapse_and_position(classify_lines(report_files, report_lines)), "positions"
     )
-    files = broadcast_if_small(_file_attributes(report_files), file_count)
+    files = _file_attributes(report_files)
     canonical = positioned.join(files, "file_name").select(
         F.col("file_name").alias("FILE_NAME"),
         "__class",
@@ -131,7 +129,7 @@ def structure_reports(report_files: DataFrame, report_lines: DataFrame) -> Struc
         *quality.structuring_category_columns(F.col("is_legacy")),
     )
     useful = canonical.where(F.col("__class") == F.lit(USEFUL))
-    numbered = ranking.ids_from_positions(useful, "FILE_NAME", "ID_STRUCTURING", groups_bound=file_count)
+    numbered = ranking.ids_from_positions(useful, "FILE_NAME", "ID_STRUCTURING")
     stage = enforce_schema(numbered, STRUCTURED_STAGE_WITH_FILE)
     numbered_rows = numbered.select(
         F.col("FILE_NAME").alias("file_name"),

@@ -1,8 +1,8 @@
 """Structure report files continuously as they arrive.
 
-The file list (``report_files``) is the stream: a file is listed once all its
-lines have landed, so a listed file is complete.  Each micro-batch structures
-exactly the files it lists, with the same code as the batch job.  A file's
+The file list (``report_files``) is the stream.  Each micro-batch structures the
+listed files whose lines have all landed, with the same code as the batch job;
+the others wait for a later batch or run.  A file's
 rows and row ids depend only on that file's own lines, so the stream yields
 the same structured stage as one batch run, whatever the arrival order.
 
@@ -19,13 +19,15 @@ list entry is derived from its name.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playledger.plans import structuring
 from playledger.schemas import STRUCTURED_STAGE_WITH_FILE, ddl
-from playledger.session import scratch_path
+from playledger.session import materialise, scratch_path
 from playledger.sources import reports, tables
 
 
@@ -38,29 +40,69 @@ REPORT_FILES = ddl(
 )
 
 
-def _batch_writer(report_lines: DataFrame, output_dir: str):
+#: A batch's file list as stored: the files and the number of the batch that listed them.
+LISTED = ddl(
+    """
+    file_name string, report_id string, report_iteration int, dsp_code string, distributor_code string,
+    report_date date, received_at timestamp, batch int
+    """
+)
+STRUCTURED_FILES = ddl("file_name string, batch int")
+
+
+def _complete_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Names of the given files whose lines are all there: numbered from 1 without a gap."""
+    own = lines.join(files.select("file_name"), "file_name", "left_semi")
+    counts = own.groupBy("file_name").agg(F.max("line_no").alias("last"), F.count_distinct("line_no").alias("lines"))
+    return counts.where(F.col("last") == F.col("lines")).select("file_name")
+
+
+def structure_waiting_files(spark: SparkSession, read_lines: Callable[[], DataFrame], output_dir: str, batch: int) -> None:
+    """Structure every listed file that is complete and that no other batch has structured.
+
+    Files without all their lines go on waiting.  The batch's output is always
+    replaced, and its files are recorded last, so it can be stopped anywhere
+    and run again.
+    """
+    listed = spark.read.schema(LISTED).parquet(f"{output_dir}/listed")
+    done = spark.read.schema(STRUCTURED_FILES).parquet(f"{output_dir}/structured_files").where(F.col("batch") != batch)
+    waiting = listed.join(done, "file_name", "left_anti").drop("batch").dropDuplicates(["file_name"])
+    lines = read_lines()
+    ready = materialise(waiting.join(_complete_files(lines, waiting), "file_name", "left_semi"), "ready_files")
+    result = structuring.structure_reports(ready, lines.join(ready.select("file_name"), "file_name", "left_semi"))
+    folder = f"batch={batch}"
+    result.stage.write.mode("overwrite").parquet(f"{output_dir}/structured/{folder}")
+    result.corrupt_lines.write.mode("overwrite").parquet(f"{output_dir}/corrupt_lines/{folder}")
+    result.summary.write.mode("overwrite").json(f"{output_dir}/ingestion_summary/{folder}")
+    ready.select("file_name").write.mode("overwrite").parquet(f"{output_dir}/structured_files/{folder}")
+
+
+def _batch_writer(read_lines: Callable[[], DataFrame], output_dir: str):
     def write_batch(files: DataFrame, batch_id: int) -> None:
-        # Oldest arrivals first; files without an arrival time last.
-        ordered = files.orderBy(F.col("received_at").asc_nulls_last())
-        # A micro-batch lists a bounded number of files (see max_files_per_trigger), so their names become a
-        # filter the Parquet scan pushes down: row groups of other files are skipped, not joined away.
-        names = sorted({row.file_name for row in ordered.select("file_name").collect()})
-        if not names:
-            return
-        lines = report_lines.where(F.col("file_name").isin(names))
-        result = structuring.structure_reports(ordered, lines)
-        folder = f"batch={batch_id}"
-        result.stage.write.mode("overwrite").parquet(f"{output_dir}/structured/{folder}")
-        result.corrupt_lines.write.mode("overwrite").parquet(f"{output_dir}/corrupt_lines/{folder}")
-        result.summary.write.mode("overwrite").json(f"{output_dir}/ingestion_summary/{folder}")
+        files.write.mode("overwrite").parquet(f"{output_dir}/listed/batch={batch_id}")
+        structure_waiting_files(files.sparkSession, read_lines, output_dir, batch_id)
 
     return write_batch
 
 
+def _catch_up(spark: SparkSession, read_lines: Callable[[], DataFrame], output_dir: str) -> None:
+    """Before a stream starts: structure files that earlier runs listed and whose lines have come since.
+
+    Such batches are numbered downwards from -2; -1 stands for the start.
+    """
+    for table, schema in (("listed", LISTED), ("structured_files", STRUCTURED_FILES)):
+        empty = spark.createDataFrame([], schema).drop("batch")
+        empty.write.mode("ignore").parquet(f"{output_dir}/{table}/batch=-1")
+    if spark.read.schema(LISTED).parquet(f"{output_dir}/listed").isEmpty():
+        return
+    runs = spark.read.schema(STRUCTURED_FILES).parquet(f"{output_dir}/structured_files").agg(F.min("batch")).first()[0]
+    structure_waiting_files(spark, read_lines, output_dir, min(runs or -1, -1) - 1)
+
+
 def start_report_stream(
     spark: SparkSession,
     files_dir: str,
-    report_lines: DataFrame,
+    read_lines: Callable[[], DataFrame],
     output_dir: str,
     files_pattern: str = "report_files*",
     available_now: bool = True,
@@ -68,14 +110,18 @@ def start_report_stream(
 ) -> StreamingQuery:
     """Start structuring the report files listed under ``files_dir`` into ``output_dir``.
 
+    ``read_lines`` opens the lines table.  It is called in every batch, so lines
+    that land after the start are seen.
+
     ``available_now`` processes everything listed so far and stops; otherwise
     the stream polls for newly listed files every minute.
     """
+    _catch_up(spark, read_lines, output_dir)
     reader = spark.readStream.schema(REPORT_FILES).option("pathGlobFilter", files_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.parquet(files_dir)
-    writer = files.writeStream.foreachBatch(_batch_writer(report_lines, output_dir)).option(
+    writer = files.writeStream.foreachBatch(_batch_writer(read_lines, output_dir)).option(
         "checkpointLocation", f"{output_dir}/_progress"
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -91,8 +137,8 @@ def read_streamed_stage(spark: SparkSession, output_dir: str) -> DataFrame:
 def report_file_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the stream over every file listed in a tables folder until caught up; return the stage."""
     output_dir = output_dir or scratch_path(spark, "report_stream")
-    lines = tables.read_table(spark, tables_dir, "report_lines")
-    query = start_report_stream(spark, tables_dir, lines, output_dir, files_pattern="report_files.parquet")
+    read_lines = lambda: tables.read_table(spark, tables_dir, "report_lines")
+    query = start_report_stream(spark, tables_dir, read_lines, output_dir, files_pattern="report_files.parquet")
     query.awaitTermination()
     return read_streamed_stage(spark, output_dir)
 

@@ -265,24 +265,36 @@ def test_undefined_and_not_available_keys(spark):
         cleanse.fill_undefined(spark.createDataFrame([(1.5,)], "FKID_X double"), ["FKID_X"])
 
 
-def test_salted_join_back_equals_the_plain_join(spark):
-    from playledger.operators import skew
-
-    # Made-up rows: key "hot" holds most rows, "cold" a few, and one row has no key at all.
-    rows = spark.createDataFrame(
-        [("hot", i) for i in range(40)] + [("cold", 100), ("cold", 101), (None, 102)], "k string, id int"
-    ).withColumn("__key", F.struct("k"))
-    table = spark.createDataFrame([("hot", "H"), ("cold", "C")], "k string, v string").select(
-        F.struct("k").alias("__key"), "v"
+def test_product_key_breaks_ties_after_three_ranks(spark):
+    from playledger.operators import matching
+
+    rule = matching.MatchRule("r", ("K",), ("K",), None, ("A", "B", "C"), dated=False, extras={})
+    rows = [("x", 1, 1, 1, 10), ("x", 1, 1, 1, 99), ("x", 1, 1, 0, 100)]
+    reference = spark.createDataFrame(rows, "K string, A int, B int, C int, PKID_DP_PRODUCT bigint")
+    probes = spark.createDataFrame([("x",), ("y",)], "K string")
+    got = {r.K: r.FKID_DP_PRODUCT for r in matching.match(probes, reference, rule, ["K"]).collect()}
+    assert got == {"x": 99, "y": None}
+
+
+def test_inverted_validity_overlaps_nothing(spark):
+    import datetime as dt
+
+    from playledger.operators import catalogue
+
+    day = lambda n: dt.date(2024, 1, n)
+    rows = [(1, "s", day(1), day(20)), (2, "s", day(10), day(5)), (3, "s", day(20), day(25))]
+    versions = spark.createDataFrame(
+        [(*row, False, "TRACK") for row in rows],
+        "pkid_dp_product bigint, store_id_apple string, start_date_validity date, end_date_validity date, is_deleted boolean, ref_type string",
     )
-    counts = rows.groupBy("__key").agg(F.count(F.lit(1)).alias("__rows"))
-    salts = skew.hot_key_salts(counts, "__key", "__rows", rows_per_task=10)
-    assert [r["__salts"] for r in salts.collect()] == [4]
-    salted = skew.salted_left_join(rows, table, "__key", salts, ["k", "id"])
-    plain = rows.join(table, "__key", "left")
-    def as_set(df):
-        return sorted((r.id, r.v) for r in df.collect())
-    assert as_set(salted) == as_set(plain) and len(as_set(salted)) == 43
+    assert [tuple(r) for r in catalogue.overlapping_versions(versions).collect()] == [("s", 1, 3, 1)]
+
+
+def test_any_unicode_white_space_is_an_unknown_country(spark):
+    from playledger.functions.identifiers import recode_country
+
+    frame = spark.createDataFrame([("\u00a0",), ("\u2003 ",), ("FR",)], "c string")
+    assert [r[0] for r in frame.select(recode_country(F.col("c"))).collect()] == ["ZZ", "ZZ", "FR"]
 
 
 def test_dataset_diff_counts_multiplicity(spark):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from playledger.plans import play_log_queries, play_logs
+from playledger.schemas import GENERIC_STAGE
 
 
 def test_stage_collapses_repeats_and_numbers_densely(spark, small_dir):
@@ -16,7 +17,7 @@ def test_stage_collapses_repeats_and_numbers_densely(spark, small_dir):
     )
     for row in per_report.collect():
         assert row.low == 1 and row.high == row.rows
-    assert stage.columns == play_logs.PLAY_STAGE.fieldNames()
+    assert stage.columns == GENERIC_STAGE.fieldNames() and len(stage.columns) == 35
 
 
 def test_fact_keeps_every_play_once(spark, small_dir):
@@ -28,3 +29,25 @@ def test_fact_keeps_every_play_once(spark, small_dir):
     assert fact.where(F.col("FKID_CLIENT_ACTION_TIME") != "-3").count() == 0
     accepted = fact.where(~F.col("BLV_ERROR"))
     assert accepted.where(F.col("FKID_DP_PRODUCT").isNull()).count() == 0
+
+
+def test_absent_labels_do_not_reject_a_play(spark, small_dir):
+    fact = play_log_queries.enrich_play_logs(spark, small_dir)
+    partnerless = fact.where(F.col("CLIENT_PARTNER_DSP").isNull())
+    assert {r[0] for r in partnerless.select("FKID_CLIENT_PARTNER").distinct().collect()} == {-1}
+    assert fact.where("not BLV_ERROR").count() > fact.count() / 3
+
+
+def test_only_probes_with_a_video_or_asset_enter_the_link_joins(spark):
+    links = spark.createDataFrame([("v1", 7)], "VIDEO string, ID_TRACK int")
+    probes = spark.createDataFrame([(None, "v1"), (None, None), ("a", None)], "ASSET_ID string, VIDEO_ID string")
+    seen = []
+
+    original = play_logs.matching.link_tracks
+    play_logs.matching.link_tracks = lambda rows, *a, **k: (seen.extend(rows.collect()), original(rows, *a, **k))[1]
+    try:
+        got = play_logs.link_probes(probes, [("video", links, [("VIDEO_ID", "VIDEO")])]).collect()
+    finally:
+        play_logs.matching.link_tracks = original
+    assert sorted(str(r.LINK_TRACK) for r in got) == ["7", "None", "None"]
+    assert len(seen) == 2 and all(r.ASSET_ID or r.VIDEO_ID for r in seen)

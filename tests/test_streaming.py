@@ -18,7 +18,7 @@ def test_stream_equals_batch(spark, small_dir):
 
 def test_restarted_stream_repeats_no_file(spark, small_dir):
     output = scratch_path(spark, "report_stream")
-    lines = tables.read_table(spark, small_dir, "report_lines")
+    lines = lambda: tables.read_table(spark, small_dir, "report_lines")
     for _ in range(2):
         query = report_stream.start_report_stream(spark, small_dir, lines, output, "report_files.parquet")
         query.awaitTermination()
@@ -26,6 +26,32 @@ def test_restarted_stream_repeats_no_file(spark, small_dir):
     assert stage.count() == stage.select("FILE_NAME", "ID_STRUCTURING").distinct().count() > 0
 
 
+def test_lines_that_land_late_are_not_lost(spark, small_dir, tmp_path):
+    files = tables.read_table(spark, small_dir, "report_files").orderBy("file_name").limit(6)
+    lines = tables.read_table(spark, small_dir, "report_lines").join(files.select("file_name"), "file_name", "left_semi")
+    names = sorted(r.file_name for r in files.collect())
+    listing, landed, output = str(tmp_path / "files"), str(tmp_path / "lines"), str(tmp_path / "out")
+    read_lines = lambda: spark.read.parquet(landed)
+
+    def run():
+        report_stream.start_report_stream(spark, listing, read_lines, output, "*.parquet").awaitTermination()
+        return {r.FILE_NAME for r in report_stream.read_streamed_stage(spark, output).select("FILE_NAME").distinct().collect()}
+
+    # All files are listed at first, but two have no lines yet and one lacks its second line.
+    late = lines["file_name"].isin(names[:2]) | ((lines["file_name"] == names[2]) & (lines["line_no"] == 2))
+    files.write.parquet(listing)
+    lines.where(~late).write.parquet(landed)
+    assert not run() & set(names[:3])
+    lines.where(late).write.mode("append").parquet(landed)
+    run()
+    run()
+    streamed = spark_rows(report_stream.read_streamed_stage(spark, output))
+    from playledger.plans import structuring
+
+    batch = spark_rows(structuring.structure_reports(files, lines).stage)
+    assert sorted(streamed, key=repr) == sorted(batch, key=repr) and streamed
+
+
 def test_delivered_files_read_like_the_lines_table(spark, small_dir, tmp_path):
     from playledger.plans import structuring
     from playledger.sources import reports

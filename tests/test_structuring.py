@@ -80,11 +80,12 @@ def test_corruption_does_not_depend_on_selected_columns(spark, small_dir):
     assert narrow == wide > 0
 
 
-def test_ids_when_offsets_are_joined_by_shuffle(spark, small_dir, monkeypatch):
-    from playledger.operators import ranking
-
-    # Beyond the broadcast bound the offsets table is joined by shuffle; the ids must not change.
-    broadcast = sorted(spark_rows(structuring.structure_tables(spark, small_dir).stage), key=repr)
-    monkeypatch.setattr(ranking, "BROADCAST_ROWS", 0)
-    shuffled = sorted(spark_rows(structuring.structure_tables(spark, small_dir).stage), key=repr)
-    assert broadcast == shuffled
+def test_ids_when_offsets_are_joined_by_shuffle(spark, small_dir):
+    # A large offsets table is joined by shuffle; the ids must not change.
+    sent = sorted(spark_rows(structuring.structure_tables(spark, small_dir).stage), key=repr)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = sorted(spark_rows(structuring.structure_tables(spark, small_dir).stage), key=repr)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sent == shuffled

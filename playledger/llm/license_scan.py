@@ -11,10 +11,11 @@ import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 
-import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 #: Public license notices by SPDX identifier, in their usual short forms and headers.
 NOTICES = {
@@ -87,12 +88,12 @@ def scan_licenses(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, cand
     Other columns are ignored.
     """
 
-    def scanned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = [Notice(name, text) for name, texts in sorted(notices.items()) for text in texts]
         plain = zstandard.ZstdCompressor(level=3)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for doc_id, text in zip(*(column.to_pylist() for column in batch.columns)):
                 done = -1
                 spans = [m.span() for m in WORD.finditer(text)]
                 starts = {start: i for i, (start, _) in enumerate(spans)}
@@ -115,9 +116,12 @@ def scan_licenses(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, cand
                         _, _, name, start, length, saving, missing, added = min(found)
                         rows.append((doc_id, name, start, length, saving, missing, added))
                         done = start + length
-            yield pd.DataFrame(rows, columns=["doc_id", "license", "start", "length", "saving", "words_missing", "words_added"])
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.where(F.col("text").rlike(OPENING)).select("doc_id", "text").mapInPandas(
-        scanned, f"doc_id {id_type}, license string, start long, length long, saving double, words_missing long, words_added long"
+            columns = zip(*rows) if rows else [[]] * len(schema)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types)], schema=schema)
+
+    id_type = docs.schema["doc_id"].dataType
+    found = {"doc_id": to_arrow_type(id_type), "license": pa.string(), "start": pa.int64(), "length": pa.int64()}
+    schema = pa.schema({**found, "saving": pa.float64(), "words_missing": pa.int64(), "words_added": pa.int64()})
+    return docs.where(F.col("text").rlike(OPENING)).select("doc_id", "text").mapInArrow(
+        scanned, f"doc_id {id_type.simpleString()}, license string, start long, length long, saving double, words_missing long, words_added long"
     )

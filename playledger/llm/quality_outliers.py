@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playledger.llm.rows import WORD, remove_rows, row_hash
+from playledger.llm.rows import WORD
 from playledger.session import materialise
 
 #: Words in a window that counts as repeated when it is found again in the text.
@@ -28,13 +28,13 @@ VECTOR = {
 
 
 def add_statistics(docs: DataFrame) -> DataFrame:
-    """doc_id, lang, source, row_hash and the counts that the rules and the vector need."""
+    """doc_id, lang, source and the counts that the rules and the vector need, with the whole row as ``document``."""
     words = F.regexp_extract_all("text", F.lit(f"({WORD})"), F.lit(1))
-    rows = docs.select("doc_id", "lang", "source", row_hash().alias("row_hash"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = docs.select("doc_id", "lang", "source", F.struct(*docs.columns).alias("document"), F.coalesce("text", F.lit("")).alias("text"))
     rows = rows.withColumn("words", words).withColumn("n_words", F.size("words").cast("long"))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
     rows = rows.select(
-        "doc_id", "lang", "source", "row_hash", "n_words",
+        "doc_id", "lang", "source", "document", "n_words",
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.regexp_count("text", F.lit(r"\p{Lu}")).cast("long").alias("n_capitals"),
@@ -53,7 +53,7 @@ def add_statistics(docs: DataFrame) -> DataFrame:
     rows = rows.withColumn("repeats", F.sort_array(F.filter(repeated, lambda at: at.isNotNull())))
     new_words = F.transform("repeats", lambda at, i: F.coalesce(F.least(F.get("repeats", i + 1) - at, F.lit(WINDOW)), F.lit(WINDOW)))
     return rows.select(
-        "doc_id", "lang", "source", "row_hash", "n_words", "word_chars", "n_symbols",
+        "doc_id", "lang", "source", "document", "n_words", "word_chars", "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(F.aggregate(new_words, F.lit(0), lambda a, b: a + b), F.lit(0)).cast("long").alias("n_repeat_words"),
         "n_capitals", "n_shouts",
@@ -112,13 +112,14 @@ def _beside(rows: DataFrame, groups: DataFrame, keys: list[str], name: str) -> D
 
 
 def judge_quality(
-    docs: DataFrame, compact_share: float = 0.75, rounds: int = 3, cutoff: float = 40.0
+    docs: DataFrame, compact_share: float = 0.75, rounds: int = 3, cutoff: float = 40.0, with_documents: bool = False
 ) -> DataFrame:
     """One row per document row with its statistics, distance and verdict.
 
-    Columns: doc_id, row_hash, n_words, word_chars, n_symbols, n_dup_lines,
+    Columns: doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed, distance (squared, null when base_failed) and
-    kept.  Documents that fail the base rules are left out of the estimates.
+    kept; with ``with_documents`` also the row itself as the struct document,
+    stored beside its statistics so that texts never move.  Documents that fail the base rules are left out of the estimates.
 
     The search for the most compact ``compact_share`` of a group starts from
     its medians and takes ``rounds`` concentration steps: estimate, keep the
@@ -131,7 +132,8 @@ def judge_quality(
     """
     keys, size = ["lang", "source"], len(VECTOR)
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    stats = materialise(add_statistics(docs).withColumn("base_failed", failed), "document_statistics")
+    stats = add_statistics(docs).withColumn("base_failed", failed)
+    stats = materialise(stats if with_documents else stats.drop("document"), "document_statistics")
     vectors = [F.expr(value).alias(f"v_{i}") for i, (value, _) in enumerate(VECTOR.values())]
     rows = stats.where("not base_failed").select("*", *vectors)
 
@@ -155,7 +157,7 @@ def judge_quality(
     expected = size * (1 - 2 / (9 * size)) ** 3
     scale = F.greatest(F.lit(1.0), F.exp("middle") / expected)
     judged = _beside(measured, centre, keys, "middles").withColumn("distance", F.col("distance") / scale)
-    columns = ["doc_id", "row_hash", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", *["document"] * with_documents]
     good = judged.select(*columns, "distance", (F.col("distance") <= cutoff).alias("kept"))
     bad = stats.where("base_failed").select(*columns, F.lit(None).cast("double").alias("distance"), F.lit(False).alias("kept"))
     return good.unionByName(bad)
@@ -163,4 +165,4 @@ def judge_quality(
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows that ``judge_quality`` rejects."""
-    return remove_rows(docs, judge_quality(docs).where("not kept").select("doc_id", "row_hash").distinct())
+    return judge_quality(docs, with_documents=True).where("kept").select("document.*")

@@ -45,7 +45,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are repetitive or unlike the others of their language and source?"""
-    return quality_outliers.judge_quality(_table(spark, tables_dir, "documents")).drop("row_hash")
+    return quality_outliers.judge_quality(_table(spark, tables_dir, "documents"))
 
 
 def packed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:

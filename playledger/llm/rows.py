@@ -19,10 +19,9 @@ def row_hash() -> Column:
 def remove_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` without the rows listed in ``rejected`` (doc_id, row_hash).
 
-    The list is stored first, so Spark knows its size and moves the texts only
-    when it is too large to be sent to every task.
+    The list grows with the documents, so the two are always merged by key.
     """
     listed = materialise(rejected.select(F.col("doc_id").alias("__id"), F.col("row_hash").alias("__hash")), "rejected")
     keyed = docs.withColumn("__row", row_hash())
     same = (F.col("__row") == F.col("__hash")) & F.col("doc_id").eqNullSafe(F.col("__id"))
-    return keyed.join(listed, same, "left_anti").drop("__row")
+    return keyed.join(listed.hint("merge"), same, "left_anti").drop("__row")

@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,13 +55,14 @@ def fingerprint(text: str | None, shingle: int, seed: int) -> int:
 def add_fingerprints(docs: DataFrame, shingle: int = 3, seed: int = 42) -> DataFrame:
     """doc_id, row_hash and fingerprint (as a signed 64-bit number) of every document row."""
 
-    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = [fingerprint(text, shingle, seed) for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "row_hash": batch["row_hash"], "fingerprint": np.array(prints, np.int64)})
+            prints = [fingerprint(text, shingle, seed) for text in batch.column("text").to_pylist()]
+            columns = [batch.column("doc_id"), batch.column("row_hash"), pa.array(prints, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "row_hash", "fingerprint"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", row_hash().alias("row_hash"), "text").mapInPandas(
+    return docs.select("doc_id", row_hash().alias("row_hash"), "text").mapInArrow(
         hashed, f"doc_id {id_type}, row_hash long, fingerprint long"
     )
 
@@ -75,6 +76,7 @@ def near_pairs(prints: DataFrame) -> DataFrame:
     high = F.shiftrightunsigned("fingerprint", 32)
     low = F.col("fingerprint").bitwiseAND(F.lit(0xFFFFFFFF))
     table = prints.select("fingerprint", F.posexplode(F.array(high, low)).alias("segment", "value"))
+    table = materialise(table, "segment_table")
     crowded = materialise(table.groupBy("segment", "value").count().where(F.col("count") > PAIRED_GROUP).select("segment", "value"), "crowded_segments")
 
     # One side of a pair sets the bit that the other has, so only balls of added bits are needed.

@@ -12,7 +12,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -20,7 +20,6 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.llm.rows import remove_rows, row_hash
 from playledger.session import materialise
 
 FEATURES = [
@@ -53,23 +52,21 @@ def learn_lexicon(labelled: DataFrame, min_documents: int, max_terms: int) -> di
     ``labelled`` has text and toxic.  Each document counts a term once.
     """
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[int, Counter] = {0: Counter(), 1: Counter()}
         for batch in batches:
-            for text, toxic in zip(batch["text"], batch["toxic"]):
+            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
                 words = set(WORDS.findall((text or "").lower()))
                 seen[int(toxic)].update({term for word in words for term in terms(word)})
-        # A term that no toxic text holds can't enter the lexicon.
-        bad = seen[1]
-        yield pd.DataFrame({"term": list(bad), "bad": list(bad.values())}).assign(good=0)
-        good = [(term, n) for term, n in seen[0].items()]
-        yield pd.DataFrame({"term": [t for t, _ in good], "bad": 0, "good": [n for _, n in good]})
+        found = list(seen[0] | seen[1])
+        bad, good = ([seen[kind][term] for term in found] for kind in (1, 0))
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array(bad, pa.int64()), pa.array(good, pa.int64())], names=["term", "bad", "good"])
 
     sums = labelled.groupBy().agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("n")).first()
     bad, good = sums["bad"] or 0, sums["n"] - (sums["bad"] or 0)
     if not bad or not good:
         return {}
-    counts = labelled.mapInPandas(counted, "term string, bad long, good long").groupBy("term").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+    counts = labelled.mapInArrow(counted, "term string, bad long, good long").groupBy("term").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
     odds = F.log((F.col("bad") + 0.5) / (bad + 1)) - F.log((F.col("good") + 0.5) / (good + 1))
     # Two standard errors below the estimate, so that rare terms need to be clear-cut.
     error = F.sqrt(1 / (F.col("bad") + 0.5) + 1 / (F.col("good") + 0.5))
@@ -120,18 +117,20 @@ def features(text: str, weights: WordWeights) -> list[float]:
     ]
 
 
-def add_features(docs: DataFrame, lexicon: dict[str, float]) -> DataFrame:
-    """doc_id, row_hash and the FEATURES of every whole text."""
+def add_features(docs: DataFrame, lexicon: dict[str, float], with_documents: bool) -> DataFrame:
+    """doc_id and the FEATURES of every whole text, on request with the row itself as ``document``."""
+    passed = ["doc_id", *["document"] * with_documents]
 
-    def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = WordWeights(lexicon)
         for batch in batches:
-            values = np.array([features(text or "", weights) for text in batch["text"]], np.float64).reshape(-1, len(FEATURES))
-            yield pd.concat([batch[["doc_id", "row_hash"]], pd.DataFrame(values, columns=FEATURES, index=batch.index)], axis=1)
+            values = [features(text or "", weights) for text in batch.column("text").to_pylist()]
+            table = np.array(values, np.float64).reshape(-1, len(FEATURES))
+            yield pa.RecordBatch.from_arrays([*map(batch.column, passed), *map(pa.array, table.T.copy())], names=[*passed, *FEATURES])
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, row_hash long, " + ", ".join(f"{name} double" for name in FEATURES)
-    return docs.select("doc_id", row_hash().alias("row_hash"), "text").mapInPandas(measured, schema)
+    rows = docs.select("doc_id", F.struct(*docs.columns).alias("document")).select(*passed, F.col("document.text").alias("text"))
+    types = ", ".join(f"{name} {rows.schema[name].dataType.simpleString()}" for name in passed)
+    return rows.mapInArrow(measured, f"{types}, " + ", ".join(f"{name} double" for name in FEATURES))
 
 
 def score_toxicity(
@@ -142,8 +141,12 @@ def score_toxicity(
     max_labelled: int = 16_000,
     max_terms: int = 3_000,
     trees: int = 20,
+    with_documents: bool = False,
 ) -> DataFrame:
-    """Score every document: doc_id, row_hash, held_out, score (0 to 1) and predicted (1 from 0.5).
+    """Score every document: doc_id, held_out, score (0 to 1) and predicted (1 from 0.5).
+
+    With ``with_documents`` the row itself comes along as the struct document,
+    stored beside its features so that texts never move.
 
     ``labels`` has doc_id and toxic.  Labels whose id falls into
     ``held_out_fold`` (crc32 of the id as text, modulo ``folds``) are never
@@ -165,16 +168,17 @@ def score_toxicity(
 
     # Parts 0 to 3 give the lexicon, 4 to 7 the trees, 8 and 9 the calibration.
     lexicon = learn_lexicon(labelled.where("part < 4"), min_documents=8, max_terms=max_terms)
-    rows = materialise(add_features(docs, lexicon), "toxicity_features")
+    rows = materialise(add_features(docs, lexicon, with_documents), "toxicity_features")
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
     training = assembled.join(F.broadcast(chosen), "doc_id").select("features", F.col("toxic").cast("double").alias("label"), "part")
     kinds = {row["kind"]: row for row in training.groupBy((F.col("part") >= 8).alias("kind")).agg(F.avg("label").alias("share"), F.count(F.lit(1)).alias("n")).collect() if row["kind"] is not None}
+    passed = ["doc_id", *["document"] * with_documents]
     held_out = F.coalesce(fold == held_out_fold, F.lit(True)).alias("held_out")
     if len(kinds) < 2 or kinds[False]["share"] in (0.0, 1.0):
         total = sum(row["n"] for row in kinds.values())
         share = sum(row["share"] * row["n"] for row in kinds.values()) / total if total else 0.0
         score = F.lit(float(share))
-        return rows.select("doc_id", "row_hash", held_out, score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
+        return rows.select(*passed, held_out, score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
 
     fit = materialise(training.where("part between 4 and 7").coalesce(4), "tree_training")
     model = GBTClassifier(maxIter=trees, maxDepth=3, maxBins=32, stepSize=0.3, seed=11).fit(fit)
@@ -183,9 +187,9 @@ def score_toxicity(
     scored = steps.transform(raw(assembled))
     # The trees still rank documents that share a calibrated step.
     score = F.least(F.greatest(0.999 * F.col("calibrated") + 0.001 * F.col("raw"), F.lit(0.0)), F.lit(1.0))
-    return scored.select("doc_id", "row_hash", held_out, score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
+    return scored.select(*passed, held_out, score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
 
 
 def remove_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the documents predicted toxic."""
-    return remove_rows(docs, score_toxicity(docs, labels).where("predicted = 1").select("doc_id", "row_hash").distinct())
+    return score_toxicity(docs, labels, with_documents=True).where("predicted = 0").select("document.*")

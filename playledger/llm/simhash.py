@@ -86,7 +86,7 @@ def near_pairs(prints: DataFrame) -> DataFrame:
     probes = probes.union(table.where("segment = 1"))
 
     marked = crowded.withColumn("crowded", F.lit(True))
-    in_crowd = probes.join(marked, ["segment", "value"], "left")
+    in_crowd = materialise(probes.join(marked, ["segment", "value"], "left"), "segment_probes")
     calm = in_crowd.where("crowded is null").select("segment", "value", F.col("fingerprint").alias("a"))
     other = table.select("segment", "value", F.col("fingerprint").alias("b"))
     distance = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))

@@ -1,8 +1,8 @@
 """Register the lookup tables under database and table names and scan them by name.
 
 Registration is idempotent: a table that already exists is left as it is.  A
-partitioned table has its partitions discovered after registration, so
-partition folders written by other jobs become visible to name-based scans.
+partitioned table has its partitions discovered at every registration, so
+partition folders that other jobs have added since become visible by name.
 """
 
 from __future__ import annotations
@@ -25,14 +25,14 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
 
 
 def register_table(spark: SparkSession, database: str, name: str, path: str, source: str = "parquet") -> bool:
-    """Register an external table unless it exists; returns whether it was created."""
+    """Register an external table unless it exists, and discover its partitions; returns whether it was created."""
     qualified = f"{database}.{name}"
-    if spark.catalog.tableExists(qualified):
-        return False
-    spark.catalog.createTable(qualified, path=path, source=source)
+    created = not spark.catalog.tableExists(qualified)
+    if created:
+        spark.catalog.createTable(qualified, path=path, source=source)
     if any(column.isPartition for column in spark.catalog.listColumns(qualified)):
         spark.catalog.recoverPartitions(qualified)
-    return True
+    return created
 
 
 def register_lookup_tables(

@@ -21,11 +21,13 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from playledger.schemas import ddl
+from playledger.session import materialise
 from playledger.sources.tables import spread
 
 FIELD_SEPARATOR = "\t"
@@ -296,27 +298,38 @@ FROM judged
 FILE_NAME_PATTERN = r"^streams_([0-9]{8})_(.+)_v([0-9]+)\.csv$"
 
 
-def read_delivered_lines(spark, folder: str, pattern: str = "streams_*.csv") -> DataFrame:
-    """Report files delivered as text in a folder, as (file_name, line_no, line, received_at) rows.
-
-    Each file is read whole (one task per file) so its lines keep their
-    numbers; a file's lines are then spread by the parse's own shuffle.
-    A trailing line break does not create an extra line.
-    """
-    texts = spark.read.option("pathGlobFilter", pattern).text(folder, wholetext=True).select(
+def delivered_lines(reader: DataFrameReader | DataStreamReader, folder: str, pattern: str = "streams_*.csv") -> DataFrame:
+    """Lines of delivered text files, each with the start of the split that it was read in."""
+    return reader.option("pathGlobFilter", pattern).option("lineSep", "\n").text(folder).select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("received_at"),
-        "value",
+        F.col("_metadata.file_block_start").alias("__split"),
+        F.regexp_replace("value", "\r\\z", "").alias("line"),
     )
-    return lines_of_delivered_texts(texts)
 
 
-def lines_of_delivered_texts(texts: DataFrame) -> DataFrame:
-    """Whole delivered files (file_name, received_at, value) split into numbered lines."""
-    body = F.regexp_replace("value", "\r?\n\\z", "")
-    return texts.select(
-        "file_name", "received_at", F.posexplode(F.split(body, "\r?\n", -1)).alias("__pos", "line")
-    ).select("file_name", (F.col("__pos") + F.lit(1)).cast("bigint").alias("line_no"), "line", "received_at")
+def read_delivered_lines(spark: SparkSession, folder: str, pattern: str = "streams_*.csv") -> DataFrame:
+    """Report files delivered as text in a folder, as (file_name, line_no, line, received_at) rows.
+
+    Large files are read in splits by many tasks.  A trailing line break does
+    not create an extra line, and an empty file has no lines.
+    """
+    return number_delivered_lines(delivered_lines(spark.read, folder, pattern))
+
+
+def number_delivered_lines(lines: DataFrame) -> DataFrame:
+    """Number ``delivered_lines`` 1..N per file.
+
+    Lines of a split lie in file order in one task, so their positions are
+    stored once, and the counts of the earlier splits give each split its offset.
+    """
+    placed = materialise(lines.withColumn("__pos", F.monotonically_increasing_id()), "delivered_lines")
+    splits = placed.groupBy("file_name", "__split").agg(F.min("__pos").alias("__first"), F.count(F.lit(1)).alias("__rows"))
+    earlier = Window.partitionBy("file_name").orderBy("__split").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("__rows").over(earlier), F.lit(0))
+    offsets = materialise(splits.select("file_name", "__split", (before - F.col("__first") + 1).alias("__base")), "split_offsets")
+    numbered = placed.join(offsets, ["file_name", "__split"])
+    return numbered.select("file_name", (F.col("__pos") + F.col("__base")).alias("line_no"), "line", "received_at")
 
 
 def files_from_names(lines: DataFrame, dsp_code: str, distributor_code: str | None) -> DataFrame:

@@ -14,8 +14,9 @@ boolean and 64-bit integer rather than as inferred text or 32-bit values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playledger.schemas import STRUCTURED_STAGE_WITH_FILE, VALIDATED_FACT
 
@@ -35,41 +36,37 @@ def read_stage(spark: SparkSession, path: str, attempt: int = 0) -> DataFrame:
 
 
 def write_validated(fact: DataFrame, path: str, attempt: int) -> None:
-    """Store one attempt of the validated fact.
+    """Store one attempt of a validated fact; a row of another attempt stops the write.
 
-    Attempt 0 overwrites the dataset.  A later attempt is written with dynamic
-    partition overwrite, which replaces the partitions it writes; a part that
-    the new attempt leaves empty is replaced by an empty write of its folder, so
-    no stale accepted or rejected rows of an earlier run of the same attempt
-    survive.  The row counts per part come from an observation of the same write.
+    Attempt 0 overwrites the dataset.  A later attempt empties its own accepted
+    and rejected part, then fills them.  If it stops in between, its rows are
+    missing until it runs again, but rows of two runs never stand side by side.
     """
-    writer_input = fact.where(F.col("RETRY_NUMBER") == F.lit(attempt))
+    number = F.col("RETRY_NUMBER")
+    other = F.raise_error(F.lit(f"a row is not of attempt {attempt}")).cast("bigint")
+    rows = fact.withColumn("RETRY_NUMBER", F.when(number == F.lit(attempt), number).otherwise(other))
     if attempt == 0:
-        writer_input.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(path)
+        replace_partitioned(rows, path)
         return
-    observation = Observation(f"validated_attempt_{attempt}")
-    observed = writer_input.observe(
-        observation,
-        F.count_if(F.col("BLV_ERROR")).alias("rejected"),
-        F.count_if(~F.col("BLV_ERROR")).alias("accepted"),
-    )
+    empty = fact.sparkSession.createDataFrame([], fact.drop(*PARTITION_COLUMNS).schema)
+    for flag in ("true", "false"):
+        empty.write.mode("overwrite").parquet(f"{path}/BLV_ERROR={flag}/RETRY_NUMBER={attempt}")
     (
-        observed.write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(path)
     )
-    counts = observation.get
-    data_columns = [c for c in fact.columns if c not in PARTITION_COLUMNS]
-    empty = fact.sparkSession.createDataFrame([], fact.select(*data_columns).schema)
-    for flag, rows in (("true", counts.get("rejected", 0)), ("false", counts.get("accepted", 0))):
-        if not rows:
-            empty.write.mode("overwrite").parquet(f"{path}/BLV_ERROR={flag}/RETRY_NUMBER={attempt}")
 
 
-def read_validated(spark: SparkSession, path: str) -> DataFrame:
-    """The validated dataset with its contract types and column order."""
-    return spark.read.schema(VALIDATED_FACT).parquet(path).select(*VALIDATED_FACT.fieldNames())
+def replace_partitioned(fact: DataFrame, path: str) -> None:
+    """Replace a whole validated dataset, with all its attempts."""
+    fact.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(path)
+
+
+def read_validated(spark: SparkSession, path: str, schema: StructType = VALIDATED_FACT) -> DataFrame:
+    """A validated dataset with its contract types and column order."""
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def write_snapshot(matches: DataFrame, path: str, format: str = "parquet") -> None:

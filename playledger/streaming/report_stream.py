@@ -13,8 +13,8 @@ output instead of appending a second copy: a restarted stream neither loses
 nor repeats a file.
 
 ``start_delivered_file_stream`` does the same over a landing folder of
-delivered text files: each new file is read whole with its lines, and its file
-list entry is derived from its name.
+delivered text files: each new file is complete when it lands, and its file list
+entry is derived from its name.
 """
 
 from __future__ import annotations
@@ -144,8 +144,8 @@ def report_file_stream(spark: SparkSession, tables_dir: str, output_dir: str | N
 
 
 def _delivered_batch_writer(output_dir: str, dsp_code: str, distributor_code: str | None):
-    def write_batch(texts: DataFrame, batch_id: int) -> None:
-        lines = reports.lines_of_delivered_texts(texts)
+    def write_batch(delivered: DataFrame, batch_id: int) -> None:
+        lines = reports.number_delivered_lines(delivered)
         files = reports.files_from_names(lines, dsp_code, distributor_code)
         result = structuring.structure_reports(files, lines.drop("received_at"))
         folder = f"batch={batch_id}"
@@ -172,15 +172,10 @@ def start_delivered_file_stream(
     file is complete when the stream sees it; its lines are read with it.
     Progress and per-batch output behave as in ``start_report_stream``.
     """
-    reader = spark.readStream.option("pathGlobFilter", pattern)
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    texts = reader.text(landing_dir, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        "value",
-    )
-    writer = texts.writeStream.foreachBatch(_delivered_batch_writer(output_dir, dsp_code, distributor_code)).option(
+    writer = reports.delivered_lines(reader, landing_dir, pattern).writeStream.foreachBatch(_delivered_batch_writer(output_dir, dsp_code, distributor_code)).option(
         "checkpointLocation", f"{output_dir}/_progress"
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from compare import spark_rows
 from pyspark.sql import functions as F
 
 from playledger.plans import daily
@@ -50,3 +52,39 @@ def test_stage_round_trip_keeps_types(spark):
     back = stages.read_stage(spark, path, attempt=0)
     assert back.columns[-1] == "RETRY_NUMBER" and back.where(F.col("RETRY_NUMBER") == 0).count() == 1
     assert dict(back.dtypes)["ID_REPORT"] == "bigint"
+
+
+def test_rows_of_another_attempt_stop_the_write(spark):
+    with pytest.raises(Exception, match="not of attempt 1"):
+        stages.write_validated(_rows(spark, 2, True), scratch_path(spark, "validated"), 1)
+
+
+def test_daily_run_restarts_clean_after_a_stop_between_its_stages(spark, small_dir, monkeypatch):
+    output = scratch_path(spark, "restarted")
+
+    def stop(*_, **__):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(daily.stages, "write_validated", stop)
+    with pytest.raises(RuntimeError):
+        daily.run_daily_reports(spark, small_dir, output)
+    monkeypatch.undo()
+    restarted = spark_rows(daily.run_daily_reports(spark, small_dir, output))
+    whole = spark_rows(daily.run_daily_reports(spark, small_dir, scratch_path(spark, "whole")))
+    assert sorted(restarted, key=repr) == sorted(whole, key=repr)
+
+
+def test_partitions_added_after_registration_are_found(spark):
+    from playledger.sources import catalog
+
+    path = scratch_path(spark, "partitioned")
+    rows = spark.range(5).withColumn("day", F.lit(1))
+    rows.write.partitionBy("day").parquet(path)
+    database = "partition_discovery"
+    catalog.ensure_database(spark, database, scratch_path(spark, database))
+    assert catalog.register_table(spark, database, "plays", path)
+    spark.range(3).withColumn("day", F.lit(2)).write.mode("append").partitionBy("day").parquet(path)
+    assert not catalog.register_table(spark, database, "plays", path)
+    assert spark.table(f"{database}.plays").count() == 8
+    spark.sql(f"DROP TABLE {database}.plays")
+    spark.sql(f"DROP DATABASE {database}")

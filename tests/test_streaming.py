@@ -95,3 +95,21 @@ def test_landed_text_files_stream_like_a_batch(spark, small_dir, tmp_path):
     listed = reports.files_from_names(delivered, "apple-music-demo", "label-main")
     batch = spark_rows(structuring.structure_reports(listed, delivered.drop("received_at")).stage)
     assert sorted(streamed, key=repr) == sorted(batch, key=repr) and streamed
+
+
+def test_large_delivered_files_are_read_in_splits(spark, tmp_path):
+    from playledger.sources import reports
+
+    # Made-up lines of two files, one with Windows line ends and an empty line.
+    texts = {"streams_20240101_1_v1.csv": [f"line {n}" for n in range(1, 3001)], "streams_20240101_2_v1.csv": ["a", "", "b"]}
+    (tmp_path / "streams_20240101_1_v1.csv").write_text("\n".join(texts["streams_20240101_1_v1.csv"]))
+    (tmp_path / "streams_20240101_2_v1.csv").write_bytes(b"a\r\n\r\nb\r\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        assert reports.delivered_lines(spark.read, str(tmp_path)).select("__split").distinct().count() > 3
+        got = reports.read_delivered_lines(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted((r.file_name, r.line_no, r.line) for r in got) == [
+        (name, n, line) for name, lines in sorted(texts.items()) for n, line in enumerate(lines, 1)
+    ]

@@ -82,7 +82,7 @@ def catalogue_for_store(
     )
 
 
-def routed_catalogue(versions: DataFrame, routing: Mapping[tuple[str, str], str] = STORE_ID_ROUTING) -> DataFrame:
+def routed_catalogue(versions: DataFrame, routing: Mapping[object, str] = STORE_ID_ROUTING) -> DataFrame:
     """Live rows once per routed store-id column, tagged with the column name as ``ROUTE``.
 
     Lets one join serve reports of several stores.  One scan of the catalogue:

@@ -109,13 +109,14 @@ def cascade(
 
     Returns one row per distinct probe with the winner's product, its extras
     (even when null) and the winning rule's name; all null without a hit.
-    ``probes_are_distinct`` skips the de-duplication of probes that already are.
+    Probes are stored once, since every rule reads them; ``probes_are_distinct``
+    says that the caller has done so.
     """
     extras = dict(steps[0][0].extras if extras is None else extras)
     slots = max(rank_slots(rule) for rule, _ in steps)
     distinct_probes = probes.select(*probe_columns)
     if not probes_are_distinct:
-        distinct_probes = distinct_probes.distinct()
+        distinct_probes = materialise(distinct_probes.distinct(), "probes")
     union = distinct_probes.select(
         *probe_columns,
         F.lit(len(steps)).alias("__priority"),

@@ -19,6 +19,7 @@ retries; the row-id materialisation sits in the shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,7 +88,7 @@ def run_daily_reports(
     return stages.read_validated(spark, folders.validated)
 
 
-def retry_selection(stage: DataFrame, validated: DataFrame, attempt: int) -> DataFrame:
+def retry_selection(stage: DataFrame, validated: DataFrame, attempt: int, keys: Sequence[str] = KEYS) -> DataFrame:
     """Structured rows rejected in attempt ``attempt - 1``, stamped with ``attempt``.
 
     The filter on the two partition columns prunes the validated dataset to
@@ -95,11 +96,16 @@ def retry_selection(stage: DataFrame, validated: DataFrame, attempt: int) -> Dat
     """
     previous = validated.where(
         (F.col("RETRY_NUMBER") == F.lit(attempt - 1)) & F.col("BLV_ERROR")
-    ).select(*KEYS)
-    selected = stage.drop("RETRY_NUMBER").join(previous, list(KEYS), "left_semi")
+    ).select(*keys)
+    selected = stage.drop("RETRY_NUMBER").join(previous, list(keys), "left_semi")
     return selected.withColumn("RETRY_NUMBER", F.lit(attempt).cast("bigint"))
 
 
+def attempt_timestamp(validated: DataFrame, attempt: int) -> dt.datetime | None:
+    """The run timestamp of a stored attempt."""
+    return validated.where(F.col("RETRY_NUMBER") == F.lit(attempt)).agg(F.max("INSERT_TIMESTAMP")).first()[0]
+
+
 def retry_rejects(
     spark: SparkSession,
     folders: RunFolders,
@@ -113,12 +119,15 @@ def retry_rejects(
     """Re-enrich the previous attempt's rejects against current lookups and store them as ``attempt``.
 
     The selection is materialised first, so the write of attempt n never
-    reads the dataset it replaces.  Returns attempt n as stored.
+    reads the dataset it replaces.  Without a ``run_timestamp`` the rows get
+    that of the previous attempt.  Returns attempt n as stored.
     """
     if attempt < 1:
         raise ValueError("retries start at attempt 1")
     stage = stages.read_stage(spark, folders.stage)
-    selected = retry_selection(stage, stages.read_validated(spark, folders.validated), attempt)
+    validated = stages.read_validated(spark, folders.validated)
+    run_timestamp = run_timestamp or attempt_timestamp(validated, attempt - 1)
+    selected = retry_selection(stage, validated, attempt)
     selected = materialise(selected, "retry_selection")
     fact = enriching.enrich_report(
         selected, versions, entries, dates, run_timestamp, attempt=attempt, pairs=pairs
@@ -127,7 +136,7 @@ def retry_rejects(
     return stages.read_validated(spark, folders.validated).where(F.col("RETRY_NUMBER") == F.lit(attempt))
 
 
-def current_fact_rows(validated: DataFrame) -> DataFrame:
+def current_fact_rows(validated: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Each structured row from its highest stored attempt.
 
     Attempt 0 holds every row and later attempts only retried ones, so only
@@ -135,8 +144,8 @@ def current_fact_rows(validated: DataFrame) -> DataFrame:
     attempt replaces them (an anti join on the small set of retried keys).
     """
     later = validated.where(F.col("RETRY_NUMBER") > F.lit(0))
-    latest = top_per_group(later, list(KEYS), [F.col("RETRY_NUMBER").desc()])
-    first = validated.where(F.col("RETRY_NUMBER") == F.lit(0)).join(latest.select(*KEYS), list(KEYS), "left_anti")
+    latest = top_per_group(later, list(keys), [F.col("RETRY_NUMBER").desc()])
+    first = validated.where(F.col("RETRY_NUMBER") == F.lit(0)).join(latest.select(*keys), list(keys), "left_anti")
     return first.unionByName(latest)
 
 

@@ -152,12 +152,23 @@ def attach_keys(
     else:
         rows = rows.withColumn("FKID_DP_PRODUCT", F.lit(None).cast("bigint"))
     rows = rows.withColumn("PKID_DSP_DEMOGRAPHIC_RAW", fact_key())
+    rows = cleanse.date_parts(attach_dimension_keys(rows, entries, dates, stores, bindings))
+    inserted = F.lit(run_timestamp).cast("timestamp") if run_timestamp else F.current_timestamp()
+    return rows.withColumn("INSERT_TIMESTAMP", inserted)
+
+
+def attach_dimension_keys(
+    rows: DataFrame,
+    entries: DataFrame,
+    dates: DataFrame,
+    stores: Sequence[str],
+    bindings: Sequence[dictionaries.DictionaryBinding] = dictionaries.REPORT_BINDINGS,
+) -> DataFrame:
+    """Rows with their date key and dictionary keys; the caller has run ``check_lookups``."""
     rows = dictionaries.date_dimension_lookup(rows, dates, check=False)
     for binding in bindings:
         rows = dictionaries.map_dictionary(rows, entries, binding, stores=stores)
-    rows = cleanse.date_parts(rows)
-    inserted = F.lit(run_timestamp).cast("timestamp") if run_timestamp else F.current_timestamp()
-    return rows.withColumn("INSERT_TIMESTAMP", inserted)
+    return rows
 
 
 def lookup_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:

@@ -45,6 +45,16 @@ def _keyed(spark: SparkSession, tables_dir: str, run_timestamp: dt.datetime | No
     )
 
 
+def _mapped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Structured rows with their date and dictionary keys, without products."""
+    pairs, _ = enriching.file_overview(_files(spark, tables_dir))
+    entries = tables.read_table(spark, tables_dir, "mapping_entries")
+    dates = tables.read_table(spark, tables_dir, "date_dimension")
+    enriching.check_lookups(entries, dates, pairs)
+    stores = sorted({dsp for _, dsp in pairs if dsp is not None})
+    return enriching.attach_dimension_keys(_stage(spark, tables_dir), entries, dates, stores)
+
+
 def enriched_rows(spark: SparkSession, tables_dir: str, run_timestamp: dt.datetime | None = None) -> DataFrame:
     """Attempt 0 of the validated fact, computed without storing it."""
     pairs, newest_arrival = enriching.file_overview(_files(spark, tables_dir))
@@ -89,7 +99,7 @@ def acceptance_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unmapped_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labels without a dictionary or date key, with the rows and plays they block."""
-    return daily.unmapped_label_counts(enriched_rows(spark, tables_dir))
+    return daily.unmapped_label_counts(_mapped(spark, tables_dir))
 
 
 def fact_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,13 +175,13 @@ def dictionary_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_unmapped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages for every label, date included, that found no dimension key."""
-    keyed = _keyed(spark, tables_dir)
+    keyed = _mapped(spark, tables_dir)
     return keyed.select(*KEYS, gather(quality.unmapped_checks()).alias("MESSAGES"))
 
 
 def classify_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The missing-dictionary category (flag and ordered messages) of every structured row."""
-    keyed = _keyed(spark, tables_dir)
+    keyed = _mapped(spark, tables_dir)
     return keyed.select(*KEYS, *category_columns(MISSING_DICTIONARY, quality.unmapped_checks()))
 
 
@@ -191,14 +201,14 @@ def resolve_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fill_undefined(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six dimension keys of every structured row, null keys replaced by -1."""
     keys = ["FKID_STREAM_DATE", *[b.key for b in dictionaries.REPORT_BINDINGS]]
-    keyed = _keyed(spark, tables_dir).select(*KEYS, *keys)
+    keyed = _mapped(spark, tables_dir).select(*KEYS, *keys)
     return cleanse.fill_undefined(keyed, keys)
 
 
 def fill_not_available(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows with -3 for each generic dimension key the report does not carry."""
     present = [b.key for b in dictionaries.REPORT_BINDINGS]
-    return cleanse.fill_not_available(enriched_rows(spark, tables_dir).select(*KEYS, *present))
+    return cleanse.fill_not_available(_mapped(spark, tables_dir).select(*KEYS, *present))
 
 
 def audit_columns(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -118,7 +118,7 @@ def match_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("upc").alias("UPC"),
         F.col("custom_id").alias("CUSTOM_ID"),
         F.col("stream_date").alias(DATE),
-    ).distinct()
+    )
     probes = probes.withColumn("ID_TRACK", grid_track_id(F.col("CUSTOM_ID")))
     matched = matching.cascade(probes, spotify_cascade_steps(_versions(spark, tables_dir)),
                                [*CASCADE_PROBE_COLUMNS, "ID_TRACK"])
@@ -430,6 +430,7 @@ LEFT JOIN links l ON l.type = 'video' AND l.id_youtube = p.VIDEO_ID
 
 _ASSET_GRID_LINKS = f"asset_grid AS ({catalogue_queries.LINKS_FROM_ASSET_GRID_SQL})"
 _VIDEO_GRID_LINKS = f"video_grid AS ({catalogue_queries.LINKS_FROM_VIDEO_GRID_SQL})"
+LINKS_CTE = f"{_LINKS}, {_ASSET_GRID_LINKS}, {_VIDEO_GRID_LINKS}"
 
 MATCH_ASSET_GRID_SQL = f"""
 WITH {_ASSET_GRID_LINKS}

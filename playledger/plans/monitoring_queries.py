@@ -5,8 +5,9 @@
 * ``matcher_hit_rates``        per store and matcher, the plays each matcher resolved in the play-level fact, and
                                their share of the store's plays; a drop points at catalogue gaps.
 * ``play_acceptance_summary``  per store, report and outcome, rows and plays of the play-level fact.
+* ``missing_products``         per store id without a product, the reason and the rows and plays it blocks.
 
-All three are single aggregations with map-side partial counts.
+All are aggregations with map-side partial counts.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playledger.plans import play_log_queries, structuring
+from playledger.operators import gaps, matching
+from playledger.plans import matching_queries, play_log_queries, structuring
 from playledger.plans.report_sql import STRUCTURED_CTE
 from playledger.sources import tables
 
@@ -37,8 +39,8 @@ def off_date_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def matcher_hit_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per store and winning matcher (null: no product): plays, quantity and share of the store's plays."""
-    fact = play_log_queries.enrich_play_logs(spark, tables_dir)
-    counts = fact.groupBy("FKID_DSP", "MATCHING_ALGORITHM").agg(
+    found = play_log_queries.play_products(spark, tables_dir)
+    counts = found.groupBy("FKID_DSP", "MATCHING_ALGORITHM").agg(
         F.count(F.lit(1)).alias("PLAYS"), F.coalesce(F.sum("QUANTITY"), F.lit(0)).cast("bigint").alias("QUANTITY")
     )
     store_total = F.sum("PLAYS").over(Window.partitionBy("FKID_DSP"))
@@ -54,6 +56,18 @@ def play_acceptance_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def missing_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store ids of reports and play logs that found no product, with the reason and what they block."""
+    versions = tables.read_table(spark, tables_dir, "product_versions")
+    reports = matching.attach_products(structuring.structure_tables(spark, tables_dir).stage, versions)
+    columns = ["FKID_DISTRIBUTOR", "FKID_DSP", "TRACK_STORE_ID_DSP", "STREAM_DATE_DSP", "QUANTITY"]
+    unmatched = [
+        rows.where(F.col("FKID_DP_PRODUCT").isNull()).select(*columns)
+        for rows in (reports, play_log_queries.play_products(spark, tables_dir))
+    ]
+    return gaps.missing_products(unmatched[0].unionByName(unmatched[1]), versions)
+
+
 # Independent SQL (DuckDB).
 
 OFF_DATE_ROWS_SQL = f"""
@@ -64,3 +78,32 @@ SELECT s.FILE_NAME, f.report_date AS REPORT_DATE, count(*)::BIGINT AS ROWS,
 FROM structured s JOIN report_files f ON f.file_name = s.FILE_NAME
 GROUP BY s.FILE_NAME, f.report_date
 """
+
+MISSING_PRODUCTS_SQL = f"""
+WITH attached AS ({matching_queries.ATTACH_PRODUCTS_SQL}), {STRUCTURED_CTE}, {play_log_queries.PLAY_PRODUCTS_CTE},
+unmatched AS (
+    SELECT s.FKID_DISTRIBUTOR AS distributor, s.FKID_DSP AS dsp, s.TRACK_STORE_ID_DSP AS id, s.STREAM_DATE_DSP AS day,
+           s.QUANTITY AS quantity
+    FROM structured s JOIN attached a USING (FILE_NAME, ID_STRUCTURING) WHERE a.FKID_DP_PRODUCT IS NULL
+    UNION ALL
+    SELECT distributor_code, dsp_code, track_store_id, stream_date, quantity
+    FROM coded ANTI JOIN winners USING (report_id, play_no)
+), probes AS (SELECT DISTINCT dsp, id, day FROM unmatched),
+judged AS (
+    SELECT p.dsp, p.id, p.day,
+           CASE WHEN p.id IS NULL THEN 'NO_STORE_ID'
+                WHEN count(v.store) = 0 THEN 'UNKNOWN'
+                WHEN count_if(v.ref_type = 'TRACK') = 0 THEN 'NOT_A_TRACK'
+                WHEN NOT bool_or(v.ref_type = 'TRACK' AND coalesce(v.is_deleted = false, false)) THEN 'DELETED'
+                WHEN NOT bool_or(v.ref_type = 'TRACK' AND coalesce(v.is_deleted = false AND p.day BETWEEN
+                                 v.start_date_validity AND v.end_date_validity, false)) THEN 'NOT_VALID'
+                ELSE 'NOT_ROUTED' END AS reason
+    FROM probes p LEFT JOIN store_ids v ON v.store = p.dsp AND v.store_id = p.id
+    GROUP BY p.dsp, p.id, p.day
+)
+SELECT u.distributor AS FKID_DISTRIBUTOR, u.dsp AS FKID_DSP, u.id AS TRACK_STORE_ID_DSP, j.reason AS REASON,
+       count(*)::BIGINT AS ROWS, coalesce(sum(u.quantity), 0)::BIGINT AS PLAYS, min(u.day) AS FIRST_DATE, max(u.day) AS LAST_DATE
+FROM unmatched u JOIN judged j ON j.dsp IS NOT DISTINCT FROM u.dsp AND j.id IS NOT DISTINCT FROM u.id
+ AND j.day IS NOT DISTINCT FROM u.day
+GROUP BY ALL
+"""

@@ -1,18 +1,21 @@
 """Play-level logs of other stores: the store-neutral stage and fact.
 
-Structuring collapses exact repeats within each (store, report), numbers the
-distinct plays 1..N per report in a total order (one range shuffle, as for
+Structuring collapses exact repeats, numbers the distinct plays 1..N per report
+id in a total order (one range shuffle, as for
 report files), pseudonymises client ids and flags missing raw data and
 ingestion errors.  The stage carries the 35 store-neutral columns plus the
 four video-link identifiers the matchers need.
 
 Enrichment resolves a product through one cascade over distinct probes: the
-routed store id, the (ISRC, UPC) pair, the ISRC, the track id of the GRid and,
-for video plays, the track linked through deliveries and registries.  Codes
-are normalised on both sides first (ISRC upper-cased and hyphenated 2-3-2-5,
-UPC padded to 13).  Then come the calendar keys, fourteen dictionaries, the
-not-available sentinel for keys no store sends, audit columns and one reject
-outcome per play.
+store id (routed by distributor and store, then among products uploaded
+directly), the (ISRC, UPC) pair, the alternate ISRC with the UPC, the ISRC, the
+track id of the GRid, for video plays the track linked through deliveries and
+registries, and at last albums by UPC or GRid.  Codes are normalised on both
+sides first (ISRC hyphenated 2-3-2-5, UPC padded to 13).  Then come the
+calendar keys, fourteen dictionaries, the not-available sentinel for keys no
+store sends, audit columns and one reject outcome per play.
+
+Both stages can be stored, and rejected plays retried, like those of reports.
 """
 
 from __future__ import annotations
@@ -20,15 +23,17 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from playledger.functions.checks import category_columns, null_check, positive_check
-from playledger.functions.identifiers import client_pseudonym, grid_track_id, normalise_isrc, normalise_upc
+from playledger.functions.identifiers import client_pseudonym, grid_album_id, grid_track_id, normalise_isrc, normalise_upc
 from playledger.operators import catalogue, cleanse, dictionaries, matching, quality, ranking
 from playledger.operators.conform import enforce_schema
+from playledger.plans.daily import RunFolders, attempt_timestamp, retry_selection
 from playledger.session import materialise
+from playledger.sources import stages
 from playledger.sources.tables import spread
 from playledger.schemas import (
     GENERIC_FACT,
@@ -37,6 +42,7 @@ from playledger.schemas import (
     INGESTION_ERROR_RUNTIME,
     MISSING_RAW_DATA,
     UNDEFINED_KEY,
+    ddl,
 )
 
 #: Play-log columns and the store-neutral names they take, in stage order.
@@ -110,8 +116,33 @@ PLAY_BINDINGS = (
     _binding("t_audio_format_mapping", "AUDIO_FORMAT"),
 )
 
-#: Output columns of the play-level fact: the generic fact, then matching and reject columns.
-PLAY_FACT_EXTRA = ("MATCHING_ALGORITHM", "BLV_ERROR_CATEGORY", "BLV_MESSAGES", "BLV_ERROR", "ID_STRUCTURING", "RETRY_NUMBER")
+#: The play-level fact: the generic fact, then matching and reject columns.
+PLAY_FACT = StructType(
+    GENERIC_FACT.fields
+    + ddl(
+        """
+        MATCHING_ALGORITHM string, BLV_ERROR_CATEGORY string, BLV_MESSAGES array<string>, BLV_ERROR boolean,
+        ID_STRUCTURING bigint, RETRY_NUMBER bigint
+        """
+    ).fields
+)
+#: What tells the rows of the play-level stage and fact apart.
+PLAY_KEYS = ("ID_REPORT", "ID_STRUCTURING")
+
+#: Which catalogue column holds the store id that plays carry, per (distributor, store).
+PLAY_STORE_ROUTING: Mapping[tuple[str, str], str] = {
+    ("label-main", "deezer"): "store_id_deezer",
+    ("label-main", "spotify"): "store_id_spotify",
+    ("label-main", "youtube"): "store_id_youtube",
+    ("label-services", "spotify"): "store_id_spotify",
+}
+#: The same for products uploaded directly, per store and for any distributor.
+DIRECT_STORE_COLUMNS: Mapping[str, str] = {
+    "deezer": "store_id_deezer_direct",
+    "spotify": "store_id_spotify_direct",
+}
+#: Stores whose plays are linked to tracks through their asset or video.
+LINKED_STORES = ("youtube",)
 
 
 def structure_play_logs(plays: DataFrame) -> DataFrame:
@@ -119,7 +150,7 @@ def structure_play_logs(plays: DataFrame) -> DataFrame:
     renamed = spread(plays).select(
         *[F.col(raw).alias(name) for raw, name in STAGE_NAMES.items()],
         *[F.col(raw).alias(name) for raw, name in LINK_NAMES.items()],
-        F.concat_ws("/", F.col("dsp_code"), F.col("report_id").cast("string")).alias("__report"),
+        F.coalesce(F.col("report_id").cast("string"), F.lit("")).alias("__report"),
     )
     order = [c for c in renamed.columns if c != "__report"]
     numbered = ranking.collapse_and_number(renamed, "__report", order, "ID_STRUCTURING")
@@ -133,36 +164,47 @@ def structure_play_logs(plays: DataFrame) -> DataFrame:
     return enforce_schema(staged, PLAY_STAGE)
 
 
-def _normalised_isrc(column: Column) -> Column:
-    return normalise_isrc(F.upper(column))
-
-
 def _code_catalogue(versions: DataFrame) -> DataFrame:
-    """The catalogue with normalised ISRC and UPC, for code matchers."""
-    return versions.withColumns(
-        {"isrc": _normalised_isrc(F.col("isrc")), "upc": normalise_upc(F.col("upc"))}
-    )
+    """The catalogue with normalised codes, for code matchers."""
+    return versions.withColumns({
+        "isrc": normalise_isrc(F.col("isrc")),
+        "isrc_optional": normalise_isrc(F.col("isrc_optional")),
+        "upc": normalise_upc(F.col("upc")),
+    })
 
 
 def play_product_steps(
-    versions: DataFrame, routing: Mapping[tuple[str, str], str]
+    versions: DataFrame,
+    routing: Mapping[tuple[str, str], str] = PLAY_STORE_ROUTING,
+    direct_columns: Mapping[str, str] = DIRECT_STORE_COLUMNS,
 ) -> list[tuple[matching.MatchRule, DataFrame]]:
-    """The play-level cascade, in priority order."""
+    """The play-level matchers, in priority order."""
     codes = _code_catalogue(versions)
     by_track = catalogue.catalogue_by_track_id(versions)
+    store_keys = ("ALIAS_STORE_ID",)
     return [
         (
-            matching.MatchRule("track_store_id", ("ROUTE", "TRACK_STORE_ID"), ("ROUTE", "ALIAS_STORE_ID"), "TRACK", ("ID_TRACK",)),
+            matching.MatchRule("track_store_id", ("ROUTE", "TRACK_STORE_ID"), ("ROUTE", *store_keys), "TRACK", ("ID_TRACK",)),
             catalogue.routed_catalogue(versions, routing),
         ),
+        (
+            matching.MatchRule("direct_store_id", ("DIRECT_ROUTE", "TRACK_STORE_ID"), ("ROUTE", *store_keys), "TRACK", ("ID_TRACK",)),
+            catalogue.routed_catalogue(versions, direct_columns),
+        ),
         (matching.TRACK_BY_ISRC_UPC, catalogue.catalogue_by_isrc_upc(codes)),
+        (matching.TRACK_BY_ALTERNATE_ISRC_UPC, catalogue.catalogue_by_isrc_upc(codes, isrc_column="isrc_optional")),
         (matching.TRACK_BY_ISRC, catalogue.live_catalogue(codes)),
-        (matching.MatchRule("track_id", ("GRID_TRACK",), ("ID_TRACK",), "TRACK"), by_track),
-        (matching.MatchRule("video_link", ("LINK_TRACK",), ("ID_TRACK",), "TRACK"), by_track),
+        (matching.TRACK_BY_GRID, by_track),
+        (matching.MatchRule("video_track", ("LINK_TRACK",), ("ID_TRACK",), "TRACK"), by_track),
+        (matching.ALBUM_BY_UPC, catalogue.catalogue_by_upc(codes)),
+        (matching.ALBUM_BY_GRID, catalogue.catalogue_by_album_id(versions)),
     ]
 
 
-PROBE_COLUMNS = ["ROUTE", "TRACK_STORE_ID", "ISRC", "UPC", "GRID_TRACK", "ASSET_ID", "VIDEO_ID", "CMS_NAME", "DATE_MATCHING"]
+PROBE_COLUMNS = [
+    "ROUTE", "DIRECT_ROUTE", "TRACK_STORE_ID", "ISRC", "UPC", "ID_TRACK", "ID_ALBUM",
+    "ASSET_ID", "VIDEO_ID", "CMS_NAME", "DATE_MATCHING",
+]
 
 
 def link_probes(
@@ -179,27 +221,32 @@ def attach_play_products(
     stage: DataFrame,
     versions: DataFrame,
     video_links: Sequence[tuple[str, DataFrame, Sequence[tuple[str, str]]]],
-    routing: Mapping[tuple[str, str], str] = catalogue.STORE_ID_ROUTING,
+    routing: Mapping[tuple[str, str], str] = PLAY_STORE_ROUTING,
+    direct_columns: Mapping[str, str] = DIRECT_STORE_COLUMNS,
 ) -> DataFrame:
     """Add product key, track duration and the winning matcher to every play (distinct probes only)."""
+    store, linked = F.col("FKID_DSP"), F.col("FKID_DSP").isin(*LINKED_STORES)
+    direct = F.coalesce(F.lit(None).cast("string"), *[F.when(store == dsp, F.lit(column)) for dsp, column in direct_columns.items()])
     keyed = stage.withColumns(
         {
-            "ROUTE": catalogue.route_of(F.col("FKID_DISTRIBUTOR"), F.col("FKID_DSP"), routing),
+            "ROUTE": catalogue.route_of(F.col("FKID_DISTRIBUTOR"), store, routing),
+            "DIRECT_ROUTE": direct,
             "TRACK_STORE_ID": F.col("TRACK_STORE_ID_DSP"),
-            "ISRC": _normalised_isrc(F.col("ISRC_DSP")),
+            "ISRC": normalise_isrc(F.col("ISRC_DSP")),
             "UPC": normalise_upc(F.col("UPC_DSP")),
-            "GRID_TRACK": grid_track_id(F.col("CUSTOM_ID_DSP")),
-            "ASSET_ID": F.col("ASSET_ID_DSP"),
-            "VIDEO_ID": F.col("VIDEO_ID_DSP"),
-            "CMS_NAME": F.col("CMS_NAME_DSP"),
+            "ID_TRACK": grid_track_id(F.col("CUSTOM_ID_DSP")),
+            "ID_ALBUM": grid_album_id(F.col("CUSTOM_ID_DSP")),
+            "ASSET_ID": F.when(linked, F.col("ASSET_ID_DSP")),
+            "VIDEO_ID": F.when(linked, F.col("VIDEO_ID_DSP")),
+            "CMS_NAME": F.when(linked, F.col("CMS_NAME_DSP")),
             "DATE_MATCHING": F.col("STREAM_DATE_DSP"),
         }
     )
     probes = materialise(keyed.select(*PROBE_COLUMNS).distinct(), "play_probes")
     key = matching.probe_key(*[F.col(c) for c in PROBE_COLUMNS]).alias("__key")
     matched = matching.cascade(
-        link_probes(probes, video_links),
-        play_product_steps(versions, routing),
+        materialise(link_probes(probes, video_links), "linked_probes"),
+        play_product_steps(versions, routing, direct_columns),
         [*PROBE_COLUMNS, "LINK_TRACK"],
         extras={"DURATION": "__duration"},
         probes_are_distinct=True,
@@ -207,7 +254,7 @@ def attach_play_products(
     hits = matched.where(F.col(matching.PRODUCT).isNotNull()).select(
         key,
         F.col(matching.PRODUCT).alias("FKID_DP_PRODUCT"),
-        F.col("__duration").cast("decimal(22,8)").alias("TRACK_DURATION"),
+        F.col("__duration").alias("TRACK_DURATION"),
         F.col(matching.ALGORITHM).alias("MATCHING_ALGORITHM"),
     )
     # The struct key compares nulls inside it as equal, so absent probe parts still join back.
@@ -243,6 +290,7 @@ def enrich_play_logs(
     rows = rows.withColumns(
         {
             "RETRY_NUMBER": F.lit(attempt).cast("bigint"),
+            "TRACK_DURATION": F.col("TRACK_DURATION").cast("decimal(22,8)"),
             "PKID_DSP_RAW": F.xxhash64("FKID_DSP", "FKID_DISTRIBUTOR", "ID_REPORT", "ID_STRUCTURING").cast("string"),
         }
     )
@@ -264,12 +312,56 @@ def enrich_play_logs(
     rows = cleanse.fill_not_available(cleanse.audit_columns(cleanse.date_parts(rows), run_timestamp))
     rows = quality.classify_enriching(rows, GENERIC_FACT, GENERIC_FACT_MANDATORY)
     rows = quality.resolve_rejects(rows)
-    contract = StructType(GENERIC_FACT.fields + [
-        StructField("MATCHING_ALGORITHM", GENERIC_STAGE["TRACK_STORE_ID_DSP"].dataType),
-        StructField("BLV_ERROR_CATEGORY", GENERIC_STAGE["TRACK_STORE_ID_DSP"].dataType),
-        StructField("BLV_MESSAGES", GENERIC_STAGE["BLV_MESSAGES_MISSING_RAW_DATA"].dataType),
-        StructField("BLV_ERROR", GENERIC_STAGE["BLV_ERROR_MISSING_RAW_DATA"].dataType),
-        StructField("ID_STRUCTURING", GENERIC_STAGE["ID_STRUCTURING"].dataType),
-        StructField("RETRY_NUMBER", GENERIC_STAGE["ID_STRUCTURING"].dataType),
-    ])
-    return enforce_schema(rows, contract)
+    return enforce_schema(rows, PLAY_FACT)
+
+
+def run_play_logs(
+    spark: SparkSession,
+    folders: RunFolders,
+    plays: DataFrame,
+    versions: DataFrame,
+    entries: DataFrame,
+    dates: DataFrame,
+    video_links: Sequence[tuple[str, DataFrame, Sequence[tuple[str, str]]]],
+    run_timestamp: dt.datetime | None = None,
+    resolve_repeats: bool = False,
+) -> DataFrame:
+    """Structure and enrich play logs, replace both stored stages and return the stored fact.
+
+    Without a ``run_timestamp`` the rows get the newest play-action time, so
+    that a restart over the same logs stores the same rows.
+    """
+    if run_timestamp is None:
+        run_timestamp = plays.agg(F.max("client_action_timestamp")).first()[0]
+    stages.write_stage(structure_play_logs(plays), folders.stage)
+    stage = spark.read.schema(PLAY_STAGE).parquet(folders.stage)
+    fact = enrich_play_logs(stage, versions, entries, dates, video_links, run_timestamp, resolve_repeats=resolve_repeats)
+    stages.write_validated(fact, folders.validated, attempt=0)
+    return stages.read_validated(spark, folders.validated, PLAY_FACT)
+
+
+def retry_play_rejects(
+    spark: SparkSession,
+    folders: RunFolders,
+    versions: DataFrame,
+    entries: DataFrame,
+    dates: DataFrame,
+    video_links: Sequence[tuple[str, DataFrame, Sequence[tuple[str, str]]]],
+    attempt: int,
+    run_timestamp: dt.datetime | None = None,
+    resolve_repeats: bool = False,
+) -> DataFrame:
+    """Enrich the plays that the previous attempt rejected against current lookups and store them as ``attempt``.
+
+    Running an attempt again replaces it.  Without a ``run_timestamp`` the rows
+    get that of the previous attempt.  Returns the attempt as stored.
+    """
+    if attempt < 1:
+        raise ValueError("retries start at attempt 1")
+    validated = stages.read_validated(spark, folders.validated, PLAY_FACT)
+    run_timestamp = run_timestamp or attempt_timestamp(validated, attempt - 1)
+    stage = spark.read.schema(PLAY_STAGE).parquet(folders.stage)
+    selected = materialise(retry_selection(stage, validated, attempt, PLAY_KEYS), "play_retry_selection")
+    fact = enrich_play_logs(selected, versions, entries, dates, video_links, run_timestamp, attempt, resolve_repeats=resolve_repeats)
+    stages.write_validated(fact, folders.validated, attempt)
+    return stages.read_validated(spark, folders.validated, PLAY_FACT).where(F.col("RETRY_NUMBER") == F.lit(attempt))

@@ -35,7 +35,7 @@ QUERIES = [
 
 
 def executed_plan(df) -> str:
-    df.write.format("noop").mode("overwrite").save()
+    df.collect()
     return df._jdf.queryExecution().executedPlan().toString()
 
 
@@ -76,3 +76,16 @@ def test_small_match_tables_are_broadcast(spark, small_dir):
                                    pairs=enriching.file_store_pairs(files))
     plan = fact._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(__key" not in plan
+
+
+def test_play_logs_are_scanned_once_for_all_matchers(spark, small_dir):
+    # The distinct probes are stored, so the plan that matches them no longer reads the logs.
+    files = matching_queries.match_cascade(spark, small_dir).inputFiles()
+    assert files and not [f for f in files if "play_logs" in f]
+
+
+def test_label_checks_need_no_catalogue(spark, small_dir, tmp_path):
+    for name in ("report_files", "report_lines", "mapping_entries", "date_dimension"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{small_dir}/{name}.parquet")
+    for query in (enrichment_queries.check_unmapped, enrichment_queries.fill_undefined, enrichment_queries.unmapped_label_counts):
+        assert query(spark, str(tmp_path)).count()

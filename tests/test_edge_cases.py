@@ -128,6 +128,14 @@ def test_live_means_explicitly_not_deleted(spark):
     assert catalogue.catalogue_for_store(versions, "label-services", "apple-music-demo").count() == 0
 
 
+def test_code_pairs_of_direct_uploads_only(spark):
+    versions = spark.createDataFrame(
+        [_version(n, D(2020, 1, 1), D(2030, 1, 1), n, isrc="i", upc="u") for n in (1, 2)], VERSIONS_SCHEMA
+    ).withColumn("is_direct", F.col("pkid_dp_product") == 1)
+    assert [r.PKID_DP_PRODUCT for r in catalogue.catalogue_by_isrc_upc(versions, direct=True).collect()] == [1]
+    assert [r.PKID_DP_PRODUCT for r in catalogue.catalogue_by_isrc_upc(versions).collect()] == [2]
+
+
 def test_album_rows_are_preferred_for_album_ids(spark):
     versions = spark.createDataFrame(
         [_version(9, D(2020, 1, 1), D(2030, 1, 1), 5, album=40, ref_type="TRACK"),

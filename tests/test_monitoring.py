@@ -25,3 +25,11 @@ def test_play_summaries_add_up(spark, small_dir):
         assert abs(row.s - 1) < 1e-4
     summary = mq.play_acceptance_summary(spark, small_dir)
     assert summary.agg(F.sum("ROWS")).first()[0] == plays
+
+
+def test_missing_products(spark, small_dir, small_duck):
+    df = mq.missing_products(spark, small_dir)
+    got = spark_rows(df)
+    expected = duck_rows(small_duck, mq.MISSING_PRODUCTS_SQL, df.columns)
+    assert multiset_diff(got, expected)[:2] == (0, 0)
+    assert {"NO_STORE_ID", "UNKNOWN", "NOT_VALID", "NOT_ROUTED"} <= {row[3] for row in got}

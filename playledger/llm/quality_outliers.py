@@ -61,7 +61,7 @@ def add_statistics(docs: DataFrame) -> DataFrame:
 
 
 def _quantile(rows: DataFrame, keys: list[str], value: str, share: float, width: float) -> DataFrame:
-    """Per group, the value below which ``share`` of the rows lie, to the nearest ``width``.
+    """Per group, the value up to which more than ``share`` of the rows lie, to the nearest ``width``.
 
     Rows are counted per step of ``width`` first, so a group of any size is a
     short histogram, and reruns give the same value.
@@ -69,7 +69,7 @@ def _quantile(rows: DataFrame, keys: list[str], value: str, share: float, width:
     bins = rows.groupBy(*keys, F.floor(F.col(value) / width).alias("bin")).count()
     group = Window.partitionBy(*keys)
     bins = bins.withColumn("of", F.sum("count").over(group)).withColumn("until", F.sum("count").over(group.orderBy("bin")))
-    return bins.where(F.col("until") >= share * F.col("of")).groupBy(*keys).agg(((F.min("bin") + 0.5) * width).alias(value))
+    return bins.where(F.col("until") > share * F.col("of")).groupBy(*keys).agg(((F.min("bin") + 0.5) * width).alias(value))
 
 
 def _with_factor(groups: DataFrame) -> DataFrame:
@@ -112,7 +112,7 @@ def _beside(rows: DataFrame, groups: DataFrame, keys: list[str], name: str) -> D
 
 
 def judge_quality(
-    docs: DataFrame, compact_share: float = 0.75, rounds: int = 3, cutoff: float = 40.0, with_documents: bool = False
+    docs: DataFrame, compact_share: float = 0.5, rounds: int = 3, cutoff: float = 40.0, with_documents: bool = False
 ) -> DataFrame:
     """One row per document row with its statistics, distance and verdict.
 
@@ -123,7 +123,8 @@ def judge_quality(
 
     The search for the most compact ``compact_share`` of a group starts from
     its medians and takes ``rounds`` concentration steps: estimate, keep the
-    nearest documents, estimate again.  ``cutoff`` is on the scale of a
+    nearest documents, estimate again.  At one half, the estimate holds as long
+    as outliers are the minority of a group.  ``cutoff`` is on the scale of a
     chi-squared variable with one degree of freedom per statistic.
 
     Null and empty texts have no words and fail the base rules.  Null languages

@@ -45,6 +45,19 @@ def test_outliers(make_docs):
     assert kept == {row[0] for row in clean}
 
 
+def test_a_large_minority_of_equal_outliers_is_rejected(make_docs):
+    draw = random.Random(8)
+    words = ["".join(draw.choices("abcdefgh", k=draw.randint(2, 9))) for _ in range(500)]
+    plain = lambda: " ".join(draw.choices(words, k=draw.randint(100, 900)))
+    faulty = " ".join(w.upper() + "!!" for w in draw.choices(words, k=200))
+    clean = [(i, plain(), "en", "a") for i in range(200)] + [(i, plain(), "en", "small") for i in (500, 501)]
+    copies = [(1000 + i, faulty, "en", "a") for i in range(100)] + [(1500, faulty, "en", "small")]
+    # Of two unlike documents, neither is the odd one out.
+    pair = [(2000, plain(), "en", "pair"), (2001, faulty, "en", "pair")]
+    kept = {r.doc_id for r in quality_outliers.keep_good_documents(make_docs([*clean, *copies, *pair])).collect()}
+    assert kept == {row[0] for row in [*clean, *pair]}
+
+
 def test_empty_table(make_docs):
     assert quality_outliers.judge_quality(make_docs([])).count() == 0
     assert quality_outliers.keep_good_documents(make_docs([(1, None, None, None)])).count() == 0

@@ -101,13 +101,15 @@ def near_pairs(prints: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, seed: int = 42) -> DataFrame:
-    """One row per document row: doc_id, row_hash, fingerprint (16 hex digits) and component_id.
+    """One row per document row: doc_id, row_hash, fingerprint (16 hex digits), component and component_id.
 
     Words are runs of non-white-space, A-Z lower-cased.  A text with fewer
     words than a shingle is hashed whole; null and empty texts have fingerprint
-    zero and are linked like any other.  component_id is the smallest doc_id
-    reachable over links of at most two differing bits; null ids are never
-    chosen unless a group has no other.  Repeated rows keep a row each.
+    zero and are linked like any other.  component identifies a group of
+    documents linked by at most two differing bits.  component_id is the
+    smallest doc_id in it; null ids are never chosen unless a group has no
+    other, and groups that share an id may share it.  Repeated rows keep a row
+    each.
     """
     prints = materialise(add_fingerprints(docs, shingle, seed), "fingerprints")
     groups = materialise(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")), "distinct_fingerprints")
@@ -115,9 +117,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, seed: int = 42) -> DataFr
     tied = groups.join(found, groups["fingerprint"] == found["node"], "left")
     tied = materialise(tied.select("fingerprint", "least_id", F.coalesce("component", "fingerprint").alias("component")), "fingerprint_groups")
     ids = tied.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    named = materialise(tied.join(ids, "component").select("fingerprint", "component_id"), "fingerprint_components")
+    named = materialise(tied.join(ids, "component").select("fingerprint", "component", "component_id"), "fingerprint_components")
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
-    return prints.join(named, "fingerprint").select("doc_id", "row_hash", digits.alias("fingerprint"), "component_id")
+    return prints.join(named, "fingerprint").select("doc_id", "row_hash", digits.alias("fingerprint"), "component", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = 3, seed: int = 42) -> DataFrame:
@@ -125,10 +127,10 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 3, seed: int = 42) -> Dat
 
     Rows that repeat an id are told apart by their text; of full copies one stays.
     """
-    members = materialise(near_duplicates(docs, shingle, seed).select("doc_id", "row_hash", "component_id"), "duplicate_groups")
-    chosen = members.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    rows = chosen.groupBy("doc_id", "component_id").agg(F.min("row_hash").alias("row_hash"), F.count(F.lit(1)).alias("n"))
-    rows = materialise(rows, "chosen_documents")
+    members = materialise(near_duplicates(docs, shingle, seed).select("doc_id", "row_hash", "component"), "duplicate_groups")
+    copies = members.groupBy("component", "doc_id", "row_hash").agg(F.count(F.lit(1)).alias("n"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_hash", "n"))
+    rows = materialise(copies.groupBy("component").agg(first.alias("first")).select("first.*"), "chosen_documents")
     once = rows.where("n = 1").select("doc_id", "row_hash")
     gone = members.join(once, members["doc_id"].eqNullSafe(once["doc_id"]) & (members["row_hash"] == once["row_hash"]), "left_anti")
     kept = remove_rows(docs, gone.distinct())

@@ -82,6 +82,14 @@ def test_one_document_of_each_group_stays(make_docs, odd_rows):
     assert {4, 7, 8} <= {r.doc_id for r in rows}
 
 
+def test_unrelated_texts_stay_whatever_their_ids(make_docs, odd_rows):
+    unrelated = [" ".join(f"{name}{i}" for i in range(50)) for name in "abcd"]
+    rows = [*odd_rows, *[(None, text, "en", "a") for text in [*unrelated, unrelated[0]]]]
+    kept = [(r.doc_id, r.text) for r in simhash.keep_one_per_group(make_docs(rows)).collect()]
+    assert sorted(text for i, text in kept if i is None) == sorted([*unrelated, "no id at all"])
+    assert sorted(text for i, text in kept if i == 6) == sorted(row[1] for row in odd_rows if row[0] == 6)
+
+
 def test_empty_table(make_docs):
     assert simhash.near_duplicates(make_docs([])).count() == 0
     assert simhash.keep_one_per_group(make_docs([])).count() == 0

@@ -2,7 +2,9 @@
 
 The file list (``report_files``) is the stream.  Each micro-batch structures the
 listed files whose lines have all landed, with the same code as the batch job;
-the others wait for a later batch or run.  A file's
+the others wait for a later batch or run.  A file that has got more lines since
+it was structured is structured again, and its new rows replace the earlier
+ones when the output is read.  A file's
 rows and row ids depend only on that file's own lines, so the stream yields
 the same structured stage as one batch run, whatever the arrival order.
 
@@ -21,9 +23,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from playledger.plans import structuring
 from playledger.schemas import STRUCTURED_STAGE_WITH_FILE, ddl
@@ -47,34 +51,38 @@ LISTED = ddl(
     report_date date, received_at timestamp, batch int
     """
 )
-STRUCTURED_FILES = ddl("file_name string, batch int")
+#: The files that each batch has structured, with the number of lines that each had.
+STRUCTURED_FILES = ddl("file_name string, lines long, batch int")
 
 
 def _complete_files(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Names of the given files whose lines are all there: numbered from 1 without a gap."""
+    """Names and line counts of the given files whose lines are numbered from 1 without a gap."""
     own = lines.join(files.select("file_name"), "file_name", "left_semi")
     counts = own.groupBy("file_name").agg(F.max("line_no").alias("last"), F.count_distinct("line_no").alias("lines"))
-    return counts.where(F.col("last") == F.col("lines")).select("file_name")
+    return counts.where(F.col("last") == F.col("lines")).select("file_name", "lines")
 
 
 def structure_waiting_files(spark: SparkSession, read_lines: Callable[[], DataFrame], output_dir: str, batch: int) -> None:
-    """Structure every listed file that is complete and that no other batch has structured.
+    """Structure every listed file that has no gap and more lines than any other batch has structured.
 
-    Files without all their lines go on waiting.  The batch's output is always
+    The end of a file can land late, so files already structured are counted again.
+    Files with a gap go on waiting.  The batch's output is always
     replaced, and its files are recorded last, so it can be stopped anywhere
     and run again.
     """
     listed = spark.read.schema(LISTED).parquet(f"{output_dir}/listed")
     done = spark.read.schema(STRUCTURED_FILES).parquet(f"{output_dir}/structured_files").where(F.col("batch") != batch)
-    waiting = listed.join(done, "file_name", "left_anti").drop("batch").dropDuplicates(["file_name"])
+    before = done.groupBy("file_name").agg(F.coalesce(F.max("lines"), F.lit(0)).alias("before"))
+    files = listed.drop("batch").dropDuplicates(["file_name"])
     lines = read_lines()
-    ready = materialise(waiting.join(_complete_files(lines, waiting), "file_name", "left_semi"), "ready_files")
-    result = structuring.structure_reports(ready, lines.join(ready.select("file_name"), "file_name", "left_semi"))
+    counted = files.join(_complete_files(lines, files), "file_name").join(before, "file_name", "left")
+    ready = materialise(counted.where("before is null or lines > before").drop("before"), "ready_files")
+    result = structuring.structure_reports(ready.drop("lines"), lines.join(ready.select("file_name"), "file_name", "left_semi"))
     folder = f"batch={batch}"
     result.stage.write.mode("overwrite").parquet(f"{output_dir}/structured/{folder}")
     result.corrupt_lines.write.mode("overwrite").parquet(f"{output_dir}/corrupt_lines/{folder}")
     result.summary.write.mode("overwrite").json(f"{output_dir}/ingestion_summary/{folder}")
-    ready.select("file_name").write.mode("overwrite").parquet(f"{output_dir}/structured_files/{folder}")
+    ready.select("file_name", "lines").write.mode("overwrite").parquet(f"{output_dir}/structured_files/{folder}")
 
 
 def _batch_writer(read_lines: Callable[[], DataFrame], output_dir: str):
@@ -128,9 +136,27 @@ def start_report_stream(
     return writer.start()
 
 
+def without_replaced(rows: DataFrame, output_dir: str) -> DataFrame:
+    """Rows of one of the stream's outputs, without those of files that a later batch has structured again.
+
+    ``rows`` has the file name and the batch, as read from the output's folder.
+    """
+    try:
+        done = rows.sparkSession.read.schema(STRUCTURED_FILES).parquet(f"{output_dir}/structured_files")
+    except AnalysisException as error:
+        # Streams of delivered text files see each file once and keep no such list.
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return rows
+    latest = done.groupBy(F.col("file_name").alias("__file")).agg(F.max(F.struct("lines", "batch"))["batch"].alias("__batch"))
+    joined = rows.join(latest, F.col("file_name") == F.col("__file"), "left")
+    return joined.where("__batch is null or __batch = batch").drop("__file", "__batch")
+
+
 def read_streamed_stage(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The structured stage appended by the stream, in stage column order."""
-    stage = spark.read.schema(STRUCTURED_STAGE_WITH_FILE).parquet(f"{output_dir}/structured")
+    """The structured stage written by the stream, in stage column order, with the latest rows of each file."""
+    schema = StructType([*STRUCTURED_STAGE_WITH_FILE.fields, STRUCTURED_FILES["batch"]])
+    stage = without_replaced(spark.read.schema(schema).parquet(f"{output_dir}/structured"), output_dir)
     return stage.select(*STRUCTURED_STAGE_WITH_FILE.fieldNames())
 
 

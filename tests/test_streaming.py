@@ -52,6 +52,25 @@ def test_lines_that_land_late_are_not_lost(spark, small_dir, tmp_path):
     assert sorted(streamed, key=repr) == sorted(batch, key=repr) and streamed
 
 
+def test_the_end_of_a_file_may_land_late(spark, small_dir, tmp_path):
+    from playledger.plans import structuring
+
+    files = tables.read_table(spark, small_dir, "report_files").orderBy("file_name").limit(2)
+    lines = tables.read_table(spark, small_dir, "report_lines").join(files.select("file_name"), "file_name", "left_semi")
+    name = min(r.file_name for r in files.collect())
+    listing, landed, output = str(tmp_path / "files"), str(tmp_path / "lines"), str(tmp_path / "out")
+    late = (lines["file_name"] == name) & (lines["line_no"] > 5)
+    files.write.parquet(listing)
+    for part in (lines.where(~late), lines.where(late)):
+        part.write.mode("append").parquet(landed)
+        report_stream.start_report_stream(spark, listing, lambda: spark.read.parquet(landed), output, "*.parquet").awaitTermination()
+    batch = structuring.structure_reports(files, lines)
+    streamed = spark_rows(report_stream.read_streamed_stage(spark, output))
+    assert sorted(streamed, key=repr) == sorted(spark_rows(batch.stage), key=repr) and streamed
+    summary = report_stream.without_replaced(spark.read.json(f"{output}/ingestion_summary"), output)
+    assert sorted(spark_rows(summary.select(batch.summary.columns)), key=repr) == sorted(spark_rows(batch.summary), key=repr)
+
+
 def test_delivered_files_read_like_the_lines_table(spark, small_dir, tmp_path):
     from playledger.plans import structuring
     from playledger.sources import reports

@@ -10,6 +10,7 @@ pages is above one half.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +27,6 @@ class Rule:
     path: str
 
 
-#: Segments of a path that get a level of the tree each; the rest of a deeper path is one further segment.
-LEVELS = 4
-
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -50,40 +48,61 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return found
 
 
-def add_templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """Add ``template`` to rows with host and path, one tree level at a time.
+def literal_segments(counts: DataFrame, min_pages: int, section_pages: int, z_limit: float) -> DataFrame:
+    """Of the counted segments (host, template, segment, n, labelled, bad), those that stay literal.
 
-    Digits are generalised first.  A segment then stays literal if enough of
-    the pages below its parent have it; any other becomes ``*``.
+    A segment needs ``min_pages``.  It then stays if the level below its parent
+    varies little, with as many pages per segment on average; if it has
+    ``section_pages`` itself; or if the blocked share of its labelled pages
+    differs from that of its siblings by more than ``z_limit`` standard errors.
+    """
+    sums = [F.sum(name).alias(f"all_{name}") for name in ("n", "labelled", "bad")]
+    levels = counts.groupBy("host", "template").agg(*sums, F.count(F.lit(1)).alias("segments"))
+    steady = F.col("all_n") >= min_pages * F.col("segments")
+    others = F.col("all_labelled") - F.col("labelled")
+    apart = F.abs(F.try_divide("bad", "labelled") - F.try_divide(F.col("all_bad") - F.col("bad"), others))
+    pooled = F.try_divide("all_bad", "all_labelled")
+    error = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1.0), "labelled") + F.try_divide(F.lit(1.0), others)))
+    differs = (F.col("labelled") >= min_pages) & (apart > z_limit * error)
+    kept = counts.where(F.col("n") >= min_pages).join(levels, ["host", "template"])
+    kept = kept.where(steady | (F.col("n") >= section_pages) | F.coalesce(differs, F.lit(False)))
+    return kept.select("host", "template", "segment", F.lit(True).alias("literal"))
+
+
+def add_templates(pages: DataFrame, min_pages: int, section_pages: int, z_limit: float) -> DataFrame:
+    """Add ``template`` to rows with host, path and match, one tree level at a time, down to the last segment.
+
+    Digits are generalised first.  Segments that ``literal_segments`` doesn't
+    keep become ``*``.  Each level is stored, so the plan stays short.
     """
     parts = F.filter(F.split("path", "/"), lambda x: x != "")
-    tail = F.array_join(F.slice(parts, LEVELS + 1, 1_000_000_000), "/")
-    segments = F.concat(F.slice(parts, 1, LEVELS), F.when(tail != "", F.array(tail)).otherwise(F.array().cast("array<string>")))
-    rows = pages.withColumn("segments", F.transform(segments, lambda x: F.regexp_replace(x, "[0-9]+", "{n}")))
-    rows = rows.withColumn("template", F.lit(""))
-    for level in range(LEVELS + 1):
-        rows = rows.withColumn("segment", F.get("segments", F.lit(level)))
-        below = rows.where(F.col("segment").isNotNull())
-        counts = below.groupBy("host", "template", "segment").agg(F.count(F.lit(1)).alias("n"))
-        parents = counts.groupBy("host", "template").agg(F.sum("n").alias("of"))
-        literal = (
-            counts.where(F.col("n") >= min_pages)
-            .join(parents, ["host", "template"])
-            .where(F.col("n") >= min_share * F.col("of"))
-            .select("host", "template", "segment", F.lit(True).alias("literal"))
-        )
-        literal = materialise(literal, f"literal_segments_{level}")
-        step = F.when(F.col("segment").isNull(), "").when(F.col("literal"), F.concat(F.lit("/"), "segment")).otherwise("/*")
-        rows = rows.join(literal, ["host", "template", "segment"], "left")
-        rows = rows.withColumn("template", F.concat("template", step)).drop("literal", "segment")
-    return rows.drop("segments")
+    rows = pages.withColumn("segments", F.transform(parts, lambda x: F.regexp_replace(x, "[0-9]+", "{n}")))
+    rows = materialise(rows.withColumn("template", F.lit("")), "url_segments")
+    finished, level = [], 0
+    while True:
+        finished.append(rows.where(F.size("segments") <= level))
+        rows = rows.where(F.size("segments") > level).withColumn("segment", F.get("segments", F.lit(level)))
+        bad = F.count(F.when(F.col("match.action") == "block", 1)).alias("bad")
+        counts = rows.groupBy("host", "template", "segment").agg(F.count(F.lit(1)).alias("n"), F.count("match").alias("labelled"), bad)
+        counts = materialise(counts, f"segment_counts_{level}")
+        if counts.groupBy("host", "template").agg(F.sum("n").alias("n")).where(F.col("n") >= min_pages).isEmpty():
+            # No parent has enough pages for a literal segment, here or further down.
+            rest = F.repeat(F.lit("/*"), F.size("segments") - level)
+            finished.append(rows.withColumn("template", F.concat("template", rest)).drop("segment"))
+            break
+        literal = materialise(literal_segments(counts, min_pages, section_pages, z_limit), f"literal_segments_{level}")
+        step = F.when(F.col("literal"), F.concat(F.lit("/"), "segment")).otherwise("/*")
+        rows = rows.join(literal, ["host", "template", "segment"], "left").withColumn("template", F.concat("template", step))
+        rows = materialise(rows.drop("literal", "segment"), f"url_templates_{level}")
+        level += 1
+    return reduce(DataFrame.unionByName, finished).drop("segments")
 
 
 def judge_urls(
     pages: DataFrame,
     rules: list[Rule],
     min_pages: int = 3,
-    min_share: float = 0.02,
+    section_pages: int = 30,
     smoothing: float = 4.0,
     z_limit: float = 1.96,
 ) -> DataFrame:
@@ -101,7 +120,7 @@ def judge_urls(
     host, path = url_parts(F.col("url"))
     judged = pages.select("page_id", host.alias("host"), path.alias("path"))
     judged = judged.withColumn("match", matching_rule(F.col("host"), F.col("path"), rules))
-    rows = materialise(add_templates(judged, min_pages, min_share), "url_templates")
+    rows = add_templates(judged, min_pages, section_pages, z_limit)
 
     blocked = F.sum((F.col("match.action") == "block").cast("double"))
     branches = rows.groupBy("host", "template").agg(F.count("match").alias("n"), F.coalesce(blocked, F.lit(0.0)).alias("bad"))

@@ -45,6 +45,22 @@ def test_templates_learn_from_ruled_pages(spark):
     assert {r.template for r in got} == {"/ads/{n}.html", "/news/{n}.html"}
 
 
+def test_a_blocked_section_among_many_is_found(spark):
+    names = [a + b for a in "abcdefgh" for b in "abcdefgh"]
+    rules = [Rule("block", "a.net", "/aa/1"), *[Rule("allow", "a.net", f"/{name}/") for name in names[1:20]]]
+    got = judged(spark, [f"http://a.net/{name}/{i}.html" for name in names for i in range(30)], rules)
+    assert {r.path.split("/")[1] for r in got if r.verdict == "block"} == {"aa"}
+    assert all(r.verdict == "block" for r in got if r.path.startswith("/aa/"))
+
+
+def test_branches_that_differ_deep_down_are_told_apart(spark):
+    rules = [Rule("block", "a.net", "/a/b/c/d/e/ads/x"), Rule("allow", "a.net", "/a/b/c/d/e/news/")]
+    ends = [a + b + c for a in "xyz" for b in "abcdefgh" for c in "abc"]
+    got = judged(spark, [f"http://a.net/a/b/c/d/e/{part}/{end}" for part in ("ads", "news") for end in ends], rules)
+    assert {(r.path.split("/")[6], r.verdict) for r in got} == {("ads", "block"), ("news", "allow")}
+    assert {r.template for r in got} == {"/a/b/c/d/e/ads/*", "/a/b/c/d/e/news/*"}
+
+
 def test_no_pages(spark):
     assert judged(spark, [None], [])[0].verdict == "allow"
     assert judge_urls(spark.createDataFrame([], PAGES), URL_RULES).count() == 0

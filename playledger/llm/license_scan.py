@@ -17,6 +17,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+BSD_OPENING = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
+    " the following conditions are met:"
+)
+BSD_CLAUSES = (
+    " Redistributions of source code must retain the above copyright notice, this list of conditions and the following"
+    " disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and"
+    " the following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+BSD_THIRD_CLAUSE = (
+    " Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote"
+    " products derived from this software without specific prior written permission."
+)
 #: Public license notices by SPDX identifier, in their usual short forms and headers.
 NOTICES = {
     "MIT": [
@@ -31,35 +44,67 @@ NOTICES = {
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance"
         " with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
-        " Public License as published by the Free Software Foundation, either version 3 of the License, or (at your"
-        " option) any later version.",
-    ],
-    "BSD-3-Clause": [
-        "Released under the BSD 3-Clause License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
-        " the following conditions are met:",
-    ],
+    **{
+        license_id: [
+            f"This work is licensed under the GNU {name} License, version {version.removesuffix('.0')}.",
+            f"This {kind} is free software{mark} you can redistribute it and/or modify it under the terms of the GNU {name}"
+            f" License as published by the Free Software Foundation, either version {version.removesuffix('.0')} of the"
+            " License, or (at your option) any later version.",
+        ]
+        for license_id, name, version, kind, mark in [
+            ("GPL-2.0", "General Public", "2.0", "program", ";"),
+            ("GPL-3.0", "General Public", "3.0", "program", ":"),
+            ("LGPL-2.0", "Library General Public", "2.0", "library", ";"),
+            ("LGPL-2.1", "Lesser General Public", "2.1", "library", ";"),
+            ("LGPL-3.0", "Lesser General Public", "3.0", "program", ":"),
+            ("AGPL-3.0", "Affero General Public", "3.0", "program", ":"),
+        ]
+    },
+    # The opening that the BSD licenses share; the clauses after it tell them apart.
+    "BSD": [BSD_OPENING],
+    "BSD-2-Clause": ["Released under the BSD 2-Clause License.", BSD_OPENING + BSD_CLAUSES],
+    "BSD-3-Clause": ["Released under the BSD 3-Clause License.", BSD_OPENING + BSD_CLAUSES + BSD_THIRD_CLAUSE],
+    "MPL-1.1": ["The contents of this file are subject to the Mozilla Public License Version 1.1"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License.", "Licensed under CC BY 4.0."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
+    **{
+        f"CC-{code}-4.0": [
+            f"This work is licensed under a Creative Commons {name} 4.0 International License.",
+            f"Licensed under CC {code} 4.0.",
+        ]
+        for code, name in [
+            ("BY", "Attribution"),
+            ("BY-SA", "Attribution-ShareAlike"),
+            ("BY-NC", "Attribution-NonCommercial"),
+            ("BY-ND", "Attribution-NoDerivatives"),
+            ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+            ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+        ]
+    },
 }
-#: Every notice above has one of these where its block starts.
-OPENING = r"(?i)\b(?:licen[sc]ed under|released under the|permission is hereby granted|redistribution and use|free software: you|subject to the terms)"
+#: Single words at which a block is proposed.  Every notice has one, and the longer ones have several.
+ANCHOR = r"(?i)\b(?:licen[sc]ed?|released|hereby|sublicen[sc]e|redistributions?|redistribute)\b"
+#: Words that name a license or its version: a notice that differs in one of them is another license's.
+NAMING = re.compile(
+    r"\d|^(?:affero|apache|bsd|cc|creative|gnu|lesser|library|mit|mozilla)$"
+    r"|^by(?:-|$)|attribution|non-?commercial|no-?deriv|share-?alike"
+)
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
 
 
+def anchor_word(found: re.Match) -> str:
+    """The anchor in lower case and one spelling."""
+    return found[0].lower().replace("licenc", "licens")
+
+
 class Notice:
     """One wording of a license with a compressor that knows it."""
 
     def __init__(self, license_id: str, text: str):
         self.license_id, self.text = license_id, text
         self.words = WORD.findall(text.lower())
-        opening = re.search(OPENING, text)
-        self.lead = len(WORD.findall(text[: opening.start()])) if opening else 0
+        self.leads: dict[str, int] = {}
+        for anchor in re.finditer(ANCHOR, text):
+            self.leads.setdefault(anchor_word(anchor), len(WORD.findall(text[: anchor.start()])))
         known = zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self.compressor = zstandard.ZstdCompressor(level=3, dict_data=known)
 
@@ -68,21 +113,39 @@ class Notice:
         return 1 - len(self.compressor.compress(block.lower().encode("utf-8", "surrogatepass"))) / plain
 
 
-def block_at(text: str, words: list[tuple[int, int]], first: int, notice: Notice) -> tuple[int, int]:
-    """Start and end of the words at which the notice would stand, if its opening is at word ``first``."""
-    start = max(first - notice.lead, 0)
+def block_at(text: str, words: list[tuple[int, int]], first: int, lead: int, notice: Notice) -> tuple[int, int]:
+    """Start and end of the words at which the notice would stand, if its word number ``lead`` is at word ``first``."""
+    start = max(first - lead, 0)
     stop = min(start + len(notice.words), len(words))
     return words[start][0], words[stop - 1][1]
 
 
-def scan_licenses(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, candidates: int = 3, most_differences: float = 0.15) -> DataFrame:
+def compare_words(known: list[str], words: list[str]) -> tuple[int, int, int, bool]:
+    """Words missing from and added to a known notice, the words used up to its end, and whether a difference names a license or version.
+
+    Words after the last common one belong to the text around the notice.
+    Whole numbers that are only added number its clauses.
+    """
+    codes = SequenceMatcher(None, known, words, autojunk=False).get_opcodes()
+    used = max((d for kind, *_, d in codes if kind == "equal"), default=0)
+    missing, added, named = 0, 0, False
+    for kind, a, b, c, d in codes:
+        if kind != "equal":
+            other = words[c : min(d, used)]
+            missing, added = missing + b - a, added + len(other)
+            named = named or any(map(NAMING.search, known[a:b])) or (c > 0 and any(NAMING.search(w) for w in other if not w.isdigit()))
+    return missing, added, used, named
+
+
+def scan_licenses(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, candidates: int = 8, most_differences: float = 0.15) -> DataFrame:
     """One row per notice found: doc_id, license, start, length (characters), saving, words_missing and words_added.
 
-    Blocks start at the openings of license wordings, anywhere in the text.  A
-    block is compressed with each notice as raw dictionary; of the
-    ``candidates`` largest savings, the wording with the fewest differing words
-    wins if they are at most ``most_differences`` of its words.  Of equal ones,
-    the longer notice wins, then the first license by name.
+    Blocks are laid around single words of license wordings, anywhere in the
+    text.  A block is compressed with each notice as raw dictionary.  Of the
+    ``candidates`` largest savings, those stay that differ in at most
+    ``most_differences`` of their words, none of which names a license or a
+    version.  The one with the most words in common, less the differing ones,
+    wins; of equal ones, the longer notice, then the first license by name.
 
     Null and empty texts have no rows.  Repeated rows are reported each.
     Other columns are ignored.
@@ -97,21 +160,23 @@ def scan_licenses(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, cand
                 done = -1
                 spans = [m.span() for m in WORD.finditer(text)]
                 starts = {start: i for i, (start, _) in enumerate(spans)}
-                for opening in re.finditer(OPENING, text):
-                    first = starts.get(opening.start())
-                    if first is None or opening.start() < done:
+                for anchor in re.finditer(ANCHOR, text):
+                    first, word = starts.get(anchor.start()), anchor_word(anchor)
+                    if first is None or anchor.start() < done:
                         continue
-                    blocks = [(notice, *block_at(text, spans, first, notice)) for notice in known]
+                    blocks = [(n, *block_at(text, spans, first, n.leads[word], n)) for n in known if word in n.leads]
                     sizes = {(a, b): len(plain.compress(text[a:b].lower().encode("utf-8", "surrogatepass"))) for _, a, b in blocks}
                     ranked = sorted(((notice.saving(text[a:b], sizes[a, b]), i) for i, (notice, a, b) in enumerate(blocks)), reverse=True)
                     found = []
                     for saving, i in ranked[:candidates]:
                         notice, a, b = blocks[i]
-                        words = WORD.findall(text[a:b].lower())
-                        same = sum(m.size for m in SequenceMatcher(None, notice.words, words, autojunk=False).get_matching_blocks())
-                        missing, added = len(notice.words) - same, len(words) - same
-                        if missing + added <= most_differences * len(notice.words):
-                            found.append(((missing + added) / len(notice.words), -len(notice.words), notice.license_id, a, b - a, saving, missing, added))
+                        # Added words push the end of the notice back.
+                        at, most = max(first - notice.leads[word], 0), int((1 + most_differences) * len(notice.words))
+                        own = spans[at : at + most]
+                        missing, added, used, named = compare_words(notice.words, [text[x:y].lower() for x, y in own])
+                        b = own[used - 1][1]
+                        if not named and missing + added <= most_differences * len(notice.words):
+                            found.append((2 * missing + added - len(notice.words), -len(notice.words), notice.license_id, a, b - a, saving, missing, added))
                     if found:
                         _, _, name, start, length, saving, missing, added = min(found)
                         rows.append((doc_id, name, start, length, saving, missing, added))
@@ -122,6 +187,6 @@ def scan_licenses(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, cand
     id_type = docs.schema["doc_id"].dataType
     found = {"doc_id": to_arrow_type(id_type), "license": pa.string(), "start": pa.int64(), "length": pa.int64()}
     schema = pa.schema({**found, "saving": pa.float64(), "words_missing": pa.int64(), "words_added": pa.int64()})
-    return docs.where(F.col("text").rlike(OPENING)).select("doc_id", "text").mapInArrow(
+    return docs.where(F.col("text").rlike(ANCHOR)).select("doc_id", "text").mapInArrow(
         scanned, f"doc_id {id_type.simpleString()}, license string, start long, length long, saving double, words_missing long, words_added long"
     )

@@ -21,6 +21,23 @@ def test_notices_are_found_with_small_changes_only(make_docs, odd_rows):
     assert scan_licenses(make_docs([])).count() == 0
 
 
+def test_neighbouring_licenses_are_told_apart(make_docs):
+    gpl = NOTICES["GPL-3.0"][1]
+    texts = {
+        "AGPL-3.0": gpl.replace("GNU General", "GNU Affero General"),
+        "LGPL-3.0": gpl.replace("GNU General", "GNU Lesser General"),
+        "GPL-2.0": gpl.replace("software:", "software;").replace("version 3", "version 2"),
+        "BSD-2-Clause": NOTICES["BSD-2-Clause"][1] + " This software is provided as is, without any warranty." * 5,
+        "BSD-3-Clause": NOTICES["BSD-3-Clause"][1].replace(" Redistributions of", "\n1. Redistributions of").replace(" Redistributions in", "\n2. Redistributions in").replace(" Neither", "\n3. Neither"),
+        "Apache-2.0": "Licensed\nunder  the Apache License,\n Version 2.0.",
+        "MIT": NOTICES["MIT"][1].replace("is hereby granted", "is hereby given"),
+        # No license has this name or this version.
+        None: gpl.replace("version 3", "version 7"),
+    }
+    got = scan_licenses(make_docs([(i, text, "en", "a") for i, text in enumerate(texts.values())])).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == [(i, name) for i, name in enumerate(texts) if name]
+
+
 def test_preferences(spark):
     # Conversations made up for the test.
     shared = [(0, "system", "Be brief."), (1, "user", "Hello?")]

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.llm import graph_search, katz, license_scan, packing, quality_outliers, simhash, source_mixing, toxicity, url_templates
+from playledger.llm import graph_search, katz, license_scan, packing, passage_index, quality_outliers, simhash, source_mixing, toxicity, url_templates
 from playledger.llm.url_templates import Rule
 
 #: Hosts and paths whose verdict is known.
@@ -78,3 +78,14 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which pages may be kept, judging by their urls?"""
     return url_templates.judge_urls(_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents repeat ten words or more of a benchmark item, how many words, and of which items?"""
+    found = passage_index.find_test_passages(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    items = F.array_join(F.array_sort(F.transform("items", lambda item: item.cast("string"))), ",")
+    return found.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(items.cast("binary"), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"), "spans",
+    )

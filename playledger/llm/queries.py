@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.llm import graph_search, katz, license_scan, packing, passage_index, quality_outliers, simhash, source_mixing, toxicity, url_templates
+from playledger.llm import filter_audit, graph_search, katz, license_scan, packing, passage_index, quality_outliers, simhash, source_mixing, toxicity, url_templates
 from playledger.llm.url_templates import Rule
 
 #: Hosts and paths whose verdict is known.
@@ -89,3 +89,8 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(items.cast("binary"), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"), "spans",
     )
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What does each of five filters remove, alone and after others, in every order?"""
+    return filter_audit.audit_filters(spark, f"{tables_dir}/documents.parquet", _table(spark, tables_dir, "labels"))

@@ -93,4 +93,5 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What does each of five filters remove, alone and after others, in every order?"""
-    return filter_audit.audit_filters(spark, f"{tables_dir}/documents.parquet", _table(spark, tables_dir, "labels"))
+    # A stream takes a single file only as a pattern.
+    return filter_audit.audit_filters(spark, f"{tables_dir}/documents.parque[t]", _table(spark, tables_dir, "labels"))

@@ -134,7 +134,7 @@ def report(spark: SparkSession, output_dir: str) -> DataFrame:
         rows(removed & F.col("toxic")).alias("toxic_lost"),
     )
     every_order = counts.groupBy("part", "filter").agg(F.sum("removed").alias("shapley"))
-    return counts.join(every_order, ["part", "filter"])
+    return counts.join(every_order, ["part", "filter"]).select("part", "filter_order", "step", *counts.columns[4:], "shapley", "filter")
 
 
 def audit_filters(spark: SparkSession, docs_path: str, labels: DataFrame, output_dir: str | None = None, batches: int = 4) -> DataFrame:

@@ -1,18 +1,19 @@
 """The daily job: structure and enrich every listed report file, retry rejects, report outcomes.
 
-Outputs under one folder:
+Each run stores its outputs in a folder of its own and publishes them together
+(see ``sources.generations``):
 
-* ``structured``         the structured stage (replaced on every run)
-* ``corrupt_lines``      quarantined malformed lines (replaced)
-* ``ingestion_summary``  one JSON record per file (replaced)
+* ``structured``         the structured stage
+* ``corrupt_lines``      quarantined malformed lines
+* ``ingestion_summary``  one JSON record per file
 * ``validated``          the validated fact, partitioned by ``BLV_ERROR`` then
-                         ``RETRY_NUMBER``; attempt 0 replaces it, attempt n
+                         ``RETRY_NUMBER``; attempt n is added to it later, and
                          replaces only attempt n
 
-Restarts: every write replaces its target, and the default run timestamp is
-derived from the inputs (the newest arrival time), so a run that stops at any
-point and is started again with the same inputs ends with exactly the stages of
-one uninterrupted run.  Executor loss inside a run is absorbed by Spark's task
+Restarts: a run that stops leaves the earlier outputs in force, and the default
+run timestamp is derived from the inputs (the newest arrival time), so a run that
+is started again with the same inputs ends with exactly the stages of one
+uninterrupted run.  Executor loss inside a run is absorbed by Spark's task
 retries; the row-id materialisation sits in the shared checkpoint folder.
 """
 
@@ -29,14 +30,14 @@ from playledger.operators.ranking import top_per_group
 from playledger.plans import enriching, structuring
 from playledger.schemas import dictionary_fields, VALIDATED_FACT
 from playledger.session import materialise
-from playledger.sources import stages, tables
+from playledger.sources import generations, stages, tables
 
 KEYS = ("FILE_NAME", "ID_STRUCTURING")
 
 
 @dataclass(frozen=True)
 class RunFolders:
-    """Where one daily run keeps its stages."""
+    """Where one run keeps its stages."""
 
     root: str
 
@@ -57,6 +58,14 @@ class RunFolders:
         return f"{self.root}/validated"
 
 
+def published_folders(spark: SparkSession, output_dir: str) -> RunFolders:
+    """The stages in force under the output folder of the daily run."""
+    folder = generations.latest(spark, output_dir).folder
+    if folder is None:
+        raise ValueError(f"{output_dir} has no stored daily run")
+    return RunFolders(folder)
+
+
 def run_daily_reports(
     spark: SparkSession,
     tables_dir: str,
@@ -64,7 +73,8 @@ def run_daily_reports(
     run_timestamp: dt.datetime | None = None,
 ) -> DataFrame:
     """Structure and enrich every listed file, store all stages, return the stored validated dataset."""
-    folders = RunFolders(output_dir)
+    before = generations.latest(spark, output_dir)
+    folders = RunFolders(generations.new_folder(output_dir))
     files = tables.read_table(spark, tables_dir, "report_files")
     lines = tables.read_table(spark, tables_dir, "report_lines")
     lookups = enriching.lookup_tables(spark, tables_dir)
@@ -85,6 +95,7 @@ def run_daily_reports(
         lookups_checked=True,
     )
     stages.write_validated(fact, folders.validated, attempt=0)
+    generations.publish(spark, output_dir, folders.root, after=before)
     return stages.read_validated(spark, folders.validated)
 
 

@@ -86,8 +86,9 @@ def validated_sink(spark: SparkSession, tables_dir: str, output_dir: str | None
 
 def retry_selection(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Structured rows rejected in attempt 0 of a stored run, stamped as attempt 1."""
-    folders = daily.RunFolders(output_dir or scratch_path(spark, "daily"))
-    daily.run_daily_reports(spark, tables_dir, folders.root)
+    output_dir = output_dir or scratch_path(spark, "daily")
+    daily.run_daily_reports(spark, tables_dir, output_dir)
+    folders = daily.published_folders(spark, output_dir)
     stage = stages.read_stage(spark, folders.stage)
     return daily.retry_selection(stage, stages.read_validated(spark, folders.validated), attempt=1)
 

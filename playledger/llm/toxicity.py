@@ -20,7 +20,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.session import materialise
+from playledger.session import materialise, materialise_counted
 
 FEATURES = [
     "hit_share", "hit_weight", "distinct_hits", "strongest", "near_second_person", "hidden_hits",
@@ -151,19 +151,22 @@ def score_toxicity(
     ``labels`` has doc_id and toxic.  Labels whose id falls into
     ``held_out_fold`` (crc32 of the id as text, modulo ``folds``) are never
     learned from; neither are null ids, which count as held out.  Of the rest,
-    at most ``max_labelled`` are used, chosen by hash.  Features come from the
+    about ``max_labelled`` are used, chosen by hash.  Features come from the
     text alone.
 
     Null and empty texts are scored like a text without words.  Repeated rows
-    are scored alike, each once.  If the labelled texts are all of one kind,
-    or there are none, every score is the share of toxic labels (0 without any).
+    are scored alike, each once.  If the texts that the trees learn from are not
+    of both kinds, every score is the share of toxic ones among all labelled
+    texts (0 without any); if those for the calibration are not, the trees' own
+    probability is the score.
     """
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull() & (fold != held_out_fold))
     known = usable.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    known, n_known = materialise_counted(known, "known_labels")
+    used = F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(1_000_000)) < 1_000_000 * max_labelled / max(n_known, 1)
     drawn = F.pmod(F.xxhash64(F.lit(3), "doc_id"), F.lit(10))
-    chosen = known.orderBy(F.xxhash64(F.lit(5), "doc_id"), "doc_id").limit(max_labelled).withColumn("part", drawn)
-    chosen = materialise(chosen, "chosen_labels")  # at most max_labelled rows, so it can be sent to every task
+    chosen = known.where(used).withColumn("part", drawn)  # about max_labelled rows, so it can be sent to every task
     labelled = docs.join(F.broadcast(chosen), "doc_id").select("text", "toxic", "part")
 
     # Parts 0 to 3 give the lexicon, 4 to 7 the trees, 8 and 9 the calibration.
@@ -171,20 +174,23 @@ def score_toxicity(
     rows = materialise(add_features(docs, lexicon, with_documents), "toxicity_features")
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
     training = assembled.join(F.broadcast(chosen), "doc_id").select("features", F.col("toxic").cast("double").alias("label"), "part")
-    kinds = {row["kind"]: row for row in training.groupBy((F.col("part") >= 8).alias("kind")).agg(F.avg("label").alias("share"), F.count(F.lit(1)).alias("n")).collect() if row["kind"] is not None}
+    purpose = F.when(F.col("part") < 4, "lexicon").when(F.col("part") < 8, "trees").otherwise("calibration")
+    counts = training.groupBy(purpose.alias("purpose")).agg(F.sum("label").alias("toxic"), F.count(F.lit(1)).alias("n")).collect()
+    has_both = {row["purpose"] for row in counts if 0 < row["toxic"] < row["n"]}
     passed = ["doc_id", *["document"] * with_documents]
     held_out = F.coalesce(fold == held_out_fold, F.lit(True)).alias("held_out")
-    if len(kinds) < 2 or kinds[False]["share"] in (0.0, 1.0):
-        total = sum(row["n"] for row in kinds.values())
-        share = sum(row["share"] * row["n"] for row in kinds.values()) / total if total else 0.0
-        score = F.lit(float(share))
+    if "trees" not in has_both:
+        score = F.lit(sum(row["toxic"] for row in counts) / max(sum(row["n"] for row in counts), 1))
         return rows.select(*passed, held_out, score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
 
     fit = materialise(training.where("part between 4 and 7").coalesce(4), "tree_training")
     model = GBTClassifier(maxIter=trees, maxDepth=3, maxBins=32, stepSize=0.3, seed=11).fit(fit)
     raw = lambda frame: model.transform(frame).withColumn("raw", vector_to_array("probability")[1])
-    steps = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="calibrated").fit(raw(training.where("part >= 8")))
-    scored = steps.transform(raw(assembled))
+    if "calibration" in has_both:
+        steps = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="calibrated").fit(raw(training.where("part >= 8")))
+        scored = steps.transform(raw(assembled))
+    else:
+        scored = raw(assembled).withColumn("calibrated", F.col("raw"))
     # The trees still rank documents that share a calibrated step.
     score = F.least(F.greatest(0.999 * F.col("calibrated") + 0.001 * F.col("raw"), F.lit(0.0)), F.lit(1.0))
     return scored.select(*passed, held_out, score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))

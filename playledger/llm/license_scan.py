@@ -30,17 +30,33 @@ BSD_THIRD_CLAUSE = (
     " Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote"
     " products derived from this software without specific prior written permission."
 )
-#: Public license notices by SPDX identifier, in their usual short forms and headers.
-NOTICES = {
+#: What a license is called in one sentence, by SPDX identifier.
+SHORT_NAMES = {
+    "MIT": ["MIT License"],
+    "Apache-2.0": ["Apache License 2.0", "Apache License, Version 2.0", "Apache 2.0 License"],
+    "BSD-2-Clause": ["BSD 2-Clause License"],
+    "BSD-3-Clause": ["BSD 3-Clause License"],
+    "ISC": ["ISC License"],
+    "Zlib": ["zlib License"],
+    "MPL-2.0": ["Mozilla Public License 2.0"],
+    "EPL-1.0": ["Eclipse Public License 1.0"],
+    "EPL-2.0": ["Eclipse Public License 2.0"],
+    "BSL-1.0": ["Boost Software License 1.0"],
+    "GPL-2.0": ["GPLv2 license", "GNU General Public License v2.0"],
+    "GPL-3.0": ["GPLv3 license", "GNU General Public License v3.0"],
+    "LGPL-2.1": ["LGPLv2.1 license", "GNU Lesser General Public License v2.1"],
+    "LGPL-3.0": ["LGPLv3 license", "GNU Lesser General Public License v3.0"],
+    "AGPL-3.0": ["AGPLv3 license", "GNU Affero General Public License v3.0"],
+}
+#: Longer notices, in their usual wordings.
+HEADERS = {
     "MIT": [
-        "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
         " documentation files (the \"Software\"), to deal in the Software without restriction, including without"
         " limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the"
         " Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
     ],
     "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance"
         " with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ],
@@ -62,15 +78,36 @@ NOTICES = {
     },
     # The opening that the BSD licenses share; the clauses after it tell them apart.
     "BSD": [BSD_OPENING],
-    "BSD-2-Clause": ["Released under the BSD 2-Clause License.", BSD_OPENING + BSD_CLAUSES],
-    "BSD-3-Clause": ["Released under the BSD 3-Clause License.", BSD_OPENING + BSD_CLAUSES + BSD_THIRD_CLAUSE],
+    "BSD-2-Clause": [BSD_OPENING + BSD_CLAUSES],
+    "BSD-3-Clause": [BSD_OPENING + BSD_CLAUSES + BSD_THIRD_CLAUSE],
     "MPL-1.1": ["The contents of this file are subject to the Mozilla Public License Version 1.1"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
+        " granted, provided that the above copyright notice and this permission notice appear in all copies."
+    ],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "Zlib": [
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to"
+        " alter it and redistribute it freely, subject to the following restrictions:"
+    ],
     **{
-        f"CC-{code}-4.0": [
-            f"This work is licensed under a Creative Commons {name} 4.0 International License.",
-            f"Licensed under CC {code} 4.0.",
+        f"EPL-{version}": [
+            "This program and the accompanying materials are made available under the terms of the Eclipse Public License"
+            f" v{version} which accompanies this distribution."
         ]
+        for version in ("1.0", "2.0")
+    },
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0."],
+    "CC0-1.0": ["To the extent possible under law, the author has waived all copyright; licensed under CC0 1.0 Universal."],
+    **{
+        f"CC-{code}-{version}": [
+            f"This work is licensed under a Creative Commons {name} {version} {reach} License.",
+            f"Available under the Creative Commons {name} {version} License.",
+            f"Licensed under CC {code} {version}.",
+            f"Licensed under CC {name} {version}.",
+        ]
+        for version, reach in [("1.0", "Generic"), ("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International")]
         for code, name in [
             ("BY", "Attribution"),
             ("BY-SA", "Attribution-ShareAlike"),
@@ -81,14 +118,35 @@ NOTICES = {
         ]
     },
 }
+#: Public license notices by SPDX identifier.
+NOTICES = {
+    license_id: [
+        *(
+            f"{verb} under {called}."
+            for name in SHORT_NAMES.get(license_id, [])
+            for verb in ("Released", "Licensed")
+            for called in (f"the {name}", re.sub(" license", "", name, flags=re.IGNORECASE))
+        ),
+        *HEADERS.get(license_id, []),
+    ]
+    for license_id in {**SHORT_NAMES, **HEADERS}
+}
 #: Single words at which a block is proposed.  Every notice has one, and the longer ones have several.
 ANCHOR = r"(?i)\b(?:licen[sc]ed?|released|hereby|sublicen[sc]e|redistributions?|redistribute)\b"
 #: Words that name a license or its version: a notice that differs in one of them is another license's.
 NAMING = re.compile(
-    r"\d|^(?:affero|apache|bsd|cc|creative|gnu|lesser|library|mit|mozilla)$"
+    r"\d|^(?:affero|apache|boost|bsd|cc|creative|eclipse|gnu|isc|lesser|library|mit|mozilla|zlib)$"
     r"|^by(?:-|$)|attribution|non-?commercial|no-?deriv|share-?alike"
 )
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
+#: Versions 2, 2.0 and v2.0 are one.
+VERSION = re.compile(r"v?(\d+(?:\.[1-9]\d*)?)(?:\.0)?")
+
+
+def compared(word: str) -> str:
+    """The form in which words are compared."""
+    version = VERSION.fullmatch(word)
+    return version[1] if version else word.lower()
 
 
 def anchor_word(found: re.Match) -> str:
@@ -101,7 +159,8 @@ class Notice:
 
     def __init__(self, license_id: str, text: str):
         self.license_id, self.text = license_id, text
-        self.words = WORD.findall(text.lower())
+        self.words = [compared(word) for word in WORD.findall(text)]
+        self.naming = {word for word in self.words if NAMING.search(word)}
         self.leads: dict[str, int] = {}
         for anchor in re.finditer(ANCHOR, text):
             self.leads.setdefault(anchor_word(anchor), len(WORD.findall(text[: anchor.start()])))
@@ -137,15 +196,16 @@ def compare_words(known: list[str], words: list[str]) -> tuple[int, int, int, bo
     return missing, added, used, named
 
 
-def scan_licenses(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, candidates: int = 8, most_differences: float = 0.15) -> DataFrame:
+def scan_licenses(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, most_differences: float = 0.15) -> DataFrame:
     """One row per notice found: doc_id, license, start, length (characters), saving, words_missing and words_added.
 
     Blocks are laid around single words of license wordings, anywhere in the
-    text.  A block is compressed with each notice as raw dictionary.  Of the
-    ``candidates`` largest savings, those stay that differ in at most
-    ``most_differences`` of their words, none of which names a license or a
-    version.  The one with the most words in common, less the differing ones,
-    wins; of equal ones, the longer notice, then the first license by name.
+    text.  A block is compressed with each notice as raw dictionary whose names
+    and versions stand near it.  Those that save space stay, from the largest
+    saving on, if they differ in at most ``most_differences`` of their words, or
+    have one word replaced if the notice has names and over three words, and if no difference names a
+    license or a version.  The one with the most words in common, less the differing ones,
+    wins; of equal ones, the larger saving, then the first license by name.
 
     Null and empty texts have no rows.  Repeated rows are reported each.
     Other columns are ignored.
@@ -153,33 +213,39 @@ def scan_licenses(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, cand
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = [Notice(name, text) for name, texts in sorted(notices.items()) for text in texts]
+        reach = 2 * max(len(notice.words) for notice in known)
         plain = zstandard.ZstdCompressor(level=3)
         for batch in batches:
             rows = []
             for doc_id, text in zip(*(column.to_pylist() for column in batch.columns)):
                 done = -1
                 spans = [m.span() for m in WORD.finditer(text)]
+                words = [compared(text[start:end]) for start, end in spans]
                 starts = {start: i for i, (start, _) in enumerate(spans)}
                 for anchor in re.finditer(ANCHOR, text):
                     first, word = starts.get(anchor.start()), anchor_word(anchor)
                     if first is None or anchor.start() < done:
                         continue
-                    blocks = [(n, *block_at(text, spans, first, n.leads[word], n)) for n in known if word in n.leads]
+                    near = set(words[max(first - reach, 0) : first + reach])
+                    blocks = [(n, *block_at(text, spans, first, n.leads[word], n)) for n in known if word in n.leads and n.naming <= near]
                     sizes = {(a, b): len(plain.compress(text[a:b].lower().encode("utf-8", "surrogatepass"))) for _, a, b in blocks}
                     ranked = sorted(((notice.saving(text[a:b], sizes[a, b]), i) for i, (notice, a, b) in enumerate(blocks)), reverse=True)
                     found = []
-                    for saving, i in ranked[:candidates]:
-                        notice, a, b = blocks[i]
+                    for saving, i in ranked:
+                        if saving <= 0:
+                            break
+                        notice, a, _ = blocks[i]
+                        size, at = len(notice.words), max(first - notice.leads[word], 0)
+                        most = int(most_differences * size)
                         # Added words push the end of the notice back.
-                        at, most = max(first - notice.leads[word], 0), int((1 + most_differences) * len(notice.words))
-                        own = spans[at : at + most]
-                        missing, added, used, named = compare_words(notice.words, [text[x:y].lower() for x, y in own])
-                        b = own[used - 1][1]
-                        if not named and missing + added <= most_differences * len(notice.words):
-                            found.append((2 * missing + added - len(notice.words), -len(notice.words), notice.license_id, a, b - a, saving, missing, added))
+                        missing, added, used, named = compare_words(notice.words, words[at : at + size + max(most, 1)])
+                        one_replaced = bool(notice.naming) and size > 3 and max(missing, added) <= 1
+                        if not named and (missing + added <= most or one_replaced):
+                            b = spans[at + used - 1][1]
+                            found.append((2 * missing + added - size, -saving, notice.license_id, a, b - a, missing, added))
                     if found:
-                        _, _, name, start, length, saving, missing, added = min(found)
-                        rows.append((doc_id, name, start, length, saving, missing, added))
+                        _, saving, name, start, length, missing, added = min(found)
+                        rows.append((doc_id, name, start, length, -saving, missing, added))
                         done = start + length
             columns = zip(*rows) if rows else [[]] * len(schema)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types)], schema=schema)

@@ -7,12 +7,14 @@ Each query takes a session and a tables folder.  The independent SQL beside each
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playledger.operators import catalogue, ranking
+from playledger.operators import catalogue, ranking, timelines
 from playledger.sources import tables
 
 DISTRIBUTOR = "label-main"
 STORE = "apple-music-demo"
+TIMELINE_STORES = ["apple-music-demo", "spotify", "deezer", "youtube"]
 
 
 def _versions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,6 +26,16 @@ def catalogue_for_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalogue.catalogue_for_store(_versions(spark, tables_dir), DISTRIBUTOR, STORE)
 
 
+def product_timelines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which track version holds for each store id on which days, and when does none?"""
+    routing = {store: catalogue.STORE_ID_ROUTING[DISTRIBUTOR, store] for store in TIMELINE_STORES}
+    rows = catalogue.routed_catalogue(_versions(spark, tables_dir), routing).where(F.col("REF_TYPE") == catalogue.TRACK)
+    store = F.create_map(*[F.lit(x) for store, column in routing.items() for x in (column, store)])[F.col("ROUTE")]
+    rows = rows.select("*", store.alias("FKID_DSP"), F.col("ALIAS_STORE_ID").alias("STORE_ID"), F.col("PKID_DP_PRODUCT").alias("FKID_DP_PRODUCT"))
+    order = [F.col("ID_TRACK"), F.col("FKID_DP_PRODUCT")]
+    return timelines.timeline(rows, ["FKID_DSP", "STORE_ID"], *catalogue.VALIDITY, order, "FKID_DP_PRODUCT")
+
+
 def catalogue_by_isrc_upc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One live track version per (ISRC, UPC, validity), for matching plays by their code pair."""
     return catalogue.catalogue_by_isrc_upc(_versions(spark, tables_dir))
@@ -183,3 +195,28 @@ SELECT video_id AS VIDEO_ID, max(id_track) AS ID_TRACK
 FROM t WHERE id_track IS NOT NULL
 GROUP BY video_id HAVING count(*) = 1
 """
+
+_TIMELINE_ROWS = " UNION ALL ".join(
+    f"SELECT '{store}' AS FKID_DSP, {catalogue.STORE_ID_ROUTING[DISTRIBUTOR, store]} AS STORE_ID, * FROM product_versions"
+    for store in TIMELINE_STORES
+)
+PRODUCT_TIMELINES_SQL = f"""
+WITH usable AS (
+    SELECT FKID_DSP, STORE_ID, start_date_validity AS s, end_date_validity AS e, id_track, pkid_dp_product AS p FROM ({_TIMELINE_ROWS})
+    WHERE is_deleted = false AND ref_type = 'TRACK' AND STORE_ID IS NOT NULL AND start_date_validity <= end_date_validity
+), bounds AS (
+    SELECT FKID_DSP, STORE_ID, s AS d FROM usable UNION SELECT FKID_DSP, STORE_ID, CAST(e + 1 AS DATE) FROM usable
+), pieces AS (
+    SELECT *, lead(d) OVER (PARTITION BY FKID_DSP, STORE_ID ORDER BY d) AS next FROM bounds
+), held AS (
+    SELECT b.FKID_DSP, b.STORE_ID, b.d, b.next, u.p FROM pieces b
+    LEFT JOIN usable u ON u.FKID_DSP = b.FKID_DSP AND u.STORE_ID = b.STORE_ID AND b.d BETWEEN u.s AND u.e
+    WHERE b.next IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY b.FKID_DSP, b.STORE_ID, b.d ORDER BY u.id_track DESC NULLS LAST, u.p DESC) = 1
+), runs AS (
+    SELECT *, row_number() OVER (PARTITION BY FKID_DSP, STORE_ID ORDER BY d)
+              - row_number() OVER (PARTITION BY FKID_DSP, STORE_ID, p ORDER BY d) AS run FROM held
+)
+SELECT FKID_DSP, STORE_ID, min(d) AS VALID_FROM, CAST(max(next) - 1 AS DATE) AS VALID_TO, p AS FKID_DP_PRODUCT
+FROM runs GROUP BY FKID_DSP, STORE_ID, p, run
+"""

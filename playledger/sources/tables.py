@@ -41,6 +41,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def stream_table(spark: SparkSession, tables_dir: str, name: str, **options) -> DataFrame:
+    """One input table as a stream of its files."""
+    path = table_path(tables_dir, name)
+    # A stream takes the path of a single file only as a pattern.
+    return spark.readStream.options(**options).schema(spark.read.parquet(path).schema).parquet(f"{path[:-1]}[{path[-1]}]")
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin a coarsely split input over the cluster before CPU-heavy per-row work.
 

@@ -6,6 +6,7 @@
                                their share of the store's plays; a drop points at catalogue gaps.
 * ``play_acceptance_summary``  per store, report and outcome, rows and plays of the play-level fact.
 * ``missing_products``         per store id without a product, the reason and the rows and plays it blocks.
+* ``label_suggestions``        per label that a store's dictionary lacks, the entry spelled most like it.
 
 All are aggregations with map-side partial counts.
 """
@@ -15,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playledger.operators import gaps, matching
-from playledger.plans import matching_queries, play_log_queries, structuring
+from playledger.operators import dictionaries, gaps, matching, suggestions
+from playledger.plans import matching_queries, play_log_queries, play_logs, structuring
 from playledger.plans.report_sql import STRUCTURED_CTE
 from playledger.sources import tables
 
@@ -56,6 +57,13 @@ def play_acceptance_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def label_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels of reports and play logs without a dictionary entry, with the nearest entry of any store."""
+    reports = suggestions.exact_labels(structuring.structure_tables(spark, tables_dir).stage, dictionaries.REPORT_BINDINGS)
+    plays = suggestions.exact_labels(play_log_queries.structure_play_logs(spark, tables_dir), play_logs.PLAY_BINDINGS)
+    return suggestions.suggest_entries(reports.union(plays).distinct(), tables.read_table(spark, tables_dir, "mapping_entries"))
+
+
 def missing_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store ids of reports and play logs that found no product, with the reason and what they block."""
     versions = tables.read_table(spark, tables_dir, "product_versions")

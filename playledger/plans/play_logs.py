@@ -6,9 +6,9 @@ report files), pseudonymises client ids and flags missing raw data and
 ingestion errors.  The stage carries the 35 store-neutral columns plus the
 four video-link identifiers the matchers need.
 
-Enrichment resolves a product through one cascade over distinct probes: the
-store id (routed by distributor and store, then among products uploaded
-directly), the (ISRC, UPC) pair, the alternate ISRC with the UPC, the ISRC, the
+Enrichment resolves a product for each distinct probe by the first matcher that
+finds one: the store id (routed by distributor and store, then among products
+uploaded directly), the (ISRC, UPC) pair, the alternate ISRC with the UPC, the ISRC, the
 track id of the GRid, for video plays the track linked through deliveries and
 registries, and at last albums by UPC or GRid.  Codes are normalised on both
 sides first (ISRC hyphenated 2-3-2-5, UPC padded to 13).  Then come the
@@ -23,7 +23,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -164,41 +164,79 @@ def structure_play_logs(plays: DataFrame) -> DataFrame:
     return enforce_schema(staged, PLAY_STAGE)
 
 
-def _code_catalogue(versions: DataFrame) -> DataFrame:
-    """The catalogue with normalised codes, for code matchers."""
-    return versions.withColumns({
-        "isrc": normalise_isrc(F.col("isrc")),
-        "isrc_optional": normalise_isrc(F.col("isrc_optional")),
-        "upc": normalise_upc(F.col("upc")),
-    })
+#: The play-level matchers in priority order: kind of catalogue key, and the columns of a probe that hold it.
+PLAY_MATCHERS: Mapping[str, tuple[str, str, str | None]] = {
+    "track_store_id": ("ROUTE", "TRACK_STORE_ID", None),
+    "direct_store_id": ("DIRECT_ROUTE", "TRACK_STORE_ID", None),
+    "isrc_upc": ("isrc_upc", "ISRC", "UPC"),
+    "alternate_isrc_upc": ("alternate_isrc_upc", "ISRC", "UPC"),
+    "isrc": ("isrc", "ISRC", None),
+    "track_id": ("id_track", "ID_TRACK", None),
+    "video_track": ("id_track", "LINK_TRACK", None),
+    "upc": ("upc", "UPC", None),
+    "album_id": ("id_album", "ID_ALBUM", None),
+}
+#: Matchers whose kind of key differs from probe to probe: a column names it.
+ROUTED = ("ROUTE", "DIRECT_ROUTE")
 
 
-def play_product_steps(
-    versions: DataFrame,
-    routing: Mapping[tuple[str, str], str] = PLAY_STORE_ROUTING,
-    direct_columns: Mapping[str, str] = DIRECT_STORE_COLUMNS,
-) -> list[tuple[matching.MatchRule, DataFrame]]:
-    """The play-level matchers, in priority order."""
-    codes = _code_catalogue(versions)
-    by_track = catalogue.catalogue_by_track_id(versions)
-    store_keys = ("ALIAS_STORE_ID",)
-    return [
-        (
-            matching.MatchRule("track_store_id", ("ROUTE", "TRACK_STORE_ID"), ("ROUTE", *store_keys), "TRACK", ("ID_TRACK",)),
-            catalogue.routed_catalogue(versions, routing),
-        ),
-        (
-            matching.MatchRule("direct_store_id", ("DIRECT_ROUTE", "TRACK_STORE_ID"), ("ROUTE", *store_keys), "TRACK", ("ID_TRACK",)),
-            catalogue.routed_catalogue(versions, direct_columns),
-        ),
-        (matching.TRACK_BY_ISRC_UPC, catalogue.catalogue_by_isrc_upc(codes)),
-        (matching.TRACK_BY_ALTERNATE_ISRC_UPC, catalogue.catalogue_by_isrc_upc(codes, isrc_column="isrc_optional")),
-        (matching.TRACK_BY_ISRC, catalogue.live_catalogue(codes)),
-        (matching.TRACK_BY_GRID, by_track),
-        (matching.MatchRule("video_track", ("LINK_TRACK",), ("ID_TRACK",), "TRACK"), by_track),
-        (matching.ALBUM_BY_UPC, catalogue.catalogue_by_upc(codes)),
-        (matching.ALBUM_BY_GRID, catalogue.catalogue_by_album_id(versions)),
+def _matcher_keys() -> Column:
+    """What each matcher looks up for a probe, in order: kind of key and up to two parts; none if a part is missing."""
+    looked_up = []
+    for step, (kind, first, second) in enumerate(PLAY_MATCHERS.values()):
+        kind = F.col(kind) if kind in ROUTED else F.lit(kind)
+        parts = [F.col(first).cast("string"), F.col(second) if second else F.lit("")]
+        key = F.struct(F.lit(step).alias("STEP"), kind.alias("KIND"), parts[0].alias("KEY"), parts[1].alias("KEY_2"))
+        looked_up.append(F.when(kind.isNotNull() & parts[0].isNotNull() & parts[1].isNotNull(), key))
+    return F.filter(F.array(*looked_up), lambda key: key.isNotNull())
+
+
+def catalogue_keys(versions: DataFrame, store_columns: Sequence[str]) -> DataFrame:
+    """Every key under which plays can find a version, with the version's rank among those of the same key.
+
+    One read of the catalogue: KIND, KEY, KEY_2, RANK, START, END, PRODUCT, DURATION.
+    """
+    live, is_track, is_album = catalogue.is_live(), F.col("ref_type") == catalogue.TRACK, F.col("ref_type") == catalogue.ALBUM
+    isrc, alternate, upc = normalise_isrc(F.col("isrc")), normalise_isrc(F.col("isrc_optional")), normalise_upc(F.col("upc"))
+    track, album, none = F.col("id_track"), F.col("id_album"), F.lit("")
+    keys = [(column, live & is_track, F.col(column), none, track) for column in store_columns]
+    keys += [
+        ("isrc_upc", live & track.isNotNull(), isrc, upc, track),
+        ("alternate_isrc_upc", live & track.isNotNull(), alternate, upc, track),
+        ("isrc", live & is_track, isrc, none, track),
+        ("id_track", is_track, track.cast("string"), none, F.lit(0)),
+        ("upc", live & is_album & album.isNotNull(), upc, none, album),
+        ("id_album", is_album, album.cast("string"), none, F.lit(0)),
     ]
+    found = [
+        F.when(
+            holds & first.isNotNull() & second.isNotNull(),
+            F.struct(F.lit(kind).alias("KIND"), first.alias("KEY"), second.alias("KEY_2"), rank.cast("bigint").alias("RANK")),
+        )
+        for kind, holds, first, second, rank in keys
+    ]
+    return versions.select(
+        F.inline(F.filter(F.array(*found), lambda key: key.isNotNull())),
+        F.col("start_date_validity").alias("START"),
+        F.col("end_date_validity").alias("END"),
+        F.col("pkid_dp_product").alias("PRODUCT"),
+        F.col("duration").alias("DURATION"),
+    )
+
+
+def find_products(probes: DataFrame, keys: DataFrame) -> DataFrame:
+    """The product of each probe that has one: PROBE_ID, PRODUCT, DURATION and MATCHER.
+
+    The first matcher with a version valid on the probe's date wins; of several
+    versions the one with the highest rank (null last), then the highest product key.
+    """
+    asked = probes.select("PROBE_ID", "DATE_MATCHING", F.inline(_matcher_keys()))
+    valid = F.col("DATE_MATCHING").between(F.col("START"), F.col("END"))
+    hits = asked.join(keys, ["KIND", "KEY", "KEY_2"]).where(valid)
+    order = F.struct("STEP", F.col("RANK").isNull().alias("unranked"), (-F.col("RANK")).alias("rank"), (-F.col("PRODUCT")).alias("product"))
+    matcher = F.element_at(F.array(*map(F.lit, PLAY_MATCHERS)), F.col("STEP") + 1).alias("MATCHER")
+    best = hits.groupBy("PROBE_ID").agg(F.min_by(F.struct("PRODUCT", "DURATION", matcher), order).alias("best"))
+    return best.select("PROBE_ID", "best.*")
 
 
 PROBE_COLUMNS = [
@@ -242,20 +280,15 @@ def attach_play_products(
             "DATE_MATCHING": F.col("STREAM_DATE_DSP"),
         }
     )
-    probes = materialise(keyed.select(*PROBE_COLUMNS).distinct(), "play_probes")
+    probes = keyed.select(*PROBE_COLUMNS).distinct().withColumn("PROBE_ID", F.monotonically_increasing_id())
+    probes = materialise(probes, "play_probes")
+    keys = catalogue_keys(versions, sorted({*routing.values(), *direct_columns.values()}))
     key = matching.probe_key(*[F.col(c) for c in PROBE_COLUMNS]).alias("__key")
-    matched = matching.cascade(
-        materialise(link_probes(probes, video_links), "linked_probes"),
-        play_product_steps(versions, routing, direct_columns),
-        [*PROBE_COLUMNS, "LINK_TRACK"],
-        extras={"DURATION": "__duration"},
-        probes_are_distinct=True,
-    )
-    hits = matched.where(F.col(matching.PRODUCT).isNotNull()).select(
+    hits = find_products(link_probes(probes, video_links), keys).join(probes, "PROBE_ID").select(
         key,
-        F.col(matching.PRODUCT).alias("FKID_DP_PRODUCT"),
-        F.col("__duration").alias("TRACK_DURATION"),
-        F.col(matching.ALGORITHM).alias("MATCHING_ALGORITHM"),
+        F.col("PRODUCT").alias("FKID_DP_PRODUCT"),
+        F.col("DURATION").alias("TRACK_DURATION"),
+        F.col("MATCHER").alias("MATCHING_ALGORITHM"),
     )
     # The struct key compares nulls inside it as equal, so absent probe parts still join back.
     joined = keyed.withColumn("__key", key).join(materialise(hits, "play_hits"), "__key", "left")

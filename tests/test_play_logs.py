@@ -103,3 +103,11 @@ def test_each_matcher_finds_its_play(spark, small_dir):
     assert [(r.FKID_DP_PRODUCT, r.TRACK_DURATION, r.MATCHING_ALGORITHM) for r in got] == [
         *[(n, 10 * n, name) for n, name in enumerate(names, 1)], (None, None, None),
     ]
+
+
+def test_the_catalogue_is_read_once(spark, small_dir):
+    stage, versions = play_log_queries.play_stage(spark, small_dir), spark.read.parquet(f"{small_dir}/product_versions.parquet")
+    keys = play_logs.catalogue_keys(versions, ["store_id_spotify"])
+    probes = stage.select(*[F.lit(None).cast("string").alias(c) for c in (*play_logs.PROBE_COLUMNS, "LINK_TRACK") if c != "DATE_MATCHING"], F.col("STREAM_DATE_DSP").alias("DATE_MATCHING"), F.col("ID_STRUCTURING").alias("PROBE_ID"))
+    plan = play_logs.find_products(probes, keys)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [pkid_dp_product") == 1

@@ -63,14 +63,15 @@ def mix_sources(
     every document.  The rest is drawn: documents are ranked by their Pareto
     order variable and taken until the target is reached, then the one document
     whose size fits the remaining gap best is added if that brings the sum
-    closer.  ``preference`` (a positive column, 1 by default) multiplies a
-    document's inclusion odds.
+    closer.  ``preference`` (a positive column) multiplies a document's inclusion
+    odds.  By default it is the square root of the document's words, since longer
+    texts show a model more context; the targets are met all the same.
 
     Null texts have size 0 and, like all texts without words, count nothing.
     Null sources form one source.  Copies of one row share one fate.
     """
-    liked = F.lit(1.0) if preference is None else F.coalesce(preference.cast("double"), F.lit(1.0))
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    liked = F.sqrt(F.greatest(size, F.lit(1))) if preference is None else F.coalesce(preference.cast("double"), F.lit(1.0))
     narrow = docs.select("source", size.alias("size"), row_hash().alias("row_hash"), liked.alias("liked"))
     narrow = materialise(narrow, "document_sizes")
 

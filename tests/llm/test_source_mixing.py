@@ -53,6 +53,36 @@ def test_mix_comes_near_targets(make_docs, odd_rows):
     assert mix.count() == sum(r.copies for r in first)
 
 
+def test_draw_follows_the_pareto_order(make_docs):
+    """The draw of one source against a plain one from the same random numbers."""
+    draw = random.Random(6)
+    rows = [(i, "w " * draw.randint(1, 90), "en", "a") for i in range(400)] + [(1000 + i, "w " * 30, "en", "b") for i in range(400)]
+    docs = make_docs(rows)
+    got = {r.doc_id: r for r in source_mixing.mix_sources(docs, weights=(1, 5)).collect()}
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(7), source_mixing.row_hash()), 11) + F.lit(0.5)) / float(1 << 53)
+    random_numbers = {r.doc_id: r.u for r in docs.where("source = 'a'").select("doc_id", uniform.alias("u")).collect()}
+    target, source_size = got[0].target, got[0].source_size
+    share = target / source_size
+    assert 0 < share < 1
+
+    def order(doc_id):
+        u, odds = random_numbers[doc_id], share / (1 - share) * got[doc_id].size ** 0.5
+        return u / (1 - u) / odds
+
+    left, taken = target, set()
+    ranked = sorted(random_numbers, key=order)
+    for place, doc_id in enumerate(ranked):
+        if got[doc_id].size > left:
+            closing = min(ranked[place:], key=lambda other: (abs(got[other].size - left), order(other)))
+            taken |= {closing} if abs(got[closing].size - left) < left else set()
+            break
+        taken.add(doc_id)
+        left -= got[doc_id].size
+    assert {doc_id for doc_id in random_numbers if got[doc_id].copies} == taken
+    mean = lambda ids: sum(got[i].size for i in ids) / len(ids)
+    assert mean(taken) > 1.05 * mean(random_numbers)
+
+
 def test_preference_tilts_the_draw(make_docs):
     rows = [(i, "w " * 10, "en", "a" if i % 4 else "b") for i in range(4000)]
     liked = F.when(F.col("doc_id") % 2 == 0, 9.0).otherwise(1.0)

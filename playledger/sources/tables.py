@@ -41,11 +41,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, **options) -> DataFrame:
-    """One input table as a stream of its files."""
+def stream_path(tables_dir: str, name: str) -> str:
+    """Where a stream finds a named table, be it one file or a folder of files."""
     path = table_path(tables_dir, name)
     # A stream takes the path of a single file only as a pattern.
-    return spark.readStream.options(**options).schema(spark.read.parquet(path).schema).parquet(f"{path[:-1]}[{path[-1]}]")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, **options) -> DataFrame:
+    """One input table as a stream of its files."""
+    schema = read_table(spark, tables_dir, name).schema
+    return spark.readStream.options(**options).schema(schema).parquet(stream_path(tables_dir, name))
 
 
 def spread(df: DataFrame) -> DataFrame:

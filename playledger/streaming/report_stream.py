@@ -164,7 +164,8 @@ def report_file_stream(spark: SparkSession, tables_dir: str, output_dir: str | N
     """Run the stream over every file listed in a tables folder until caught up; return the stage."""
     output_dir = output_dir or scratch_path(spark, "report_stream")
     read_lines = lambda: tables.read_table(spark, tables_dir, "report_lines")
-    query = start_report_stream(spark, tables_dir, read_lines, output_dir, files_pattern="report_files.parquet")
+    listing = tables.stream_path(tables_dir, "report_files")
+    query = start_report_stream(spark, listing, read_lines, output_dir, files_pattern="*")
     query.awaitTermination()
     return read_streamed_stage(spark, output_dir)
 

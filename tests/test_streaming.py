@@ -132,3 +132,11 @@ def test_large_delivered_files_are_read_in_splits(spark, tmp_path):
     assert sorted((r.file_name, r.line_no, r.line) for r in got) == [
         (name, n, line) for name, lines in sorted(texts.items()) for n, line in enumerate(lines, 1)
     ]
+
+
+def test_tables_stored_as_folders_stream_like_a_batch(spark, small_dir, tmp_path):
+    for name in ("report_files", "report_lines"):
+        tables.read_table(spark, small_dir, name).repartition(3).write.parquet(tables.table_path(str(tmp_path), name))
+    streamed = spark_rows(report_stream.report_file_stream(spark, str(tmp_path)))
+    batch = spark_rows(report_queries.structure_report(spark, small_dir))
+    assert sorted(streamed, key=repr) == sorted(batch, key=repr) and streamed

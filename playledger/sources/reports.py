@@ -195,11 +195,10 @@ def parse_tagged_lines(tagged: DataFrame) -> DataFrame:
     for name in RAW_COLUMNS:
         layout_value = F.when(F.col("is_legacy"), value(LEGACY_LAYOUT, name)).otherwise(value(CURRENT_LAYOUT, name))
         parsed.append(F.when(~F.col("__corrupt"), layout_value).cast(CURRENT_LAYOUT.schema[name].dataType).alias(name))
-    return flagged.select(
-        *carried,
-        *parsed,
-        F.when(F.col("__corrupt"), F.col("line")).alias("corrupt_record"),
-    )
+    parsed.append(F.when(F.col("__corrupt"), F.col("line")).alias("corrupt_record"))
+    # One struct per line: a filter on a parsed column then reads its value.  Over plain columns the optimizer
+    # moves the filter below the parse and repeats the split and the casts for every use of a column in it.
+    return flagged.select(*carried, F.inline(F.array(F.struct(*parsed))))
 
 
 def parse_report_lines(report_files: DataFrame, report_lines: DataFrame) -> DataFrame:

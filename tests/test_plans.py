@@ -89,3 +89,14 @@ def test_label_checks_need_no_catalogue(spark, small_dir, tmp_path):
         (tmp_path / f"{name}.parquet").symlink_to(f"{small_dir}/{name}.parquet")
     for query in (enrichment_queries.check_unmapped, enrichment_queries.fill_undefined, enrichment_queries.unmapped_label_counts):
         assert query(spark, str(tmp_path)).count()
+
+
+FILTERED = [
+    report_queries.keep_measured_rows,
+]
+
+
+@pytest.mark.parametrize("query", FILTERED, ids=[q.__name__ for q in FILTERED])
+def test_filters_on_parsed_lines_do_not_repeat_the_parse(spark, small_dir, query):
+    plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("split(line") == 1

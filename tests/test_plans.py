@@ -94,6 +94,7 @@ def test_label_checks_need_no_catalogue(spark, small_dir, tmp_path):
 FILTERED = [
     report_queries.keep_measured_rows,
     report_queries.check_positive,
+    report_queries.deduplicate_rows,
 ]
 
 

@@ -95,6 +95,7 @@ FILTERED = [
     report_queries.keep_measured_rows,
     report_queries.check_positive,
     report_queries.deduplicate_rows,
+    report_queries.enforce_schema,
 ]
 
 

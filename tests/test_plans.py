@@ -96,6 +96,7 @@ FILTERED = [
     report_queries.check_positive,
     report_queries.deduplicate_rows,
     report_queries.enforce_schema,
+    report_queries.canonical_projection,
 ]
 
 

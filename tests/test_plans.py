@@ -97,6 +97,7 @@ FILTERED = [
     report_queries.deduplicate_rows,
     report_queries.enforce_schema,
     report_queries.canonical_projection,
+    report_queries.drop_corrupt,
 ]
 
 

@@ -98,6 +98,7 @@ FILTERED = [
     report_queries.enforce_schema,
     report_queries.canonical_projection,
     report_queries.drop_corrupt,
+    report_queries.check_mandatory,
 ]
 
 

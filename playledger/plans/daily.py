@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.operators.ranking import top_per_group
+from playledger.operators.id_sets import id_set, rows_in, rows_not_in
 from playledger.plans import enriching, structuring
 from playledger.schemas import dictionary_fields, VALIDATED_FACT
 from playledger.session import materialise
@@ -99,17 +99,20 @@ def run_daily_reports(
     return stages.read_validated(spark, folders.validated)
 
 
+def _keys_first(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.select(*keys, *[c for c in rows.columns if c not in keys])
+
+
 def retry_selection(stage: DataFrame, validated: DataFrame, attempt: int, keys: Sequence[str] = KEYS) -> DataFrame:
     """Structured rows rejected in attempt ``attempt - 1``, stamped with ``attempt``.
 
     The filter on the two partition columns prunes the validated dataset to
-    the rejected part of the previous attempt.
+    the rejected part of the previous attempt.  Its ids are sent to the stage,
+    whose rows don't move.
     """
-    previous = validated.where(
-        (F.col("RETRY_NUMBER") == F.lit(attempt - 1)) & F.col("BLV_ERROR")
-    ).select(*keys)
-    selected = stage.drop("RETRY_NUMBER").join(previous, list(keys), "left_semi")
-    return selected.withColumn("RETRY_NUMBER", F.lit(attempt).cast("bigint"))
+    previous = validated.where((F.col("RETRY_NUMBER") == F.lit(attempt - 1)) & F.col("BLV_ERROR"))
+    selected = rows_in(stage.drop("RETRY_NUMBER"), id_set(previous, keys), keys)
+    return _keys_first(selected, keys).withColumn("RETRY_NUMBER", F.lit(attempt).cast("bigint"))
 
 
 def attempt_timestamp(validated: DataFrame, attempt: int) -> dt.datetime | None:
@@ -150,14 +153,16 @@ def retry_rejects(
 def current_fact_rows(validated: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Each structured row from its highest stored attempt.
 
-    Attempt 0 holds every row and later attempts only retried ones, so only
-    the later attempts are ranked; attempt 0 rows are kept unless a later
-    attempt replaces them (an anti join on the small set of retried keys).
+    Every attempt holds a row once, so a row is current unless a later attempt
+    has its key.  The ids of later attempts are sent to the rows, which don't move.
     """
-    later = validated.where(F.col("RETRY_NUMBER") > F.lit(0))
-    latest = top_per_group(later, list(keys), [F.col("RETRY_NUMBER").desc()])
-    first = validated.where(F.col("RETRY_NUMBER") == F.lit(0)).join(latest.select(*keys), list(keys), "left_anti")
-    return first.unionByName(latest)
+    number = F.col("RETRY_NUMBER")
+    attempts = sorted(r[0] for r in validated.select(number).distinct().collect())
+    current = validated.where(number == F.lit(attempts[-1])) if attempts else validated
+    for attempt in attempts[:-1]:
+        later = id_set(validated.where(number > F.lit(attempt)), keys)
+        current = current.unionByName(rows_not_in(validated.where(number == F.lit(attempt)), later, keys))
+    return _keys_first(current, keys)
 
 
 def acceptance_summary(fact: DataFrame) -> DataFrame:
